@@ -1,0 +1,35 @@
+"""Shared storage for intermediate data, and for results when the caller names no folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may do without it and gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="hazardcast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """The caller's output folder or, without one, a new path on shared storage."""
+    return output_dir or f"{shared_folder(spark)}/hazardcast/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
