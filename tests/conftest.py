@@ -38,3 +38,17 @@ def empty_data(tmp_path_factory) -> str:
     """A data folder that has an export header and no other rows."""
     header = awkward_tables()["export_header"]
     return write_tables(tmp_path_factory.mktemp("empty"), export_header=header)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(before)
