@@ -6,90 +6,31 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hazardcast.models.base import Model, subset_columns
-
-_LEAF = -1
-
-
-def _positions(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The indices of several runs, one after the other."""
-    return np.repeat(starts - _starts(sizes), sizes) + np.arange(sizes.sum())
-
-
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    return np.cumsum(sizes) - sizes
-
-
-class _Level:
-    """The nodes at one depth of many trees, and what each possible cut of them would gain.
-
-    ``rows`` lists the training rows of one node after the other, and ``sizes`` their numbers.
-    """
-
-    def __init__(self, x: np.ndarray, y: np.ndarray, rows: np.ndarray, sizes: np.ndarray):
-        starts = _starts(sizes)
-        labels = y[rows]
-        totals = np.add.reduceat(labels, starts)
-        impure = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
-        self.mean = totals / sizes
-        self.gain = np.zeros((len(sizes), x.shape[1]))
-
-        rows = rows[np.repeat(impure, sizes)]
-        self._x, self._sizes = x, sizes * impure
-        self._starts = _starts(self._sizes)
-        node = np.repeat(np.arange(len(sizes)), self._sizes)
-        size, total = sizes[node].astype(float), totals[node]
-        left = np.arange(1, len(rows) + 1) - self._starts[node]
-        spread = left * (size - left) * size
-        weight = np.divide(1.0, spread, out=np.zeros(len(rows)), where=spread > 0)
-
-        offset = (node * len(y)).astype(np.min_scalar_type(len(sizes) * len(y) + 2**16))
-        self._sorted = np.empty((x.shape[1], len(rows)), np.intp)
-        self._cut_gain = np.empty((x.shape[1], len(rows)))
-        for column, order in enumerate(np.argsort(x, axis=0, kind="stable").T):
-            rank = np.argsort(order).astype(offset.dtype)
-            self._sorted[column] = ordered = order[np.sort(rank[rows] + offset) - offset]
-            # Each node's deviations add up to zero, so one running sum serves all nodes.
-            gain = np.cumsum(y[ordered] * size - total) ** 2 * weight
-            values = x[:, column][ordered]
-            gain[:-1] *= values[:-1] < values[1:]
-            self._cut_gain[column] = gain
-        self.gain[impure] = np.maximum.reduceat(self._cut_gain, self._starts[impure], axis=1).T
-
-    def split(self, nodes: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut each node at its column's best place: the thresholds, child rows and child sizes."""
-        sizes = self._sizes[nodes]
-        starts = _starts(sizes)
-        cells = _positions(columns * self._sorted.shape[1] + self._starts[nodes], sizes)
-        rows = self._sorted.ravel()[cells]
-        best = self._cut_gain.ravel()[cells] == np.repeat(self.gain[nodes, columns], sizes)
-        cuts = np.flatnonzero(best)
-        cuts = cuts[np.searchsorted(cuts, starts)]
-        thresholds = (self._x[rows[cuts], columns] + self._x[rows[cuts + 1], columns]) / 2
-        left = cuts + 1 - starts
-        return thresholds, rows, np.column_stack([left, sizes - left]).ravel()
+from hazardcast.models.base import Model
+from hazardcast.models.subset_forest import SubsetForest
+from hazardcast.models.trees import Bootstrap, Level
+
+# Growing more trees than this for all subsets at once would outgrow the processor's cache.
+_SUBSET_TREES_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
 class ForestFit:
-    """All nodes of a forest. The roots come first, and a right child follows its left sibling."""
+    """Per level of the trees: each node's mean label, and the nodes that are cut, where and on what."""
 
-    trees: int
-    column: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
+    levels: list[tuple[np.ndarray, ...]]
     importances: np.ndarray
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        left = self.trees + 2 * _starts(self.column != _LEAF)
-        node = np.repeat(np.arange(self.trees), len(x))
-        moving = np.flatnonzero(self.column[node] != _LEAF)
-        while len(moving):
-            here = node[moving]
-            goes_right = x[moving % len(x), self.column[here]] > self.threshold[here]
-            node[moving] = left[here] + goes_right
-            moving = moving[self.column[node[moving]] != _LEAF]
-        return self.value[node].reshape(self.trees, len(x)).mean(axis=0)
+        trees = len(self.levels[0][0])
+        node, row = np.divmod(np.arange(trees * len(x)), len(x))
+        totals = np.zeros(len(x))
+        for mean, is_cut, column, threshold in self.levels:
+            moving = is_cut[node]
+            totals += np.bincount(row, mean[node] * ~moving, minlength=len(x))
+            row, cut = row.compress(moving), np.cumsum(is_cut)[node.compress(moving)] - 1
+            node = cut + len(column) * (x[row, column[cut]] > threshold[cut])
+        return totals / trees
 
 
 @dataclass(frozen=True)
@@ -104,63 +45,27 @@ class Forest(Model):
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> ForestFit:
         samples, preference = self._draw(*x.shape)
-        rows, sizes, tree = samples.ravel(), np.full(self.trees, len(y)), np.arange(self.trees)
+        data = Bootstrap(x, y, samples)
+        nodes, tree = data.roots, np.arange(self.trees)
         levels, gains = [], np.zeros(x.shape[1])
-        while len(sizes):
-            level = _Level(x, y, rows, sizes)
-            score = level.gain * preference[tree]
-            column = np.where(score.any(axis=1), score.argmax(axis=1), _LEAF)
-            inner = np.flatnonzero(column != _LEAF)
-            np.add.at(gains, column[inner], level.gain[inner, column[inner]])
-            threshold = np.zeros(len(sizes))
-            threshold[inner], rows, sizes = level.split(inner, column[inner])
-            tree = np.repeat(tree[inner], 2)
-            levels.append((column, threshold, level.mean))
-        nodes = map(np.concatenate, zip(*levels))
-        return ForestFit(self.trees, *nodes, gains / (gains.sum() or 1.0))
+        while len(tree):
+            level = Level(data, nodes)
+            column = (level.gain * preference[tree]).argmax(axis=1)
+            gain = level.gain[np.arange(len(tree)), column]
+            gains += np.bincount(column, gain, minlength=len(gains))
+            inner = np.flatnonzero(gain)
+            threshold, nodes = level.split(inner, column[inner])
+            tree = np.tile(tree[inner], 2)
+            levels.append((level.mean, gain > 0, column[inner], threshold))
+        return ForestFit(levels, gains / (gains.sum() or 1.0))
 
     def predict_subsets(self, x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-        width = x.shape[1]
-        flags = subset_columns(np.arange(2**width), width)
-        ternary = flags @ 3 ** np.arange(width)
-        totals = np.zeros(3**width * len(unseen))
-        for rows, preference in zip(*self._draw(*x.shape)):
-            sizes, needed, allowed = np.array([[len(y)], [0], [2**width - 1]])
-            asked, asked_sizes = np.arange(len(unseen)), np.array([len(unseen)])
-            while len(sizes):
-                level = _Level(x, y, rows, sizes)
-                score = level.gain * preference
-                node = np.flatnonzero(asked_sizes)
-                needed, allowed = needed[node], allowed[node]
-                choices = []
-                while len(node):
-                    usable = score[node] * flags[allowed]
-                    column = usable.argmax(axis=1)
-                    inner = usable[np.arange(len(node)), column] > 0
-                    bit = inner << column
-                    choices.append((node, column, inner, needed | bit, allowed))
-                    again = bit & ~needed > 0
-                    node, needed, allowed = node[again], needed[again], (allowed ^ bit)[again]
-                node, column, inner, needed, allowed = map(np.concatenate, zip(*choices))
-                asked_starts = _starts(asked_sizes)
-                leaf = node[~inner]
-                counts = asked_sizes[leaf]
-                family = ternary[needed[~inner]] + ternary[allowed[~inner]]
-                cells = np.repeat(family * len(unseen), counts) + asked[_positions(asked_starts[leaf], counts)]
-                np.add.at(totals, cells, np.repeat(level.mean[leaf], counts))
-                node, column = node[inner], column[inner]
-                threshold, rows, sizes = level.split(node, column)
-                needed, allowed = np.repeat(needed[inner], 2), np.repeat(allowed[inner], 2)
-                counts = asked_sizes[node]
-                asked = asked[_positions(asked_starts[node], counts)]
-                parent = np.repeat(np.arange(len(node)), counts)
-                child = 2 * parent + (unseen[asked, column[parent]] > threshold[parent])
-                asked = asked[np.argsort(child, kind="stable")]
-                asked_sizes = np.bincount(child, minlength=len(sizes))
-        totals = totals.reshape(*[3] * width, len(unseen))
-        for axis in range(width):
-            totals = totals.take([0, 2], axis) + totals.take([1], axis)
-        return totals.reshape(2**width, len(unseen))[1:] / self.trees
+        samples, preference = self._draw(*x.shape)
+        forest = SubsetForest(unseen)
+        for first in range(0, self.trees, _SUBSET_TREES_AT_ONCE):
+            some = slice(first, first + _SUBSET_TREES_AT_ONCE)
+            forest.add_trees(Bootstrap(x, y, samples[some]), preference[some])
+        return forest.sums() / self.trees
 
     def _draw(self, rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each tree's bootstrap sample, and its slight preference among equally good predictors."""
