@@ -75,9 +75,10 @@ class StreamJob(ABC):
         with _settings(stream.sparkSession, self.settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all input that has arrived since the last run, and wait until that is done."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+        """Start the job, wait until it ends and return its result."""
+        self.start(stream, interval).awaitTermination()
+        return self.result()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.last_batch():

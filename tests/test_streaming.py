@@ -34,7 +34,7 @@ def run_interrupted(monkeypatch, stop):
         with monkeypatch.context() as patch:
             patch.setattr(type(job.table), "_write", write)
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                job.catch_up(stream)
+                job.run(stream)
 
     return run
 
@@ -50,7 +50,7 @@ def replay(spark, tmp_path, run_interrupted):
             stream = stream_table(spark, str(tmp_path / "in"), "safety_events")
             if part == 1:
                 run_interrupted(new_job(spark, str(tmp_path / "job")), stream)
-            new_job(spark, str(tmp_path / "job")).catch_up(stream)
+            new_job(spark, str(tmp_path / "job")).run(stream)
         return new_job(spark, str(tmp_path / "job"))
 
     return deliver
@@ -120,7 +120,7 @@ def test_export_ingest(spark, tmp_path, run_interrupted):
         (tmp_path / "in" / name).write_text(text)
         if name == "b.csv":
             run_interrupted(job, files.stream(spark))
-        job.catch_up(files.stream(spark))
+        job.run(files.stream(spark))
     ledger = [("a.csv", 2, 1, 0, 1), ("b.csv", 2, 0, 2, 0), ("c.csv", 0, 0, 0, 1)]
     assert rows_of(job.result()) == ledger
     loaded = [("1", "two\nlines"), ("2", None), ("3", "x"), ("3", "x")]
@@ -141,5 +141,5 @@ def test_trial_leaderboard(spark, tmp_path, run_interrupted):
         stream = stream_log_lines(spark, str(tmp_path / "in"))
         if part == 1:
             run_interrupted(job, stream)
-        job.catch_up(stream)
+        job.run(stream)
     assert rows_of(job.result()) == [("A", "ridge", 1, 5, 0.4, "b"), ("A", "ridge", 2, 3, 0.0, "b")]
