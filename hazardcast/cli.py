@@ -145,10 +145,11 @@ def _add_arguments(parser: argparse.ArgumentParser, target: Callable, preset: An
 
 
 def _values(target: Callable, parsed: argparse.Namespace) -> dict[str, Any]:
-    return {
-        name: kind(**_values(kind, parsed)) if dataclasses.is_dataclass(kind) else vars(parsed)[name]
-        for name, kind, _ in _parameters(target)
-    }
+    values = {}
+    for name, kind, _ in _parameters(target):
+        is_settings = dataclasses.is_dataclass(kind)
+        values[name] = kind(**_values(kind, parsed)) if is_settings else getattr(parsed, name)
+    return values
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -16,7 +16,7 @@ _SUBSET_TREES_AT_ONCE = 2
 
 @dataclass(frozen=True)
 class ForestFit:
-    """Per level of the trees: each node's mean label, and the nodes that are cut, where and on what."""
+    """Per level: each node's mean label, whether it is cut, and the cuts' columns and places."""
 
     levels: list[tuple[np.ndarray, ...]]
     importances: np.ndarray
@@ -45,18 +45,20 @@ class Forest(Model):
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> ForestFit:
         samples, preference = self._draw(*x.shape)
-        data = Bootstrap(x, y, samples)
+        # No cut can use a constant predictor. If all are constant, the first stands in.
+        varying = np.flatnonzero(np.ptp(x, axis=0)) if np.ptp(x, axis=0).any() else np.array([0])
+        data, preference = Bootstrap(x[:, varying], y, samples), preference[:, varying]
         nodes, tree = data.roots, np.arange(self.trees)
         levels, gains = [], np.zeros(x.shape[1])
         while len(tree):
             level = Level(data, nodes)
             column = (level.gain * preference[tree]).argmax(axis=1)
             gain = level.gain[np.arange(len(tree)), column]
-            gains += np.bincount(column, gain, minlength=len(gains))
+            gains += np.bincount(varying[column], gain, minlength=len(gains))
             inner = np.flatnonzero(gain)
             threshold, nodes = level.split(inner, column[inner])
             tree = np.tile(tree[inner], 2)
-            levels.append((level.mean, gain > 0, column[inner], threshold))
+            levels.append((level.mean, gain > 0, varying[column[inner]], threshold))
         return ForestFit(levels, gains / (gains.sum() or 1.0))
 
     def predict_subsets(self, x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""The step that all tree growing repeats: finding and making the best cuts of many nodes at once."""
+"""The step that tree growing repeats: finding and making the best cuts of many nodes at once."""
 
 from __future__ import annotations
 
@@ -100,7 +100,7 @@ class Level:
         return places, cuts
 
     def split(self, nodes: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, Runs]:
-        """Make each node's best cut in its column: the thresholds, and all left then right parts."""
+        """Make each node's best cut in its column: the thresholds, and left then right parts."""
         data, runs = self._data, np.searchsorted(self._mixed, nodes)
         sizes = self._runs.sizes[runs]
         starts = np.cumsum(sizes) - sizes

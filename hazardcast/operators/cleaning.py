@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -55,14 +56,19 @@ def clean_reports(events: DataFrame, own_companies: Sequence[str] = ("Operator",
     )
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    """Whether a regular expression occurs in the text. Plain words are found faster without one."""
+    return text.contains(pattern) if re.fullmatch(r"[\w ]+", pattern) else text.rlike(pattern)
+
+
 def _scope_rules(events: DataFrame, study: Study) -> dict[str, Column]:
     """The tests that an event must pass to be counted, named after what failing them means."""
-    unit, event_type = events["business_unit"], events["event_type"]
+    unit, hazard = events["business_unit"], events["event_type"]
     rules = {"no_unit": unit.isNotNull(), "excluded_unit": ~unit.isin(*study.excluded_units)}
     if study.units:
         rules["excluded_unit"] &= unit.isin(*study.units)
     if study.excluded_types:
-        rules["material_release"] = event_type.isNull() | ~event_type.rlike(study.excluded_types)
+        rules["material_release"] = hazard.isNull() | ~_matches(hazard, study.excluded_types)
     return rules
 
 

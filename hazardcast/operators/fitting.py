@@ -47,10 +47,19 @@ class Design:
         """The SQL condition that a row has all predictors and its label."""
         return f"{self.scorable} AND {self.label} IS NOT NULL"
 
-    def arrays(self, group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """A group's predictor matrix and labels, with NaN for null."""
-        x = np.column_stack([group[name].to_numpy() for name in self.predictors])
-        return x.astype(float), group[self.label].to_numpy().astype(float)
+    def pack(self, rows: DataFrame, *others: str) -> DataFrame:
+        """The keys, ``day``, ``others``, and predictors and label as one column.
+
+        Sending a group to Python costs more per column than per value.
+        """
+        values = f"CAST(array({', '.join(self.predictors)}, {self.label}) AS array<double>)"
+        return rows.selectExpr(*self.keys, "day", *others, f"{values} AS _values")
+
+    def unpack(self, group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """A packed group's predictor matrix and labels, with NaN for null."""
+        cells = group["_values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        values = cells.reshape(len(group), -1)
+        return values[:, :-1], values[:, -1]
 
 
 def spread(rows: DataFrame, keys: Sequence[str] = ("unit",), waves: int = 1) -> DataFrame:
@@ -94,19 +103,21 @@ def fit_predict(
     models: Model | Mapping[str, Model],
     train: str,
     score: str = "true",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Fit each group's model to its ``train`` rows and return its ``score`` rows, predicted.
 
     Both are SQL conditions, and incomplete rows are never trained on. One model gives the column
     ``prediction``; several give a column each. A prediction is null where a predictor is null or
     the group has no training row. ``train_rows`` counts the rows that the group was fitted to.
+    Of the input, the keys, ``day``, the label and the ``keep`` columns are returned.
     """
     models = {"prediction": models} if isinstance(models, Model) else dict(models)
-    columns = rows.columns
+    columns = [*design.keys, "day", design.label, *keep]
 
     def predict(group):
         group = group.sort_by("day")
-        x, y = design.arrays(group)
+        x, y = design.unpack(group)
         training, scoring = group["_train"].to_numpy(), group["_score"].to_numpy()
         unseen = x[scoring]
         known = ~np.isnan(unseen).any(axis=1) & training.any()
@@ -119,12 +130,14 @@ def fit_predict(
         return result.append_column("train_rows", pa.array(np.full(len(unseen), training.sum())))
 
     added = "".join(f"`{name}` double, " for name in models) + "train_rows bigint"
-    marked = rows.selectExpr(
-        "*",
+    marked = design.pack(
+        rows,
+        design.label,
+        *keep,
         f"(({train}) AND {design.complete}) IS TRUE AS _train",
         f"({score}) IS TRUE AS _score",
     )
-    output = StructType([*rows.schema, *StructType.fromDDL(added)])
+    output = StructType([*marked.schema[: len(columns)], *StructType.fromDDL(added)])
     return marked.groupBy(*design.keys).applyInArrow(predict, output)
 
 
@@ -132,13 +145,11 @@ def fit_models(rows: DataFrame, design: Design, model: Model) -> DataFrame:
     """Fit each group's model to its complete rows; one row per group with the model's summary."""
 
     def summarise(group):
-        fitted = model.fit(*design.arrays(group))
+        fitted = model.fit(*design.unpack(group))
         summary = {name: [getattr(fitted, name)] for name in model.summary}
         return {**summary, "train_rows": [len(group)]}
 
-    training = rows.where(design.complete).selectExpr(
-        *design.keys, "day", *design.predictors, design.label
-    )
+    training = design.pack(rows.where(design.complete))
     schema = "".join(f"{name} {kind}, " for name, kind in model.summary.items())
     return map_groups(training, design.keys, summarise, schema + "train_rows bigint")
 

@@ -12,7 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazardcast.sources.workspace import materialize
+from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.sources.results import save_table
+from hazardcast.workspace import job_folder, materialize
 
 
 def _slice(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -22,11 +24,10 @@ def _slice(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     later steps and retries.
     """
     ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    return materialize(
-        ordered.selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
-        )
+    sliced = ordered.selectExpr(
+        "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
     )
+    return save_table(sliced, job_folder(rows.sparkSession, "slices"))
 
 
 def _with_carry(sliced: DataFrame, group: str, weight: str) -> DataFrame:
@@ -40,7 +41,8 @@ def _with_carry(sliced: DataFrame, group: str, weight: str) -> DataFrame:
         f"sum(total) OVER (PARTITION BY {group} ORDER BY _slice) - total AS _carry",
         "_first_serial",
     )
-    return sliced.join(carry, F.expr(f"{group} <=> _carry_group AND _slice = _carry_slice"))
+    same_slice = F.expr(f"{group} <=> _carry_group AND _slice = _carry_slice")
+    return sliced.join(broadcast_if_small(materialize(carry)), same_slice)
 
 
 def with_position(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardcast.operators.cleaning import scoped_events
-from hazardcast.sources.workspace import materialize
 from hazardcast.study import Study
+from hazardcast.workspace import materialize
 
 #: A unit's panel rows in day order, as a SQL window.
 BY_DAY = "PARTITION BY unit ORDER BY day"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardcast.operators.fitting import Design
-from hazardcast.sources.workspace import materialize
+from hazardcast.workspace import materialize
 
 
 def _weighted_sum(weights: Sequence[float], terms: Sequence[str]) -> str:

@@ -84,11 +84,18 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 def levels_by_appearance(
     rows: DataFrame, columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Each column's distinct values with their frequencies, numbered by their first row."""
+    """Each column's distinct values with their frequencies, numbered by their first row.
+
+    Finding a first row takes a sort, so rows are reduced to their combinations of values before
+    they are repeated once per column.
+    """
+    combinations = rows.groupBy(*columns).agg(
+        F.expr("count(*) AS n"), F.expr(f"min(struct({', '.join(order)})) AS first")
+    )
     levels = (
-        stack_columns(rows, columns, "category_column", "category_value", keep=order)
+        stack_columns(combinations, columns, "category_column", "category_value", ["n", "first"])
         .groupBy("category_column", "category_value")
-        .agg(F.expr("count(*) AS events"), F.expr(f"min(struct({', '.join(order)})) AS first_row"))
+        .agg(F.expr("sum(n) AS events"), F.expr("min(first) AS first_row"))
     )
     numbered = with_position(levels, "category_column", ["first_row", "category_value"], "place")
     return numbered.selectExpr(

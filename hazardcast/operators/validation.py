@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,11 @@ from hazardcast.operators.splits import for_each_fold
 _CANDIDATE = "struct<place: int, model_type: string, prediction: double>"
 
 
-def holdout_forecast(split: DataFrame, design: Design, model: Model) -> DataFrame:
+def holdout_forecast(
+    split: DataFrame, design: Design, model: Model, keep: Sequence[str] = ()
+) -> DataFrame:
     """Predict every row, labelled or not, from its group's training side alone."""
-    return fit_predict(split, design, model, train="side = 'train'")
+    return fit_predict(split, design, model, train="side = 'train'", keep=["side", *keep])
 
 
 def out_of_fold(folded: DataFrame, design: Design, model: Model, folds: int) -> DataFrame:
@@ -32,21 +34,24 @@ def out_of_fold(folded: DataFrame, design: Design, model: Model, folds: int) ->
         model,
         train="fold <> held_out",
         score="fold = held_out",
+        keep=["fold"],
     )
     group = f"PARTITION BY {', '.join(design.keys)}"
     error = f"avg(pow(prediction - {design.label}, 2)) OVER ({group}, fold)"
     variance = f"var_pop({design.label}) OVER ({group}, fold)"
     opens_fold = f"day = min(day) OVER ({group}, fold)"
-    return predicted.selectExpr(
+    scored = predicted.selectExpr(
         "*", f"if({opens_fold}, 1 - try_divide({error}, {variance}), NULL) AS fold_r2"
-    ).selectExpr(*folded.columns, "prediction", f"avg(fold_r2) OVER ({group}) AS cv_r2")
+    )
+    columns = [*design.keys, "day", "fold", design.label, "prediction"]
+    return scored.selectExpr(*columns, f"avg(fold_r2) OVER ({group}) AS cv_r2")
 
 
 def cross_validate(folded: DataFrame, design: Design, model: Model, folds: int) -> DataFrame:
     """Per group, the means over folds of the held-out R-squared and of the RMSE on both sides."""
     per_fold = design.per("held_out")
     sides = fit_predict(
-        for_each_fold(folded, folds), per_fold, model, train="fold <> held_out"
+        for_each_fold(folded, folds), per_fold, model, train="fold <> held_out", keep=["fold"]
     ).selectExpr(
         "*",
         "if(fold <> held_out, prediction, NULL) AS fitted",
@@ -79,6 +84,7 @@ def scorecard(
         model,
         train="fold <> held_out",
         score="coalesce(fold, 0) = held_out",
+        keep=[baseline],
     )
     scores = predicted.groupBy(*per_fold.keys).agg(
         F.expr("count(*) AS scored"),
@@ -128,13 +134,16 @@ def compare_models(
     A candidate is a model to fit, or the name of a column that is itself a forecast. Errors equal
     to six decimals are a tie, which the earlier candidate wins.
     """
-    models, forecasts = {}, []
+    models, given, forecasts = {}, [], []
     for place, (name, candidate) in enumerate(candidates.items()):
-        column = candidate if isinstance(candidate, str) else f"prediction{place}"
+        column = f"prediction{place}"
         if isinstance(candidate, Model):
             models[column] = candidate
+        else:
+            split = split.selectExpr("*", f"{candidate} AS {column}")
+            given.append(column)
         forecasts.append(F.struct(F.lit(place), F.lit(name), column).cast(_CANDIDATE))
-    tested = fit_predict(split, design, models, train="side = 'train'", score="side = 'test'")
+    tested = fit_predict(split, design, models, "side = 'train'", "side = 'test'", keep=given)
     errors = (
         tested.where("train_rows > 0")
         .select(*design.keys, design.label, F.inline(F.array(*forecasts)))

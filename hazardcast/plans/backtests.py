@@ -17,8 +17,8 @@ from hazardcast.operators.validation import holdout_forecast
 from hazardcast.operators.windows import with_label_end
 from hazardcast.plans.features import model_rows
 from hazardcast.sources.results import append_run
-from hazardcast.sources.workspace import job_folder
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import job_folder
 
 CUTOFFS = (date(2018, 5, 30), date(2018, 6, 10))
 
@@ -63,6 +63,7 @@ def cutoff_backtest(
         Forest(study.trees, study.seed),
         train="label_end <= cutoff",
         score="day > cutoff",
+        keep=[study.baseline],
     )
     columns = ["train_rows", study.label, f"{study.baseline} AS baseline", "prediction"]
     return append_run(
@@ -85,8 +86,9 @@ def walk_forward_scorecard(
     )
     train, score = "label_end <= cutoff", "own_cutoff = cutoff"
     estimator = model_named(model, study.trees, study.seed)
+    needed = rows.where(f"{train} OR {score}")
     return (
-        fit_predict(rows.where(f"{train} OR {score}"), design, estimator, train, score)
+        fit_predict(needed, design, estimator, train, score, keep=[study.baseline])
         .where("train_rows > 0")
         .groupBy("unit", "cutoff", "train_rows")
         .agg(

@@ -22,8 +22,8 @@ from hazardcast.operators.validation import (
 )
 from hazardcast.plans.features import lagged_feature_table, model_rows, split_rows
 from hazardcast.sources.results import save_table
-from hazardcast.sources.workspace import job_folder, materialize
 from hazardcast.study import ACTIVE_DAYS, BLOCKED, FORECAST, LAGGED, Study
+from hazardcast.workspace import job_folder, materialize
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str, study: Study = FORECAST) -> DataFrame:
@@ -46,7 +46,8 @@ def forecast_scorecard(spark: SparkSession, data_dir: str, study: Study = FORECA
 def measured_vs_predicted(spark: SparkSession, data_dir: str, study: Study = FORECAST) -> DataFrame:
     """Pair the measured and the predicted incidents of every test day."""
     design, forest = Design.of(study), Forest(study.trees, study.seed)
-    forecast = holdout_forecast(split_rows(spark, data_dir, study), design, forest)
+    split = split_rows(spark, data_dir, study)
+    forecast = holdout_forecast(split, design, forest, keep=[study.baseline])
     return held_out_pairs(forecast, design, study.baseline)
 
 
@@ -68,8 +69,7 @@ def model_comparison(
 
 
 def _fold_predictions(folded: DataFrame, study: Study) -> DataFrame:
-    predicted = out_of_fold(folded, Design.of(study), Forest(study.trees, study.seed), study.folds)
-    return predicted.selectExpr("unit", "day", "fold", study.label, "prediction", "cv_r2")
+    return out_of_fold(folded, Design.of(study), Forest(study.trees, study.seed), study.folds)
 
 
 def out_of_fold_forecast(

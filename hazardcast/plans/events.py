@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from hazardcast.functions.dates import parse_day
 from hazardcast.operators.cleaning import clean_reports, scope_outcome
 from hazardcast.operators.encoding import find_levels, one_hot
+from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.operators.panel import KINDS
 from hazardcast.operators.revisions import current_events
 from hazardcast.sources.csv_files import read_csv, write_csv_with_header_file
 from hazardcast.sources.results import save_table
 from hazardcast.sources.tables import read_table
-from hazardcast.sources.workspace import job_folder
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import job_folder
 
 #: The fields of a report that the analysis uses.
 ANALYSIS_FIELDS = (
@@ -98,14 +99,9 @@ def event_indicators(
 
 
 def with_asset_unit(rows: DataFrame, assets: DataFrame) -> DataFrame:
-    """Add ``asset_unit``, today's owner of the row's asset; null if the asset is unknown.
-
-    The asset table grows with the business, so it carries no broadcast hint. Spark broadcasts it
-    while it is small; beyond that, adaptive execution splits the rows of a very common or missing
-    id over many tasks.
-    """
+    """Add ``asset_unit``, today's owner of the row's asset; null if the asset is unknown."""
     owners = assets.selectExpr("asset_id", "business_unit AS asset_unit")
-    return rows.join(owners, "asset_id", "left")
+    return rows.join(broadcast_if_small(owners), "asset_id", "left")
 
 
 def source_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

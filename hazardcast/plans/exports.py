@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.functions.dates import parse_day
-from hazardcast.functions.metrics import mae
 from hazardcast.models import Forest
 from hazardcast.operators.fitting import Design, spread
 from hazardcast.operators.panel import daily_panel
@@ -19,13 +18,14 @@ from hazardcast.operators.validation import (
     scorecard,
 )
 from hazardcast.operators.windows import build_features
-from hazardcast.plans.forecasts import forecast_timeline
-from hazardcast.sources.export import ExportLayout, null_if_missing
+from hazardcast.plans.forecasts import forecast_timeline, latest_outlook
+from hazardcast.session import temporary_settings
+from hazardcast.sources.export import WIDE_ROWS, ExportLayout, null_if_missing
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.results import save_table, save_tables
 from hazardcast.sources.tables import read_table
-from hazardcast.sources.workspace import materialize
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import materialize
 
 #: The event log's columns, and the names that the export's header gives them.
 EXPORT_NAMES = {
@@ -54,7 +54,8 @@ def ingest_export(
     shown = layout.pick({k: v for k, v in EXPORT_NAMES.items() if k != "event_occurred_date"})
     records = files.read(spark)
     tables = {"events": layout.load(records), "quarantine": layout.quarantine(records)}
-    return save_tables(tables, output_dir)["events"].selectExpr(*shown)
+    with temporary_settings(spark, WIDE_ROWS):
+        return save_tables(tables, output_dir)["events"].selectExpr(*shown)
 
 
 def forecast_from_export(
@@ -78,12 +79,13 @@ def forecast_from_export(
     needed = ["business_unit", study.day_column, "event_kind", "event_type"]
     fields = layout.pick({column: EXPORT_NAMES[column] for column in needed})
     records = files.read(spark)
-    events = save_table(layout.load(records).selectExpr("file_name", *fields), f"{output_dir}/events")
+    loaded = layout.load(records).selectExpr("file_name", *fields)
+    events = save_table(loaded, f"{output_dir}/events")
 
     design, forest = Design.of(study), Forest(study.trees, study.seed)
     split = with_holdout(build_features(spread(daily_panel(events, study)), study), design, study)
-    forecast = materialize(holdout_forecast(split, design, forest))
-    stored_split = spread(forecast.drop("prediction", "train_rows"))
+    forecast = materialize(holdout_forecast(split, design, forest, ["fold", *design.predictors]))
+    stored_split = spread(forecast)
     reports = {
         "scorecard": scorecard(stored_split, design, forest, study.folds, study.baseline),
         "importances": ranked_importances(stored_split, design, forest),
@@ -93,7 +95,7 @@ def forecast_from_export(
         "unreadable_dates": _unreadable_dates(events, study.day_column),
     }
     save_tables(reports, output_dir)
-    return _latest_per_unit(forecast, study)
+    return latest_outlook(forecast, study)
 
 
 def _unreadable_dates(events: DataFrame, column: str) -> DataFrame:
@@ -104,18 +106,6 @@ def _unreadable_dates(events: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _latest_per_unit(forecast: DataFrame, study: Study) -> DataFrame:
-    tested = forecast.selectExpr("*", f"if(side = 'test', {study.label}, NULL) AS held_out")
-    return tested.groupBy("unit").agg(
-        F.expr("max(day) AS last_day"),
-        F.expr("count_if(side = 'train') AS train_rows"),
-        F.expr("count(held_out) AS test_rows"),
-        mae(study.baseline, "held_out").alias("baseline_mae"),
-        mae("prediction", "held_out").alias("model_mae"),
-        F.expr("max_by(prediction, day) AS forecast"),
-    )
-
-
 def archived_layout(spark: SparkSession, data_dir: str) -> ExportLayout:
     """The layout of the export that a data folder archives, from its first header file."""
     headers = read_table(spark, data_dir, "export_header")

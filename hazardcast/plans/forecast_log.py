@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from hazardcast.functions.dates import parse_day
 from hazardcast.functions.metrics import absolute_error, finite, mae, r2, rmse
+from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.operators.revisions import newest
 from hazardcast.plans.features import feature_table
 from hazardcast.sources.csv_files import read_csv
 from hazardcast.sources.results import save_table
 from hazardcast.sources.stored import KeyedTable
 from hazardcast.sources.tables import SCHEMAS, read_table
-from hazardcast.sources.workspace import job_folder
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import job_folder, materialize
 
 # Noted errors have two decimals, so rounding alone explains a difference of up to 0.005.
 _NOTED_ERROR_TOLERANCE = 0.006
@@ -138,7 +139,7 @@ def settle_forecasts(spark: SparkSession, data_dir: str, study: Study = FORECAST
         f"if({study.label} IS NULL, 'open', 'settled') AS status",
     )
     entries = _entries(read_table(spark, data_dir, "forecast_log")).drop("actual")
-    return entries.join(outcomes, ["unit", "day"], "left").select(
+    return entries.join(broadcast_if_small(materialize(outcomes)), ["unit", "day"], "left").select(
         "entry_id",
         "unit",
         "day",

@@ -9,15 +9,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazardcast.functions.metrics import mae
 from hazardcast.models import Forest, LeastSquares, Poisson, Ridge
 from hazardcast.operators.fitting import Design, apply_coefficients, by_predictor, fit_models
 from hazardcast.operators.pooled import pooled_forest
 from hazardcast.operators.validation import holdout_forecast, ranked_importances
 from hazardcast.plans.features import split_rows
 from hazardcast.sources.results import append_run, save_table
-from hazardcast.sources.workspace import job_folder, materialize
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import job_folder, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +29,19 @@ def forecast_timeline(forecast: DataFrame, study: Study) -> DataFrame:
     return forecast.selectExpr("unit", "day", "side", study.label, study.activity, "prediction")
 
 
+def latest_outlook(forecast: DataFrame, study: Study) -> DataFrame:
+    """Per unit, its latest day's prediction and the test errors that say how far to trust it."""
+    tested = forecast.selectExpr("*", f"if(side = 'test', {study.label}, NULL) AS held_out")
+    return tested.groupBy("unit").agg(
+        F.expr("max(day) AS last_day"),
+        F.expr("count_if(side = 'train') AS train_rows"),
+        F.expr("count(held_out) AS test_rows"),
+        mae(study.baseline, "held_out").alias("baseline_mae"),
+        mae("prediction", "held_out").alias("model_mae"),
+        F.expr("max_by(prediction, day) AS forecast"),
+    )
+
+
 def _predictions(forecast: DataFrame, study: Study) -> DataFrame:
     return forecast.selectExpr("unit", "day", "side", study.label, "prediction")
 
@@ -35,12 +50,19 @@ def incident_forecast(
     spark: SparkSession, data_dir: str, study: Study = FORECAST, output_dir: str | None = None
 ) -> DataFrame:
     """Forecast with one random forest per unit, and append the run to ``forecasts``."""
-    split = split_rows(spark, data_dir, study)
-    forecast = holdout_forecast(split, Design.of(study), Forest(study.trees, study.seed))
+    split, forest = split_rows(spark, data_dir, study), Forest(study.trees, study.seed)
+    forecast = holdout_forecast(split, Design.of(study), forest, keep=[study.activity])
     folder = job_folder(spark, "incident_forecast", output_dir)
     return append_run(forecast_timeline(forecast, study), f"{folder}/forecasts")
 
 
+def unit_outlook(spark: SparkSession, data_dir: str, study: Study = FORECAST) -> DataFrame:
+    """Say in one row per unit how many incidents to expect next, and how good its forest is."""
+    split, forest = split_rows(spark, data_dir, study), Forest(study.trees, study.seed)
+    forecast = holdout_forecast(split, Design.of(study), forest, keep=[study.baseline])
+    return latest_outlook(forecast, study)
+
+
 def ridge_forecast(
     spark: SparkSession, data_dir: str, study: Study = FORECAST, alpha: float = Ridge.alpha
 ) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazardcast.functions.dates import parse_day
+from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.operators.panel import KINDS, TIERS, count_by_day
 from hazardcast.operators.revisions import current_events
 from hazardcast.plans.events import with_asset_unit
@@ -39,7 +41,7 @@ def map_legacy(reports: DataFrame, codes: DataFrame) -> DataFrame:
     """The retired log in the layout that both logs share. What has no counterpart is null."""
     tidied = reports.selectExpr("* EXCEPT (type_code)", "upper(trim(type_code)) AS type_code")
     rig_place = f"int(array_position(form_answers.field_name, '{_RIG_QUESTION}')) - 1"
-    return tidied.join(codes, "type_code", "left").selectExpr(
+    return tidied.join(broadcast_if_small(codes), "type_code", "left").selectExpr(
         "'legacy' AS origin",
         "report_id AS source_id",
         "trim(org_unit) AS unit",
@@ -83,8 +85,24 @@ def merged_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = current.selectExpr(*counted, "false AS legacy").union(
         legacy.selectExpr(*counted, "true AS legacy")
     )
-    placed = with_asset_unit(reports, read_table(spark, data_dir, "assets")).selectExpr(
-        "* EXCEPT (unit)", "coalesce(unit, asset_unit) AS unit"
-    )
     counts = {**KINDS, "recordables": TIERS["recordables"], "legacy_events": "legacy"}
-    return count_by_day(placed.where("unit IS NOT NULL"), counts)
+    return _count_by_owner(reports, read_table(spark, data_dir, "assets"), counts)
+
+
+def _count_by_owner(reports: DataFrame, assets: DataFrame, counts: dict[str, str]) -> DataFrame:
+    """Count per unit and day, taking a missing unit from the report's asset.
+
+    Counting comes first, so the lookup joins days rather than reports. Days that have a unit need
+    no lookup, and get an arbitrary id that spreads them evenly instead of one shared null.
+    """
+    keyed = reports.withColumn("asset_id", F.expr("if(unit IS NULL, asset_id, NULL)"))
+    days = count_by_day(keyed, counts, by=["asset_id"]).withColumn(
+        "asset_id", F.expr("if(unit IS NULL, asset_id, xxhash64(unit, day))")
+    )
+    return (
+        with_asset_unit(days, assets)
+        .withColumn("unit", F.expr("coalesce(unit, asset_unit)"))
+        .where("unit IS NOT NULL")
+        .groupBy("unit", "day")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
+    )

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from hazardcast.functions.dates import parse_day
 from hazardcast.operators.cleaning import clean_reports, in_scope, scoped_events
 from hazardcast.operators.encoding import find_levels, stack_levels
+from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.operators.panel import KINDS, count_by_day, coverage, daily_panel, fill_calendar
 from hazardcast.operators.profiling import profile_columns
 from hazardcast.sources.results import save_table
 from hazardcast.sources.tables import read_table
-from hazardcast.sources.workspace import job_folder, materialize
 from hazardcast.study import ACTIVE_DAYS, ALL_TYPES, FORECAST, MEASURES, Study
+from hazardcast.workspace import job_folder, materialize
 
 
 def daily_counts(spark: SparkSession, data_dir: str, study: Study = FORECAST) -> DataFrame:
@@ -81,7 +82,8 @@ def dense_category_panel(
         .agg(F.sum("count"), *(count.alias(name) for name, count in counts.items()))
     )
     folder = job_folder(spark, "dense_category_panel", output_dir)
-    panel = save_table(fill_calendar(sparse, list(counts)).drop("weekday", "gap"), f"{folder}/panel")
+    dense = fill_calendar(sparse, list(counts)).drop("weekday", "gap")
+    panel = save_table(dense, f"{folder}/panel")
     save_table(profile_columns(panel), f"{folder}/panel_profile")
     return stack_levels(panel, levels, ["unit", "day"], "events")
 
@@ -94,10 +96,7 @@ def bucketed_daily_counts(
     A missing or unlisted event type falls in the group ``other``.
     """
     events = read_table(spark, data_dir, "safety_events").where(" OR ".join(KINDS.values()))
-    bucketed = (
-        scoped_events(events, study)
-        .join(read_table(spark, data_dir, "type_buckets"), "event_type", "left")
-        .fillna({"bucket_name": "other"})
-    )
+    buckets = broadcast_if_small(read_table(spark, data_dir, "type_buckets"))
+    bucketed = scoped_events(events, study).join(buckets, "event_type", "left")
     counts = {name: KINDS[name] for name in ("observations", "incidents")}
-    return count_by_day(bucketed, counts, by=["bucket_name"])
+    return count_by_day(bucketed.fillna({"bucket_name": "other"}), counts, by=["bucket_name"])

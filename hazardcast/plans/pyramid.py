@@ -19,8 +19,8 @@ from hazardcast.operators.revisions import current_events
 from hazardcast.operators.windows import trailing_sums, with_row_sums
 from hazardcast.sources.files import write_small_file
 from hazardcast.sources.tables import read_table
-from hazardcast.sources.workspace import job_folder, materialize
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import job_folder, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -92,15 +92,14 @@ def entry_history(events: DataFrame, span: int) -> DataFrame:
     """
 
     def neighbours(entries: WindowSpec) -> dict[str, Column]:
-        so_far = entries.rowsBetween(1 - span, 0)
-        counts = {
-            f"{tier}_last{span}": F.expr(f"count_if(tier = '{name}')").over(so_far)
-            for tier, name in TIER_NAMES.items()
-        }
-        following = {f"next_{name}": F.lead(name).over(entries) for name in ("tier", "day")}
-        return {**counts, **following}
-
-    numbered = with_position(_entries(events), "unit", ["day", "received_at", "event_id"], "entry_no")
+        columns = {}
+        for tier, name in TIER_NAMES.items():
+            so_far = F.expr(f"count_if(tier = '{name}')").over(entries)
+            columns[f"{tier}_last{span}"] = so_far - F.lag(so_far, span, 0).over(entries)
+        return columns | {f"next_{name}": F.lead(name).over(entries) for name in ("tier", "day")}
+
+    order = ["day", "received_at", "event_id"]
+    numbered = with_position(_entries(events), "unit", order, "entry_no")
     rows = numbered.selectExpr("event_id", "unit", "day", "entry_no", "tier")
     return with_neighbours(rows, "unit", "entry_no", span - 1, 1, neighbours)
 

@@ -13,8 +13,8 @@ from hazardcast.operators.panel import KINDS
 from hazardcast.operators.revisions import newest
 from hazardcast.sources.stored import KeyedTable
 from hazardcast.sources.tables import read_table
-from hazardcast.sources.workspace import job_folder
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import job_folder
 
 _CELL = "struct<unit: string, day: date, event_kind: string>"
 _COUNTS = {**KINDS, "reports": "true"}

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.operators.profiling import describe
 from hazardcast.operators.search import unfinished_grid
 from hazardcast.sources.csv_files import read_csv, write_csv
 from hazardcast.sources.results import save_table
 from hazardcast.sources.tables import read_table
 from hazardcast.sources.trial_log import parse_trials, read_log_lines, rejected_lines
-from hazardcast.sources.workspace import job_folder
 from hazardcast.study import SEARCH, Study
+from hazardcast.workspace import job_folder, materialize
 
 _TRIAL_COLUMNS = ("line_id", "unit", "model_type", "horizon", "r2", "predictors")
 
@@ -80,7 +81,8 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("unit")
         .agg(F.expr("max(r2) AS r2"), F.expr("max_by(count, r2) AS tied"))
     )
-    return trials.join(best, ["unit", "r2"]).selectExpr(*_TRIAL_COLUMNS, "tied")
+    winners = trials.join(broadcast_if_small(materialize(best)), ["unit", "r2"])
+    return winners.selectExpr(*_TRIAL_COLUMNS, "tied")
 
 
 def export_picked_subsets(

@@ -17,6 +17,10 @@ from hazardcast.sources.csv_files import QUOTING
 # The ways in which exports spell a missing value. "None" is a real value.
 NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "NaN", "nan")
 
+#: Settings for writing all fields of a wide export. Spark would convert a row in one method too
+#: long for the JVM to compile, which doubles the time.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 QUARANTINE_SCHEMA = "file_name string, record_text string, reason string"
 LEDGER_COUNTS = ("loaded", "padded", "quarantined", "skipped")
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -10,12 +13,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the subfolders that hold a completed Spark write, in sorted order."""
-    escaped = "".join("\\" + letter if letter in "*?[]{}\\" else letter for letter in parent)
-    file_system, markers = _locate(spark, f"{escaped}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().toString().split("/")[-2] for marker in found)
+def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The names of the subfolders that hold a completed Spark write, in descending order.
+
+    Folders are checked as they are asked for, so finding the last stays cheap among very many.
+    """
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
+    file_system, pattern = _locate(spark, f"{literal}/*")
+    for child in reversed(file_system.globStatus(pattern) or []):
+        folder = child.getPath()
+        if file_system.exists(folder.suffix("/_SUCCESS")):
+            yield folder.getName()
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:

@@ -21,10 +21,10 @@ def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     """Write independent tables side by side, so that small ones do not leave the cluster idle."""
     spark = next(iter(tables.values())).sparkSession
     with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(save_table), rows, f"{folder}/{name}")
-            for name, rows in tables.items()
-        }
+        writes = {}
+        for name, rows in tables.items():
+            save = inheritable_thread_target(spark)(save_table)
+            writes[name] = pool.submit(save, rows, f"{folder}/{name}")
     return {name: write.result() for name, write in writes.items()}
 
 

@@ -8,8 +8,9 @@ table has one writer at a time and any number of readers.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +28,13 @@ class _BatchFolders:
 
     def last_batch(self) -> int:
         """The number of the latest finished batch, or -1 for a new table."""
-        return max(self._finished(), default=-1)
+        return next((batch for batch, _ in self._finished()), -1)
 
-    def _finished(self) -> dict[int, str]:
+    def _finished(self) -> Iterator[tuple[int, str]]:
+        """Each finished batch and its folder, newest first."""
         names = finished_folders(self.spark, self.path)
-        return {int(name.split("-")[0]): f"{self.path}/{name}" for name in names}
+        for batch, attempts in groupby(names, key=lambda name: int(name.split("-")[0])):
+            yield batch, f"{self.path}/{next(attempts)}"
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -45,13 +48,13 @@ class AppendTable(_BatchFolders):
     """An append-only table that stores each numbered batch exactly once."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless one with this number is stored already."""
-        if batch_id not in self._finished():
+        """Store a batch. A batch number already passed changes nothing."""
+        if batch_id > self.last_batch():
             self._write(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id, "rows")
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._read(list(self._finished().values())).drop("batch_id")
+        return self._read([folder for _, folder in self._finished()]).drop("batch_id")
 
 
 @dataclass(frozen=True)
@@ -87,9 +90,8 @@ class KeyedTable(_BatchFolders):
         in_use = self._in_use()
         if not in_use:
             self._write(changes, batch_id, "snapshot")
-        elif len(in_use) > self.max_pending or folder_bytes(self.spark, in_use[0]) < self.large_bytes:
-            merged = self._newest(self._read(in_use).unionByName(changes))
-            self._write(merged, batch_id, "snapshot")
+        elif self._merge_is_due(in_use):
+            self._write(self._newest(self._read(in_use).unionByName(changes)), batch_id, "snapshot")
         else:
             self._write(changes, batch_id, "changes")
 
@@ -110,18 +112,27 @@ class KeyedTable(_BatchFolders):
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one finished upsert stored, deletions included."""
-        rows = self._read([self._finished()[batch_id]])
-        return rows.where(f"batch_id = {batch_id}").drop("batch_id")
+        folder = next(folder for batch, folder in self._finished() if batch == batch_id)
+        return self._read([folder]).where(f"batch_id = {batch_id}").drop("batch_id")
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current table no longer needs, for a retention job to expire."""
-        return sorted(set(self._finished().values()) - set(self._in_use()))
+        return sorted({folder for _, folder in self._finished()} - set(self._in_use()))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self.keys, by=[*self.newest_by, "batch_id"])
 
+    def _merge_is_due(self, in_use: list[str]) -> bool:
+        snapshot, *pending = in_use
+        is_small = folder_bytes(self.spark, snapshot) < self.large_bytes
+        return is_small or len(pending) >= self.max_pending
+
     def _in_use(self, as_of: int | None = None) -> list[str]:
         """The latest snapshot and the changes after it."""
-        folders = [f for batch, f in self._finished().items() if as_of is None or batch <= as_of]
-        snapshots = [place for place, f in enumerate(folders) if f.endswith("-snapshot")]
-        return folders[max(snapshots, default=0) :]
+        folders = []
+        for batch, folder in self._finished():
+            if as_of is None or batch <= as_of:
+                folders.insert(0, folder)
+                if folder.endswith("-snapshot"):
+                    break
+        return folders

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardcast.sources.export import LEDGER_COUNTS, QUARANTINE_SCHEMA, ExportLayout
+from hazardcast.sources.export import LEDGER_COUNTS, QUARANTINE_SCHEMA, WIDE_ROWS, ExportLayout
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.stored import AppendTable
 from hazardcast.streaming.job import StreamJob, reused
@@ -17,11 +17,14 @@ class ExportIngest(StreamJob):
     Start it on ``files.stream(spark)``. The result is the ledger, with one row per file.
     """
 
+    settings = WIDE_ROWS
+
     def __init__(self, spark: SparkSession, folder: str, files: RecordFiles, header_path: str):
-        counts = ", ".join(f"{name} bigint" for name in LEDGER_COUNTS)
-        super().__init__(folder, AppendTable(spark, f"{folder}/ledger", f"file_name string, {counts}"))
         self.files, self.layout = files, ExportLayout.from_file(spark, header_path)
-        self.events = AppendTable(spark, f"{folder}/events", f"{self.layout.schema}, file_name string")
+        events = f"{self.layout.schema}, file_name string"
+        ledger = "file_name string" + "".join(f", {name} bigint" for name in LEDGER_COUNTS)
+        super().__init__(folder, AppendTable(spark, f"{folder}/ledger", ledger))
+        self.events = AppendTable(spark, f"{folder}/events", events)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

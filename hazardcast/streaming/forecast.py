@@ -30,9 +30,9 @@ def save_ridge_models(
 class LiveForecast(StreamJob):
     """Keep each unit's latest features and forecast current in the table ``forecasts``.
 
-    A late report can add a day anywhere in a unit's history and so shift all its windows. Each batch
-    therefore updates the stored ``panel`` and rescores the units it touched from there. The models
-    at ``models_path`` are only read; a unit without one gets no prediction.
+    A late report can add a day anywhere in a unit's history and so shift all its windows. So each
+    batch updates the stored ``panel`` and rescores the units it touched from there. The models at
+    ``models_path`` are only read; a unit without one gets no prediction.
     """
 
     def __init__(self, spark: SparkSession, folder: str, models_path: str, study: Study = FORECAST):

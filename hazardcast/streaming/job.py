@@ -6,9 +6,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hazardcast.session import temporary_settings
 from hazardcast.sources.stored import AppendTable, KeyedTable
 
 #: Settings for a job whose state grows with the reports and so cannot live on the JVM heap.
@@ -17,25 +18,10 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment; a query started meanwhile keeps its own copy."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class StreamJob(ABC):
     """A stream whose checkpoint and tables live together in one folder on shared storage.
 
@@ -72,7 +58,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_once)
         )
-        with _settings(stream.sparkSession, self.settings):
+        with temporary_settings(stream.sparkSession, self.settings):
             return writer.start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:

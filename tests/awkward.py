@@ -1,9 +1,9 @@
-"""Small tables full of odd rows. All names, texts and corrupted records are made up for the tests."""
+"""Small tables full of odd rows. Their names, texts and broken records are made up for tests."""
 
 from __future__ import annotations
 
 import math
-from datetime import datetime, time, timedelta
+from datetime import datetime, time
 from functools import cache
 from random import Random
 
@@ -132,7 +132,8 @@ def _events(random: Random) -> list[dict]:
             if random.random() < 0.02:
                 report[field] = random.choice(values)
         for revision in range(2, random.choices([2, 3, 4], [90, 7, 3])[0]):
-            edited = _report(random, report["event_id"], HOT_UNIT, random.randrange(200), "Incident")
+            moved_to = random.randrange(200)
+            edited = _report(random, report["event_id"], HOT_UNIT, moved_to, "Incident")
             deleted = random.choice([None, None, datetime(2018, 5, 1)])
             revisions.append({**edited, "revision": revision, "deleted_date": deleted})
     reports[7]["onsite_detail"] = 'long, "quoted"\nline ' * 2000

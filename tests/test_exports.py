@@ -93,8 +93,8 @@ def test_multi_line_records_survive_wherever_a_file_is_cut(
     texts[50] = 'spans,"' + "many,blocks\n" * 60 + '",and,"then\nanother"'
     texts[200:240] = ["no,quotes"] * 40
     write(tmp_path / "in" / "a.csv", ending.join(texts[:150]) + ending)
-    write(tmp_path / "in" / "b.csv", ending.join([*texts[150:], "no final ending"]))
-    assert read_back(spark, RecordFiles(str(tmp_path / "in"))) == sorted([*texts, "no final ending"])
+    write(tmp_path / "in" / "b.csv", ending.join([*texts[150:], "unended"]))
+    assert read_back(spark, RecordFiles(str(tmp_path / "in"))) == sorted([*texts, "unended"])
 
 
 def test_a_record_cut_off_in_quotes_does_not_swallow_the_next_ones(spark, tmp_path):
@@ -135,7 +135,7 @@ def test_forecasts_from_an_export_equal_those_from_the_table(spark, awkward_data
     text = io.StringIO()
     fields = ["business_unit", "event_occurred_lday", "event_kind", "event_type", "onsite_detail"]
     events = awkward_tables()["safety_events"]
-    csv.writer(text).writerows([[row[name] for name in fields] for row in events] + [list("123456")])
+    csv.writer(text).writerows([*([row[name] for name in fields] for row in events), "123456"])
     files = RecordFiles(write(tmp_path / "export.csv", text.getvalue()))
     header = write(tmp_path / "h.csv", "BusinessUnit,eventOccurredDatelday,event,eventType,note")
     summary = forecast_from_export(spark, files, header, str(tmp_path / "out"))
@@ -158,7 +158,8 @@ def test_forecasts_from_an_export_equal_those_from_the_table(spark, awkward_data
     expected = [(u, row[1], *cards.get(u, unmodelled), row[-1]) for u, row in latest.items()]
     assert_same_rows(summary, expected)
     assert stored("quarantine").count() == 1
-    assert {"unknown", "2/29/2018"} <= {row.date_text for row in stored("unreadable_dates").collect()}
+    unreadable = {row.date_text for row in stored("unreadable_dates").collect()}
+    assert {"unknown", "2/29/2018"} <= unreadable
 
 
 def test_the_extract_can_be_read_as_an_export(spark, awkward_data, tmp_path):

@@ -100,7 +100,7 @@ def test_next_entry_class_is_calibrated_and_informative(spark, request, data):
     ],
 )
 def test_classes_that_never_occur_get_no_probability(spark, labels, expected):
-    patterns = spark.createDataFrame([(2.0, name, 5) for name in labels], "x double, y string, n int")
+    patterns = spark.createDataFrame([(2.0, y, 5) for y in labels], "x double, y string, n int")
     chances = class_probabilities(patterns, ["x"], "y", "n", TIERS)
     result = spark.range(1).selectExpr("2D AS x").select(*chances.values()).first()
     assert list(result) == pytest.approx(expected, abs=1e-4)

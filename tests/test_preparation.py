@@ -63,7 +63,8 @@ def test_a_study_chooses_its_units_and_types(spark):
 
 
 @pytest.mark.parametrize(
-    "change", [{"widths": (3, 3)}, {"widths": ()}, {"horizon": 0}, {"folds": 1}, {"test_percent": 100}]
+    "change",
+    [{"widths": (3, 3)}, {"widths": ()}, {"horizon": 0}, {"folds": 1}, {"test_percent": 100}],
 )
 def test_a_senseless_study_is_refused(change):
     with pytest.raises(ValueError):
@@ -75,7 +76,8 @@ def test_indicator_columns_are_stored_under_distinct_names(spark, tmp_path):
     rows = [event(number, "A", day(0), kind) for number, kind in enumerate(kinds)]
     event_indicators(spark, write_tables(tmp_path, safety_events=rows), str(tmp_path / "out"))
     matrix = spark.read.parquet(str(tmp_path / "out" / "indicators")).drop("revision")
-    assert matrix.columns[1:] == [f"event_kind_{v}" for v in ("Incident", "Incident_", "incident_2")]
+    endings = ["Incident", "Incident_", "incident_2"]
+    assert matrix.columns[1:] == [f"event_kind_{ending}" for ending in endings]
     assert rows_of(matrix) == [(0, 0, 0, 1), (1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 0)]
 
 

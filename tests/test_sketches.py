@@ -63,7 +63,8 @@ def test_feature_quartiles_are_close_in_rank(spark, awkward_data):
         assert [row.value_count, row.lowest, row.highest, row.mean] == pytest.approx(exact)
         for name, share in profiling.QUARTILES.items():
             assert row[name] in values
-            assert (values < row[name]).mean() - 0.005 <= share <= (values <= row[name]).mean() + 0.005
+            assert (values < row[name]).mean() <= share + 0.005
+            assert (values <= row[name]).mean() >= share - 0.005
 
 
 def test_describe_is_exact_when_all_values_differ(spark, configure):

@@ -11,11 +11,11 @@ from hazardcast.plans.forecast_log import report_backtests
 from hazardcast.sources.csv_files import read_csv, write_csv
 from hazardcast.sources.database import Database, load_csv, pull_query, write_table
 from hazardcast.sources.trial_log import format_trials, parse_trials, read_log_lines
-from hazardcast.sources.workspace import job_folder, shared_folder
+from hazardcast.workspace import job_folder, shared_folder
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, rows_of
 
-TEXTS = [None, "", " a ", '"', "a,b", "x\ny", "x\r\ny", "x\ry", "\\", '\\"', "NULL", '"\0', "\u70b9"]
+TEXTS = [None, "", " a ", '"', "a,b", "x\ny", "x\r\ny", "x\ry", "\\", '\\"', "NULL", '"\0\u70b9']
 SCHEMA = "id bigint, note string, day date, score double"
 
 

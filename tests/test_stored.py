@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import datetime
-from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -62,8 +61,8 @@ def test_a_failed_upsert_leaves_the_table_usable(table):
 
 def test_appends_happen_once_and_unfinished_ones_are_ignored(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
-    unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "0000000001-stopped-rows"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(9).write.options(**unmarked).parquet(str(tmp_path / "0000000001-stopped-rows"))
     for batch_id in (0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert rows_of(table.read()) == [(0,), (1,)]
@@ -97,7 +96,7 @@ def test_revisions_move_withdraw_and_restore_counts(spark, tmp_path):
 def test_a_merge_that_stops_between_its_tables_is_completed(
     spark, awkward_data, tmp_path, monkeypatch, large_bytes
 ):
-    events = Random(0).sample(awkward_tables()["safety_events"], k=len(awkward_tables()["safety_events"]))
+    events = awkward_tables()["safety_events"]
     batches = [frame(spark, "safety_events", events[start::3]) for start in range(3)]
     stored = StoredPanel(spark, str(tmp_path))
     stored.reports = replace(stored.reports, large_bytes=large_bytes)
