@@ -36,6 +36,7 @@ JOBS = (
     exports.ingest_export,
     exports.forecast_from_export,
     exports.export_column_profile,
+    exports.extract_daily_counts,
     events.event_days,
     events.clean_events,
     events.cleaning_audit,
@@ -64,6 +65,7 @@ JOBS = (
     features.search_feature_table,
     features.holdout_split,
     forecasts.incident_forecast,
+    forecasts.unit_outlook,
     forecasts.ridge_forecast,
     forecasts.poisson_forecast,
     forecasts.pooled_forest_forecast,
@@ -78,9 +80,11 @@ JOBS = (
     evaluation.linear_cv_rmse,
     evaluation.observation_signal,
     backtests.cutoff_refit,
+    backtests.refit_drift,
     backtests.cutoff_backtest,
     backtests.walk_forward_scorecard,
     search.feature_search,
+    search.search_text_log,
     search.feature_search_forest,
     search.best_subset_forecast,
     search.shortlist_forest_search,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.functions.dates import previous_month_end
-from hazardcast.functions.metrics import mae
+from hazardcast.functions.metrics import absolute_error, mae
 from hazardcast.models import Forest, model_named
 from hazardcast.operators.fitting import Design, fit_predict
 from hazardcast.operators.splits import for_each_cutoff, with_holdout
@@ -23,6 +23,15 @@ from hazardcast.workspace import job_folder
 CUTOFFS = (date(2018, 5, 30), date(2018, 6, 10))
 
 
+def _refit(rows: DataFrame, cutoffs: Sequence[date], study: Study) -> DataFrame:
+    """Split, fit and predict the labelled days up to each cutoff."""
+    design = Design.of(study).per("cutoff")
+    known = for_each_cutoff(rows.where(design.complete), cutoffs).where("day <= cutoff")
+    split = with_holdout(known, design, study)
+    refit = holdout_forecast(split, design, Forest(study.trees, study.seed))
+    return refit.selectExpr("cutoff", "unit", "day", "side", study.label, "prediction")
+
+
 def cutoff_refit(
     spark: SparkSession,
     data_dir: str,
@@ -35,13 +44,30 @@ def cutoff_refit(
     Labels come from the full history and may count days after the cutoff, so this shows how stable
     the fit is, not how it would have forecast. The run is appended to ``refits``.
     """
-    design = Design.of(study).per("cutoff")
-    rows = for_each_cutoff(model_rows(spark, data_dir, study).where(design.complete), cutoffs)
-    split = with_holdout(rows.where("day <= cutoff"), design, study)
-    refit = holdout_forecast(split, design, Forest(study.trees, study.seed))
-    return append_run(
-        refit.selectExpr("cutoff", "unit", "day", "side", study.label, "prediction"),
-        f"{job_folder(spark, 'cutoff_refit', output_dir)}/refits",
+    refits = _refit(model_rows(spark, data_dir, study), cutoffs, study)
+    return append_run(refits, f"{job_folder(spark, 'cutoff_refit', output_dir)}/refits")
+
+
+def refit_drift(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = CUTOFFS, study: Study = FORECAST
+) -> DataFrame:
+    """Set each cutoff's refit beside today's forecast of the same days, with both errors.
+
+    A large ``gap`` marks a unit whose model changes its mind as new days come in.
+    """
+    rows = model_rows(spark, data_dir, study)
+    today = _refit(rows, [date.max], study).selectExpr("unit", "day", "prediction AS forecast")
+    paired = _refit(rows, cutoffs, study).join(today, ["unit", "day"])
+    return paired.select(
+        "cutoff",
+        "unit",
+        "day",
+        study.label,
+        paired["prediction"].alias("refit"),
+        absolute_error("prediction", study.label).alias("refit_error"),
+        "forecast",
+        absolute_error("forecast", study.label).alias("forecast_error"),
+        absolute_error("prediction", "forecast").alias("gap"),
     )
 
 

@@ -18,14 +18,15 @@ from hazardcast.operators.validation import (
     scorecard,
 )
 from hazardcast.operators.windows import build_features
+from hazardcast.plans.events import source_extract
 from hazardcast.plans.forecasts import forecast_timeline, latest_outlook
 from hazardcast.session import temporary_settings
 from hazardcast.sources.export import WIDE_ROWS, ExportLayout, null_if_missing
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.results import save_table, save_tables
 from hazardcast.sources.tables import read_table
-from hazardcast.study import FORECAST, Study
-from hazardcast.workspace import materialize
+from hazardcast.study import ALL_TYPES, FORECAST, Study
+from hazardcast.workspace import job_folder, materialize
 
 #: The event log's columns, and the names that the export's header gives them.
 EXPORT_NAMES = {
@@ -106,6 +107,19 @@ def _unreadable_dates(events: DataFrame, column: str) -> DataFrame:
     )
 
 
+def extract_daily_counts(
+    spark: SparkSession, data_dir: str, study: Study = ALL_TYPES, output_dir: str | None = None
+) -> DataFrame:
+    """Write the analysis extract, load its files as a recipient would, and count them per day.
+
+    Each live report counts once here, where the panels of the raw log count every delivery.
+    """
+    folder = job_folder(spark, "extract_daily_counts", output_dir)
+    source_extract(spark, data_dir, folder)
+    layout = ExportLayout.from_file(spark, f"{folder}/extract_header.csv")
+    return daily_panel(layout.load(RecordFiles(f"{folder}/extract").read(spark)), study)
+
+
 def archived_layout(spark: SparkSession, data_dir: str) -> ExportLayout:
     """The layout of the export that a data folder archives, from its first header file."""
     headers = read_table(spark, data_dir, "export_header")

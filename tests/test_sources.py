@@ -10,7 +10,7 @@ from hazardcast.plans import trials
 from hazardcast.plans.forecast_log import report_backtests
 from hazardcast.sources.csv_files import read_csv, write_csv
 from hazardcast.sources.database import Database, load_csv, pull_query, write_table
-from hazardcast.sources.trial_log import format_trials, parse_trials, read_log_lines
+from hazardcast.sources.trial_log import append_text_log, parse_trials, read_log_lines
 from hazardcast.workspace import job_folder, shared_folder
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, rows_of
@@ -102,7 +102,7 @@ def test_trials_survive_the_text_layout(spark, tmp_path):
     ]
     columns = ["logged_at", "unit", "model_type", "horizon", "r2", "predictors"]
     path = str(tmp_path / "log")
-    format_trials(spark.createDataFrame(records, columns)).write.text(path)
+    append_text_log(spark.createDataFrame(records, columns), path)
     assert rows_of(parse_trials(read_log_lines(spark, path))) == [
         ("A", "forest", 2, -12.0, "weekday", 1),
         ("A", "forest", 2, 0.42, "weekday,incidents_prev3", 2),
