@@ -33,6 +33,7 @@ from hazardcast.sources.csv_files import write_csv
 from hazardcast.streaming import run, save_ridge_models
 
 JOBS = (
+    exports.import_event_log,
     exports.ingest_export,
     exports.forecast_from_export,
     exports.export_column_profile,

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazardcast.models import Model
+from hazardcast.session import task_count
 from hazardcast.study import Study
 
 
@@ -69,9 +70,7 @@ def spread(rows: DataFrame, keys: Sequence[str] = ("unit",), waves: int = 1) ->
     Spreading a panel by unit also serves the windows, splits and fits that follow, which then
     need no shuffle of their own.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, waves * spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession, waves), *keys)
 
 
 def map_groups(

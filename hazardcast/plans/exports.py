@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazardcast.functions.dates import parse_day
 from hazardcast.models import Forest
@@ -24,11 +27,11 @@ from hazardcast.session import temporary_settings
 from hazardcast.sources.export import WIDE_ROWS, ExportLayout, null_if_missing
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.results import save_table, save_tables
-from hazardcast.sources.tables import read_table
+from hazardcast.sources.tables import SCHEMAS, read_table, table_path
 from hazardcast.study import ALL_TYPES, FORECAST, Study
 from hazardcast.workspace import job_folder, materialize
 
-#: The event log's columns, and the names that the export's header gives them.
+#: Our column names, and the names that the export's header gives those fields.
 EXPORT_NAMES = {
     "event_id": "_id",
     "revision": "_rev",
@@ -36,12 +39,70 @@ EXPORT_NAMES = {
     "unit_code": "businessUnit",
     "event_occurred_date": "eventOccurredDate",
     "event_occurred_lday": "eventOccurredDatelday",
+    "company_involved": "companyInvolved",
+    "operation_or_development": "operationOrDevelopment",
+    "job_type_observed": "jobTypeObserved",
     "event_kind": "event",
+    "event_classification": "eventClassification",
     "event_type": "eventType",
-    "incident_description": "incidentDescription",
+    "stop_job": "stopJob",
+    "immediate_actions_taken": "immediateActionsTaken",
+    "onsite_detail": "actionCompletedOnsiteDetail",
+    "further_action_comments": "furtherActionNecessaryComments",
     "rig_involved": "rigInvolved",
+    "incident_description": "incidentDescription",
+    "asset_id": "assetId",
+    "distance_ft": "distanceFt",
+    "created_by": "createdBy",
+    "deleted_date": "deletedDate",
+    "received_at": "receivedAt",
 }
 
+_MAIN_COLUMNS = (
+    "event_id",
+    "revision",
+    "business_unit",
+    "unit_code",
+    "event_occurred_lday",
+    "event_kind",
+    "event_type",
+    "incident_description",
+    "rig_involved",
+)
+
+# Columns of the event log that no count, forecast or search reads, and an export may lack.
+_OPTIONAL_COLUMNS = ("incident_description", "asset_id", "distance_ft", "created_by", "received_at")
+
+
+def _pick(layout: ExportLayout, columns: Iterable[str]) -> list[str]:
+    return layout.pick({column: EXPORT_NAMES[column] for column in columns})
+
+
+def as_event_log(records: DataFrame, layout: ExportLayout) -> DataFrame:
+    """An export's loadable records under the event log's names and types.
+
+    An optional field that the export lacks, or a number or time that cannot be read, is null.
+    """
+    schema = StructType.fromDDL(SCHEMAS["safety_events"])
+    absent = [name for name in _OPTIONAL_COLUMNS if EXPORT_NAMES[name] not in layout.names]
+    present = _pick(layout, (name for name in schema.names if name not in absent))
+    typed = (f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    texts = layout.load(records).selectExpr(*present, *(f"NULL AS {name}" for name in absent))
+    return texts.selectExpr(*typed)
+
+
+def import_event_log(
+    spark: SparkSession, files: RecordFiles, header_path: str, data_dir: str
+) -> DataFrame:
+    """Make a data folder's event log from export files, so that every other job can run on them.
+
+    Records that cannot be loaded are stored beside it as ``quarantine``.
+    """
+    layout, records = ExportLayout.from_file(spark, header_path), files.read(spark)
+    events = save_table(as_event_log(records, layout), table_path(data_dir, "safety_events"))
+    save_table(layout.quarantine(records), table_path(data_dir, "quarantine"))
+    return events
+
 
 def ingest_export(
     spark: SparkSession, files: RecordFiles, header_path: str, output_dir: str
@@ -52,7 +113,7 @@ def ingest_export(
     log's names, and the job fails before writing anything if the header lacks one of those.
     """
     layout = ExportLayout.from_file(spark, header_path)
-    shown = layout.pick({k: v for k, v in EXPORT_NAMES.items() if k != "event_occurred_date"})
+    shown = _pick(layout, _MAIN_COLUMNS)
     records = files.read(spark)
     tables = {"events": layout.load(records), "quarantine": layout.quarantine(records)}
     with temporary_settings(spark, WIDE_ROWS):
@@ -77,8 +138,7 @@ def forecast_from_export(
     - ``timeline``: the forecast for every day, including the latest, unlabelled ones.
     """
     layout = ExportLayout.from_file(spark, header_path)
-    needed = ["business_unit", study.day_column, "event_kind", "event_type"]
-    fields = layout.pick({column: EXPORT_NAMES[column] for column in needed})
+    fields = _pick(layout, ["business_unit", study.day_column, "event_kind", "event_type"])
     records = files.read(spark)
     loaded = layout.load(records).selectExpr("file_name", *fields)
     events = save_table(loaded, f"{output_dir}/events")

@@ -33,6 +33,18 @@ def build_session(
     return SparkSession.builder.appName("hazardcast").config(conf=conf).getOrCreate()
 
 
+def task_count(spark: SparkSession, waves: int = 1) -> int:
+    """How many tasks give every core ``waves`` of them.
+
+    A cluster may still be growing, so there the configured number of shuffle partitions is a floor.
+    """
+    context = spark.sparkContext
+    tasks = waves * context.defaultParallelism
+    if context.master.startswith("local"):
+        return tasks
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings within a block. A stream started there keeps its own copy."""

@@ -2,17 +2,24 @@
 
 import csv
 import io
+from datetime import datetime
 from random import Random
 
 import pytest
 
-from hazardcast.plans import evaluation, forecasts
+from hazardcast.plans import evaluation, exports, forecasts
 from hazardcast.plans.events import source_extract
-from hazardcast.plans.exports import export_column_profile, forecast_from_export, ingest_export
+from hazardcast.plans.exports import (
+    export_column_profile,
+    forecast_from_export,
+    import_event_log,
+    ingest_export,
+)
 from hazardcast.sources.export import NULL_TOKENS, ExportLayout
 from hazardcast.sources.records import RecordFiles
+from hazardcast.sources.tables import read_table
 from tests.awkward import EXPORT_NAMES, awkward_tables
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, event, frame, rows_of, write_tables
 
 HEADER = "\ufeff" + ",".join(EXPORT_NAMES) + "\r\n,,,\r\n"
 PIECES = ["a", "NA", '"', ",", "\n", "\r\n", " ", "\\", "#", "\t", "\0", "\u00e9"]
@@ -131,6 +138,23 @@ def test_ingest_fails_before_writing_if_the_header_lacks_a_name(spark, tmp_path)
     assert not (tmp_path / "out").exists()
 
 
+def test_an_export_becomes_the_event_log_of_a_data_folder(spark, tmp_path):
+    rows = [
+        event(1, "North", "1/2/2018", onsite_detail='a "b"\nc', asset_id=7, received_at=None),
+        event(2, "Fork, Upper", None, deleted_date=datetime(2018, 3, 1, 9, 30), received_at=None),
+    ]
+    names = {k: v for k, v in reversed(exports.EXPORT_NAMES.items()) if k != "received_at"}
+    text = io.StringIO()
+    spelled = [{**row, "distance_ft": "about 10"} for row in rows]
+    csv.writer(text).writerows([*([row.get(name) for name in names] for row in spelled), range(30)])
+    files = RecordFiles(write(tmp_path / "export.csv", text.getvalue()))
+    header, data_dir = write(tmp_path / "h.csv", ",".join(names.values())), str(tmp_path / "data")
+    import_event_log(spark, files, header, data_dir)
+    stored = read_table(spark, data_dir, "safety_events")
+    assert_same_rows(stored, frame(spark, "safety_events", rows))
+    assert spark.read.parquet(f"{data_dir}/quarantine.parquet").count() == 1
+
+
 def test_forecasts_from_an_export_equal_those_from_the_table(spark, awkward_data, tmp_path):
     text = io.StringIO()
     fields = ["business_unit", "event_occurred_lday", "event_kind", "event_type", "onsite_detail"]
