@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import codecs
 import dataclasses
 import inspect
 import logging
@@ -10,8 +11,11 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from hazardcast.plans import (
     backtests,
     evaluation,
@@ -124,15 +128,17 @@ def _parameters(target: Callable) -> list[tuple[str, Any, Any]]:
     return [(p.name, hints[p.name], p.default) for p in parameters if p.name != "spark"]
 
 
-def _parsing(kind: Any) -> dict[str, Any]:
-    """How argparse reads a value of this type."""
+def _parsing(name: str, kind: Any) -> dict[str, Any]:
+    """How argparse reads a parameter. Line endings are typed with backslash escapes."""
     origin = typing.get_origin(kind)
-    if origin is types.UnionType:
-        return _parsing(typing.get_args(kind)[0])
+    if origin in (types.UnionType, typing.Union):
+        return _parsing(name, typing.get_args(kind)[0])
     if origin in (tuple, Sequence):
-        return {"nargs": "*", **_parsing(typing.get_args(kind)[0])}
+        return {"nargs": "*", **_parsing(name, typing.get_args(kind)[0])}
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
+    if name.endswith("_ending"):
+        return {"type": partial(codecs.decode, encoding="unicode_escape")}
     return {"type": date.fromisoformat if kind is date else kind}
 
 
@@ -143,10 +149,11 @@ def _add_arguments(parser: argparse.ArgumentParser, target: Callable, preset: An
         if dataclasses.is_dataclass(kind):
             _add_arguments(parser, kind, default)
         elif default is inspect.Parameter.empty:
-            parser.add_argument(name, **_parsing(kind))
+            parser.add_argument(name, **_parsing(name, kind))
         else:
-            option = "--" + name.replace("_", "-")
-            parser.add_argument(option, default=default, help="[%(default)s]", **_parsing(kind))
+            shown = ", ".join(map(str, default)) if isinstance(default, tuple) else default
+            option, about = "--" + name.replace("_", "-"), f"default: {shown}"
+            parser.add_argument(option, default=default, help=about, **_parsing(name, kind))
 
 
 def _values(target: Callable, parsed: argparse.Namespace) -> dict[str, Any]:
@@ -172,15 +179,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show its first rows."""
-    parsed = build_parser().parse_args(arguments)
-    logging.basicConfig()
-    logging.getLogger("hazardcast").setLevel(logging.INFO)
-    result = parsed.job(build_session(), **_values(parsed.job, parsed))
+def _run(parsed: argparse.Namespace) -> None:
+    values = _values(parsed.job, parsed)
+    result = parsed.job(build_session(), **values)
     if parsed.to_parquet:
         result.write.parquet(parsed.to_parquet)
     elif parsed.to_csv:
         write_csv(result, parsed.to_csv, append=True)
     else:
         result.show(truncate=40)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and save its result or show its first rows."""
+    parser = build_parser()
+    logging.basicConfig()
+    logging.getLogger("hazardcast").setLevel(logging.INFO)
+    try:
+        _run(parser.parse_args(arguments))
+    except (ValueError, AnalysisException) as error:
+        parser.exit(1, f"hazardcast: error: {error}\n")

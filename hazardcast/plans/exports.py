@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ from hazardcast.sources.tables import SCHEMAS, read_table, table_path
 from hazardcast.study import ALL_TYPES, FORECAST, Study
 from hazardcast.workspace import job_folder, materialize
 
+logger = logging.getLogger(__name__)
+
 #: Our column names, and the names that the export's header gives those fields.
 EXPORT_NAMES = {
     "event_id": "_id",
@@ -78,6 +81,11 @@ def _pick(layout: ExportLayout, columns: Iterable[str]) -> list[str]:
     return layout.pick({column: EXPORT_NAMES[column] for column in columns})
 
 
+def _announce(quarantine: DataFrame) -> None:
+    if records := quarantine.count():
+        logger.warning("%d export records could not be loaded and were quarantined", records)
+
+
 def as_event_log(records: DataFrame, layout: ExportLayout) -> DataFrame:
     """An export's loadable records under the event log's names and types.
 
@@ -100,7 +108,7 @@ def import_event_log(
     """
     layout, records = ExportLayout.from_file(spark, header_path), files.read(spark)
     events = save_table(as_event_log(records, layout), table_path(data_dir, "safety_events"))
-    save_table(layout.quarantine(records), table_path(data_dir, "quarantine"))
+    _announce(save_table(layout.quarantine(records), table_path(data_dir, "quarantine")))
     return events
 
 
@@ -117,7 +125,9 @@ def ingest_export(
     records = files.read(spark)
     tables = {"events": layout.load(records), "quarantine": layout.quarantine(records)}
     with temporary_settings(spark, WIDE_ROWS):
-        return save_tables(tables, output_dir)["events"].selectExpr(*shown)
+        stored = save_tables(tables, output_dir)
+    _announce(stored["quarantine"])
+    return stored["events"].selectExpr(*shown)
 
 
 def forecast_from_export(
@@ -155,7 +165,7 @@ def forecast_from_export(
         "quarantine": layout.quarantine(records),
         "unreadable_dates": _unreadable_dates(events, study.day_column),
     }
-    save_tables(reports, output_dir)
+    _announce(save_tables(reports, output_dir)["quarantine"])
     return latest_outlook(forecast, study)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     # One row per delivered revision of a report. Rows equal in id and revision are copies.
@@ -50,8 +51,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which spares a job that opens the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table under its declared columns and types, failing if it lacks one of them."""
+    path, declared = table_path(data_dir, name), StructType.fromDDL(SCHEMAS[name])
+    table = spark.read.parquet(path)
+    if missing := [column for column in declared.names if column not in table.columns]:
+        raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
+    return table if table.schema == declared else table.to(declared)
 
 
 def stream_table(
