@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazardcast.operators.joins import broadcast_if_small
-from hazardcast.sources.results import save_table
-from hazardcast.workspace import job_folder, materialize
+from hazardcast.workspace import materialize, scratch_table
 
 
 def _slice(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -27,7 +26,7 @@ def _slice(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     sliced = ordered.selectExpr(
         "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"
     )
-    return save_table(sliced, job_folder(rows.sparkSession, "slices"))
+    return scratch_table(sliced)
 
 
 def _with_carry(sliced: DataFrame, group: str, weight: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -21,27 +21,24 @@ def _weighted_sum(weights: Sequence[float], terms: Sequence[str]) -> str:
     return " + ".join(f"double('{weight}') * {term}" for weight, term in zip(weights, terms))
 
 
-def pooled_forest(
-    split: DataFrame, design: Design, trees: int, seed: int, max_depth: int = 8, max_bins: int = 64
-) -> DataFrame:
-    """Add the ``prediction`` of one MLlib forest fitted to the training side of all units."""
+def distributed_forest(trees: int, seed: int, max_depth: int = 8, max_bins: int = 64) -> Predictor:
+    """An MLlib forest that, like the per-unit ones, tries every predictor at each node."""
+    return RandomForestRegressor(
+        numTrees=trees, seed=seed, maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all"
+    )
+
+
+def pooled_forecast(split: DataFrame, design: Design, regressor: Predictor) -> DataFrame:
+    """Add the ``prediction`` of one MLlib regressor fitted to the training side of all units."""
     rows = materialize(split)
     training = rows.where("side = 'train'")
-    lowest, highest = training.selectExpr(f"min({design.label})", f"max({design.label})").first()
-    if lowest is None:
+    if training.isEmpty():
         return rows.selectExpr("*", "double(NULL) AS prediction")
     assembler = VectorAssembler(
         inputCols=list(design.predictors), outputCol="features", handleInvalid="keep"
     )
-    forest = RandomForestRegressor(
-        labelCol=design.label,
-        numTrees=trees,
-        seed=seed,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        featureSubsetStrategy="all",
-    )
-    predicted = Pipeline(stages=[assembler, forest]).fit(training).transform(rows)
+    pipeline = Pipeline(stages=[assembler, regressor.copy().setLabelCol(design.label)])
+    predicted = pipeline.fit(training).transform(rows)
     return predicted.selectExpr(
         *rows.columns, f"if({design.scorable}, prediction, NULL) AS prediction"
     )

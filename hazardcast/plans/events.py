@@ -13,7 +13,7 @@ from hazardcast.operators.encoding import find_levels, one_hot
 from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.operators.panel import KINDS
 from hazardcast.operators.revisions import current_events
-from hazardcast.sources.csv_files import read_csv, write_csv_with_header_file
+from hazardcast.sources.csv_files import write_csv_with_header_file
 from hazardcast.sources.results import save_table
 from hazardcast.sources.tables import read_table
 from hazardcast.study import FORECAST, Study
@@ -114,5 +114,5 @@ def source_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
     reports = current_events(events, [*ANALYSIS_FIELDS, "asset_id"])
     extract = with_asset_unit(reports, read_table(spark, data_dir, "assets")).drop("asset_id")
     folder = job_folder(spark, "source_extract", output_dir)
-    write_csv_with_header_file(extract, f"{folder}/extract", f"{folder}/extract_header.csv")
-    return read_csv(spark, f"{folder}/extract", extract.schema, header=False, line_ending="\n")
+    files = write_csv_with_header_file(extract, f"{folder}/extract", f"{folder}/extract_header.csv")
+    return files.read(spark, extract.schema)

@@ -16,7 +16,7 @@ from hazardcast.functions.metrics import absolute_error, finite, mae, r2, rmse
 from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.operators.revisions import newest
 from hazardcast.plans.features import feature_table
-from hazardcast.sources.csv_files import read_csv
+from hazardcast.sources.csv_files import CsvFiles
 from hazardcast.sources.results import save_table
 from hazardcast.sources.stored import KeyedTable
 from hazardcast.sources.tables import SCHEMAS, read_table
@@ -45,15 +45,13 @@ def _last_append(entries: DataFrame) -> DataFrame:
     return newest(columns, ["run_id", "unit", "day"], by=["entry_id"])
 
 
-def report_backtests(
-    spark: SparkSession, results_path: str, output_dir: str, line_ending: str | None = None
-) -> DataFrame:
+def report_backtests(spark: SparkSession, results: CsvFiles, output_dir: str) -> DataFrame:
     """Read backtest results from CSV files and set actual against predicted for each day.
 
     The files have a header and the columns of the forecast log. Rows without a readable cutoff are
     live forecasts and are left out. The report is stored as ``backtest_report``.
     """
-    log = read_csv(spark, results_path, SCHEMAS["forecast_log"], line_ending=line_ending)
+    log = results.read(spark, SCHEMAS["forecast_log"])
     derived = {
         "cutoff": parse_day("max_date"),
         "absolute_error": absolute_error("prediction", "actual"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hazardcast.functions.metrics import mae
 from hazardcast.models import Forest, LeastSquares, Poisson, Ridge
 from hazardcast.operators.fitting import Design, apply_coefficients, by_predictor, fit_models
-from hazardcast.operators.pooled import pooled_forest
+from hazardcast.operators.pooled import distributed_forest, pooled_forecast
 from hazardcast.operators.validation import holdout_forecast, ranked_importances
 from hazardcast.plans.features import split_rows
 from hazardcast.sources.results import append_run, save_table
@@ -98,8 +98,8 @@ def pooled_forest_forecast(
 ) -> DataFrame:
     """Forecast with one forest for all units, which also serves units with little history."""
     split = split_rows(spark, data_dir, study)
-    forecast = pooled_forest(split, Design.of(study), study.trees, study.seed, max_depth)
-    return _predictions(forecast, study)
+    forest = distributed_forest(study.trees, study.seed, max_depth)
+    return _predictions(pooled_forecast(split, Design.of(study), forest), study)
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str, study: Study = FORECAST) -> DataFrame:

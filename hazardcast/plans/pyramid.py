@@ -20,7 +20,7 @@ from hazardcast.operators.windows import trailing_sums, with_row_sums
 from hazardcast.sources.files import write_small_file
 from hazardcast.sources.tables import read_table
 from hazardcast.study import FORECAST, Study
-from hazardcast.workspace import job_folder, materialize
+from hazardcast.workspace import job_folder, materialize, scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -124,7 +124,7 @@ def next_entry_class(
         "minor_share": f"sqrt(minor_last{span} / ({' + '.join(counts)}))",
         "recordable_share": f"sqrt(recordables_last{span} / ({' + '.join(counts)}))",
     }
-    history = materialize(entry_history(read_table(spark, data_dir, "safety_events"), span))
+    history = scratch_table(entry_history(read_table(spark, data_dir, "safety_events"), span))
     examples = history.selectExpr(
         "*",
         f"(next_day <= DATE '{cutoff.isoformat()}') IS TRUE AS trained",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.operators.profiling import describe
 from hazardcast.operators.search import unfinished_grid
-from hazardcast.sources.csv_files import read_csv, write_csv
+from hazardcast.sources.csv_files import write_csv
 from hazardcast.sources.results import save_table
 from hazardcast.sources.tables import read_table
 from hazardcast.sources.trial_log import parse_trials, read_log_lines, rejected_lines
@@ -105,8 +105,7 @@ def export_picked_subsets(
         "line_id", "unit", f"array_join(transform(sequence(1, 9), k -> {slot}), '\\n') AS cols"
     )
     path = f"{job_folder(spark, 'export_picked_subsets', output_dir)}/picked_subsets"
-    write_csv(cells, path)
-    return read_csv(spark, path, cells.schema, line_ending="\n")
+    return write_csv(cells, path).read(spark, cells.schema)
 
 
 def pending_trials(spark: SparkSession, data_dir: str, study: Study = SEARCH) -> DataFrame:
@@ -116,28 +115,32 @@ def pending_trials(spark: SparkSession, data_dir: str, study: Study = SEARCH) ->
 
 
 def predictor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, per unit and model, the mean score of trials with and without each predictor."""
+    """Compare, per unit and model, the mean score of trials with and without each predictor.
+
+    The trials without a predictor are all trials less those with it. Whole and fractional parts of
+    the scores are summed apart, so that one score far below zero cannot blur that difference.
+    """
     search = ["unit", "model_type"]
+    sums = {"trials": "count(*)", "wholes": "sum(rint(r2))", "fractions": "sum(r2 - rint(r2))"}
     subsets = (
         _scored_trials(spark, data_dir)
         .groupBy(*search, "predictors")
-        .agg(F.expr("count(*) AS trials"), F.expr("sum(r2) AS score"))
-    )
-    overall = subsets.groupBy(*search).agg(
-        F.expr("sum(trials) AS all_trials"), F.expr("sum(score) AS all_score")
+        .agg(*(F.expr(f"{formula} AS {name}") for name, formula in sums.items()))
     )
+    overall = subsets.groupBy(*search).agg(*(F.sum(name).alias(f"all_{name}") for name in sums))
+    other_scores = "(all_wholes - wholes) + (all_fractions - fractions)"
     return (
         subsets.selectExpr("*", "explode(array_distinct(split(predictors, ','))) AS predictor")
         .groupBy(*search, "predictor")
-        .agg(F.expr("sum(trials) AS trials_with"), F.expr("sum(score) AS score"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
         .join(overall, search)
         .selectExpr(
             *search,
             "predictor",
-            "trials_with",
-            "all_trials - trials_with AS trials_without",
-            "score / trials_with AS r2_with",
-            "try_divide(all_score - score, trials_without) AS r2_without",
+            "trials AS trials_with",
+            "all_trials - trials AS trials_without",
+            "(wholes + fractions) / trials AS r2_with",
+            f"try_divide({other_scores}, trials_without) AS r2_without",
             "r2_with - r2_without AS gain",
         )
     )

@@ -233,7 +233,8 @@ def _trial_log(random: Random) -> list[dict]:
         "A,forest,0.480,2,weekday,weekday",
         "A,forest,1,2,unknown",
         "A,forest,001.0,3,weekday,two\r\nlines",
-        "B,linear,-123456.78,1,weekday",
+        "B,linear,-123456789012345.67,1,weekday",
+        "B,linear,0.13,1,incidents_prev3",
         "C,linear,nan,1,weekday",
         "D,lone,-0.00,7,weekday",
         "D,linear,0,7,Weekday",

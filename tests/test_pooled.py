@@ -6,7 +6,12 @@ import numpy as np
 import pytest
 
 from hazardcast.operators.fitting import Design
-from hazardcast.operators.pooled import class_probabilities, fit_binomial, pooled_forest
+from hazardcast.operators.pooled import (
+    class_probabilities,
+    distributed_forest,
+    fit_binomial,
+    pooled_forecast,
+)
 from hazardcast.plans import forecasts, pyramid
 from hazardcast.study import FORECAST
 from tests import brute_force
@@ -36,7 +41,8 @@ def test_test_rows_never_shape_the_pooled_forest(spark):
             f"if(id < 150, id, {test_value}) AS x",
             f"if(id < 150, id div 10, {test_value}) AS y",
         )
-        return rows_of(pooled_forest(rows, Design(("x",), "y"), 5, 9).where("side = 'train'"))
+        forecast = pooled_forecast(rows, Design(("x",), "y"), distributed_forest(trees=5, seed=9))
+        return rows_of(forecast.where("side = 'train'"))
 
     assert training_predictions(0) == training_predictions(10**6)
 

@@ -8,7 +8,7 @@ import pytest
 
 from hazardcast.plans import trials
 from hazardcast.plans.forecast_log import report_backtests
-from hazardcast.sources.csv_files import read_csv, write_csv
+from hazardcast.sources.csv_files import CsvFiles, write_csv
 from hazardcast.sources.database import Database, load_csv, pull_query, write_table
 from hazardcast.sources.trial_log import append_text_log, parse_trials, read_log_lines
 from hazardcast.workspace import job_folder, shared_folder
@@ -37,16 +37,16 @@ def database(spark):
 def test_csv_round_trip_and_append(spark, rows, tmp_path):
     path = str(tmp_path / "rows")
     write_csv(rows, path)
-    write_csv(rows, path, append=True)
-    assert_same_rows(read_csv(spark, path, SCHEMA), rows.union(rows))
-    assert [kind for _, kind in read_csv(spark, path).dtypes] == ["int", "string", "date", "double"]
+    files = write_csv(rows, path, append=True)
+    assert_same_rows(files.read(spark, SCHEMA), rows.union(rows))
+    assert [kind for _, kind in files.read(spark).dtypes] == ["int", "string", "date", "double"]
 
 
 @pytest.mark.parametrize("text", ["note,id\nx,1\n", "id,note\nx,y\n"])
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), "id bigint, note string").collect()
+        CsvFiles(str(tmp_path)).read(spark, "id bigint, note string").collect()
 
 
 def test_backtest_report_recomputes_the_error(spark, tmp_path):
@@ -58,7 +58,7 @@ def test_backtest_report_recomputes_the_error(spark, tmp_path):
         "3,7,2018-07-01T10:00:00,forest,6/10/2018,East,2018-06-03,3,NaN,0.68\n"
         "4,7,2018-07-01T10:00:00,forest,,East,2018-06-04,3,3.5,0.5\n"
     )
-    report = report_backtests(spark, str(tmp_path / "results.csv"), str(tmp_path / "out"))
+    report = report_backtests(spark, CsvFiles(str(tmp_path / "results.csv")), str(tmp_path / "out"))
     assert_same_rows(
         report.select("entry_id", "unit", "absolute_error", "noted_error_wrong"),
         [(1, "East, Upper", 0.675, False), (2, "East", 0.5, True), (3, "East", None, None)],
@@ -77,9 +77,8 @@ def test_a_pull_is_the_same_however_it_is_divided(spark, rows, database, split_b
 
 def test_loads_append_unless_the_table_is_emptied(spark, rows, database, tmp_path):
     def load(header: bool, empty_first: bool):
-        path = str(tmp_path / uuid.uuid4().hex)
-        write_csv(rows, path, header)
-        load_csv(spark, path, SCHEMA, database, "notes", header, empty_first, "loaded_at", "\n")
+        files = write_csv(rows, str(tmp_path / uuid.uuid4().hex), header)
+        load_csv(spark, files, SCHEMA, database, "notes", empty_first, "loaded_at")
         return pull_query(spark, database, "SELECT * FROM notes")
 
     load(header=True, empty_first=False)
