@@ -6,15 +6,25 @@ which records were cut off inside quotes. Reading the text first avoids all thre
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.functions.csv_text import closes_mid_field, ends_in_quotes
+from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.workspace import materialize, scratch_table
 
-_LINES = "PARTITION BY path, block ORDER BY serial"
-_BLOCKS = "PARTITION BY path ORDER BY block"
+#: Multi-line records up to this size are always read whole.
+MAX_RECORD_BYTES = 16 * 2**20
+
+# Where a line stands in its block: whether it ends inside quotes, whether it is a whole record,
+# and how many of the block's records have ended once it is read.
+_PLACE = "struct<inside: boolean, alone: boolean, ended: bigint>"
 
 
 @dataclass(frozen=True)
@@ -24,8 +34,8 @@ class RecordFiles:
     Attributes:
         path: A file, a folder or a glob pattern.
         record_ending: Text that ends every record and occurs inside none, such as CRLF in exports
-            whose fields break lines with a bare LF. Naming it lets the files be read without a
-            shuffle. By default any line break outside quotes ends a record.
+            whose fields break lines with a bare LF. By default any line break outside quotes ends
+            a record, and finding those costs a scratch copy of the text.
         in_parts: Each file comes as a folder ``file_name=<name>`` of parts that hold whole records.
     """
 
@@ -58,60 +68,101 @@ class RecordFiles:
         )
 
 
-def _accumulate(steps: DataFrame, window: str) -> DataFrame:
-    """Replace each step's effect on the quoting by that of all steps up to it.
+def _inside_quotes(opens: np.ndarray, stays_open: np.ndarray, start: bool) -> np.ndarray:
+    """Whether the text is inside quotes at the start and after each of some consecutive steps.
 
-    A step is a line, or a block of lines. ``opens`` says that it ends inside quotes if it starts
-    outside them. If it starts inside, it ends the same way when ``fixed`` and else the other way.
+    A step is a line or a block of lines. It ends inside quotes if it starts outside and ``opens``,
+    or starts inside and ``stays_open``. So it either keeps the state, flips it, or sets it afresh,
+    and only the flips since the last fresh setting matter.
     """
-    counted = steps.selectExpr("*", f"sum(int(opens)) OVER ({window}) AS openings")
-    anchored = counted.selectExpr(
-        "*", f"max(if(fixed, openings - int(opens), NULL)) OVER ({window}) AS void"
-    )
-    return anchored.selectExpr(
-        "* EXCEPT (opens, fixed, openings, void)",
-        "(openings - coalesce(void, 0)) & 1 = 1 AS opens",
-        "void IS NOT NULL AS fixed",
-    )
+    flips = np.cumsum(np.append(start, opens))
+    forgotten = np.maximum.accumulate(np.append(0, flips[:-1] * (opens == stays_open)))
+    return ((flips - forgotten) & 1).astype(bool)
+
+
+@dataclass
+class _BlockReader:
+    """Follows the quoting through one block, batch by batch, from an assumed start."""
+
+    inside: bool
+    ended: int = 0
+
+    def place(self, lines: pa.RecordBatch) -> pa.StructArray:
+        states = _inside_quotes(np.array(lines["opens"]), np.array(lines["stays"]), self.inside)
+        before, after = states[:-1], states[1:]
+        ended = self.ended + np.cumsum(~after)
+        self.inside, self.ended = after[-1], ended[-1]
+        fields = {"inside": after, "alone": ~(before | after), "ended": ended}
+        return pa.record_batch(fields).to_struct_array()
+
+
+def _place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place each line of a task in its block, both if that starts outside quotes and if inside."""
+    block = readers = None
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["block_key"])) + 1
+        for first, end in pairwise([0, *changes, len(batch)]):
+            lines = batch[first:end]
+            if lines["block_key"][0] != block:
+                block = lines["block_key"][0]
+                readers = {"from_outside": _BlockReader(False), "from_inside": _BlockReader(True)}
+            for name, reader in readers.items():
+                lines = lines.append_column(name, reader.place(lines))
+            yield lines
+
+
+def _chain_blocks(blocks):
+    """One file's blocks: whether each starts inside quotes, and how many records end before it.
+
+    A quote that would stay open throughout a long block is taken to be cut off, and its record ends
+    before that block. So one broken record cannot gather the rest of a huge file.
+    """
+    blocks = blocks.sort_by("block")
+    runaway = np.array(blocks["is_long"]) & (np.array(blocks["ends_from_inside"]) == 0)
+    stays = np.where(runaway, blocks["opens"], blocks["stays"])
+    inside = _inside_quotes(np.array(blocks["opens"]), stays, False)[:-1] & ~runaway
+    ends = np.where(inside, blocks["ends_from_inside"], blocks["ends_from_outside"])
+    starts = {"starts_inside": inside, "ended_before": np.cumsum(ends + runaway) - ends}
+    return pa.table({"path": blocks["path"], "block": blocks["block"], **starts})
+
 
+def _number_lines(pieces: DataFrame) -> DataFrame:
+    """Give each line the ``record_no`` within its file, and say if it is a record ``alone``.
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block of a file: whether it starts inside quotes, and how many records end before it."""
-    blocks = lines.groupBy("path", "block").agg(
-        F.expr("max_by(opens, serial) AS opens"),
-        F.expr("max(fixed) AS fixed"),
-        F.expr("count_if(NOT opens) AS ends_from_outside"),
-        F.expr("count_if(opens <> fixed) AS ends_from_inside"),
+    A block is the part of a file that one task reads, in order. Tasks do not know how their block
+    starts, so they work out both cases, and a summary of each block then decides between them.
+    """
+    marked = pieces.withColumns(
+        {
+            "block_key": F.xxhash64("path", "block"),
+            "bytes": F.octet_length("text") + 1,
+            "serial": F.monotonically_increasing_id(),
+            "opens": ends_in_quotes(pieces["text"]),
+            "stays": ends_in_quotes(F.concat(F.lit('"'), "text")),
+        }
+    )
+    schema = f"{marked.schema.toDDL()}, from_outside {_PLACE}, from_inside {_PLACE}"
+    lines = scratch_table(marked.mapInArrow(_place_lines, schema))
+    summaries = lines.groupBy("path", "block").agg(
+        F.expr("max_by(from_outside.inside, serial) AS opens"),
+        F.expr("max_by(from_inside.inside, serial) AS stays"),
+        F.expr("max(from_outside.ended) AS ends_from_outside"),
+        F.expr("max(from_inside.ended) AS ends_from_inside"),
+        F.expr(f"sum(bytes) > {MAX_RECORD_BYTES} AS is_long"),
+    )
+    starts = summaries.groupBy("path").applyInArrow(
+        _chain_blocks, "path string, block bigint, starts_inside boolean, ended_before bigint"
     )
-    ends = "if(starts_inside, ends_from_inside, ends_from_outside)"
     return (
-        _accumulate(blocks, _BLOCKS)
-        .selectExpr("*", f"lag(opens, 1, false) OVER ({_BLOCKS}) AS starts_inside")
-        .selectExpr(
-            "path", "block", "starts_inside", f"sum({ends}) OVER ({_BLOCKS}) - {ends} AS ended"
-        )
+        lines.join(broadcast_if_small(materialize(starts)), ["path", "block"])
+        .selectExpr("*", "if(starts_inside, from_inside, from_outside) AS at")
+        .selectExpr("*", "ended_before + at.ended + int(at.inside) AS record_no", "at.alone")
     )
 
 
 def _join_lines(pieces: DataFrame) -> DataFrame:
-    """Put the lines of multi-line records back together, working block by block within a file."""
-    opens = ends_in_quotes(pieces["text"])
-    stays_open = ends_in_quotes(F.concat(F.lit('"'), "text"))
-    effects = {
-        "serial": F.monotonically_increasing_id(),
-        "opens": opens,
-        "fixed": opens == stays_open,
-    }
-    lines = _accumulate(pieces.withColumns(effects), _LINES)
-    placed = (
-        lines.join(_block_starts(lines), ["path", "block"], "left")
-        .selectExpr("*", "opens = (starts_inside AND NOT fixed) AS ends")
-        .selectExpr(
-            "*",
-            f"ended + sum(int(ends)) OVER ({_LINES}) - int(ends) AS record_no",
-            f"ends AND coalesce(lag(ends) OVER ({_LINES}), NOT starts_inside) AS alone",
-        )
-    )
+    """Put multi-line records back together. Only their lines are shuffled."""
+    placed = _number_lines(pieces)
     joined = (
         placed.where("NOT alone")
         .groupBy("file_name", "path", "record_no")

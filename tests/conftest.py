@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from hazardcast import build_session
+from hazardcast.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -46,12 +47,5 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    change(before)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))

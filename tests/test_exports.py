@@ -94,7 +94,13 @@ def test_bad_records_are_quarantined_with_a_reason(spark):
 def test_multi_line_records_survive_wherever_a_file_is_cut(
     spark, configure, tmp_path, ending, block_bytes
 ):
-    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": block_bytes,
+            "spark.sql.files.maxPartitionNum": "3",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+        }
+    )
     random = Random(2)
     texts = [random_record(random, random.randint(1, 3)) for _ in range(300)]
     texts[50] = 'spans,"' + "many,blocks\n" * 60 + '",and,"then\nanother"'
@@ -110,6 +116,15 @@ def test_a_record_cut_off_in_quotes_does_not_swallow_the_next_ones(spark, tmp_pa
     assert read_back(spark, RecordFiles(path)) == texts
 
 
+def test_an_unclosed_quote_cannot_gather_a_whole_file(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    monkeypatch.setattr("hazardcast.sources.records.MAX_RECORD_BYTES", 500)
+    texts = ['0,"cut', *["9,no quote"] * 1000, '8,"two\nlines"']
+    broken, *others = read_back(spark, RecordFiles(write(tmp_path / "a.csv", "\n".join(texts))))
+    assert len(broken) < 1100
+    assert sorted([*broken.split("\n"), *others]) == sorted(texts)
+
+
 def test_a_known_record_ending_needs_no_shuffle(spark, tmp_path):
     texts = ["", '1,"cut\nof', '2,"two\nlines"']
     files = RecordFiles(write(tmp_path / "export.csv", "\r\n".join(texts)), record_ending="\r\n")
