@@ -30,7 +30,7 @@ from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.results import save_table, save_tables
 from hazardcast.sources.tables import SCHEMAS, read_table, table_path
 from hazardcast.study import ALL_TYPES, FORECAST, Study
-from hazardcast.workspace import job_folder, materialize
+from hazardcast.workspace import job_folder, materialize, scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -148,7 +148,7 @@ def forecast_from_export(
     - ``timeline``: the forecast for every day, including the latest, unlabelled ones.
     """
     layout = ExportLayout.from_file(spark, header_path)
-    fields = _pick(layout, ["business_unit", study.day_column, "event_kind", "event_type"])
+    fields = _pick(layout, study.counted_columns)
     records = files.read(spark)
     loaded = layout.load(records).selectExpr("file_name", *fields)
     events = save_table(loaded, f"{output_dir}/events")
@@ -187,7 +187,8 @@ def extract_daily_counts(
     folder = job_folder(spark, "extract_daily_counts", output_dir)
     source_extract(spark, data_dir, folder)
     layout = ExportLayout.from_file(spark, f"{folder}/extract_header.csv")
-    return daily_panel(layout.load(RecordFiles(f"{folder}/extract").read(spark)), study)
+    loaded = layout.load(RecordFiles(f"{folder}/extract").read(spark))
+    return daily_panel(scratch_table(loaded.selectExpr(*study.counted_columns)), study)
 
 
 def archived_layout(spark: SparkSession, data_dir: str) -> ExportLayout:

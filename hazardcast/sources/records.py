@@ -26,6 +26,9 @@ MAX_RECORD_BYTES = 16 * 2**20
 # and how many of the block's records have ended once it is read.
 _PLACE = "struct<inside: boolean, alone: boolean, ended: bigint>"
 
+# Cutting bytes is many times cheaper than a regular expression, and later filters repeat this.
+_WITHOUT_FINAL_CR = r"string(left(binary(text), octet_length(text) - int(endswith(text, '\r'))))"
+
 
 @dataclass(frozen=True)
 class RecordFiles:
@@ -176,5 +179,5 @@ def _join_lines(pieces: DataFrame) -> DataFrame:
         placed.where("alone")
         .select("file_name", "text")
         .union(joined.select("file_name", F.explode(texts)))
-        .select("file_name", F.regexp_replace("text", r"\r\z", "").alias("record_text"))
+        .selectExpr("file_name", f"{_WITHOUT_FINAL_CR} AS record_text")
     )

@@ -50,6 +50,11 @@ class Study:
         if not 0 <= self.test_percent < 100:
             raise ValueError("test_percent must be from 0 to 99")
 
+    @property
+    def counted_columns(self) -> tuple[str, ...]:
+        """The columns of the event log that the daily panel is made from."""
+        return ("business_unit", self.day_column, "event_kind", "event_type")
+
     @property
     def predictors(self) -> tuple[str, ...]:
         """The model inputs: the weekday, then every trailing sum."""
