@@ -40,6 +40,7 @@ JOBS = (
     exports.import_event_log,
     exports.ingest_export,
     exports.forecast_from_export,
+    exports.export_event_log,
     exports.export_column_profile,
     exports.extract_daily_counts,
     events.event_days,

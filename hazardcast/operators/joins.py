@@ -2,22 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardcast.session import task_count
+
 #: The largest table that is sent to every executor.
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a row costs in a broadcast hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 64
 
+# A key is hot if it holds one row in this many, so there are at most this many hot keys.
+_HOT_ONE_IN = 1000
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast if it is small enough.
 
-    The large side of the join then needs no shuffle, so its hot keys do not matter. A larger table
-    is left to a shuffle join, in which adaptive execution splits a hot or null key over many tasks.
-    """
+def _is_small(table: DataFrame) -> bool:
     row_bytes = f"octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}"
     (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return size <= MAX_BROADCAST_BYTES
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, null included, from a sketch of fixed size."""
+    sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {_HOT_ONE_IN}, {20 * _HOT_ONE_IN})"
+    total, top = rows.selectExpr("count(*)", sketch).first()
+    return [key_hash for key_hash, count in top if count * _HOT_ONE_IN >= total]
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it is small.
+
+    A larger table is left to a plain shuffle join, so use :func:`lookup` where keys can be hot.
+    """
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add the columns of a stored table that has one row per key.
+
+    A small table is broadcast. A large one is joined by a shuffle in which the rows of each hot key
+    are salted over all tasks, and only the table's rows for those keys are repeated to meet them.
+    The salt is a hash of the row, so that a repeated task sends every row to the same place.
+
+    Args:
+        how: ``left`` keeps rows without a match, ``inner`` drops them.
+        keys_like: Rows with about the same hot keys as ``rows`` that are cheaper to read.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    is_hot = F.xxhash64(*keys).isin(_hot_hashes(rows if keys_like is None else keys_like, keys))
+    salts = F.when(is_hot, task_count(rows.sparkSession, waves=8)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazardcast.functions.dates import parse_day
 from hazardcast.operators.cleaning import clean_reports, scope_outcome
 from hazardcast.operators.encoding import find_levels, one_hot
-from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.operators.joins import lookup
 from hazardcast.operators.panel import KINDS
 from hazardcast.operators.revisions import current_events
 from hazardcast.sources.csv_files import write_csv_with_header_file
@@ -98,10 +98,10 @@ def event_indicators(
     return matrix.select("event_id", "revision", *flags)
 
 
-def with_asset_unit(rows: DataFrame, assets: DataFrame) -> DataFrame:
-    """Add ``asset_unit``, today's owner of the row's asset; null if the asset is unknown."""
-    owners = assets.selectExpr("asset_id", "business_unit AS asset_unit")
-    return rows.join(broadcast_if_small(owners), "asset_id", "left")
+def asset_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``asset_id`` with its ``asset_unit``, the business unit that owns it today."""
+    assets = read_table(spark, data_dir, "assets")
+    return assets.selectExpr("asset_id", "business_unit AS asset_unit")
 
 
 def source_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +112,8 @@ def source_extract(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     events = read_table(spark, data_dir, "safety_events")
     reports = current_events(events, [*ANALYSIS_FIELDS, "asset_id"])
-    extract = with_asset_unit(reports, read_table(spark, data_dir, "assets")).drop("asset_id")
+    owners = asset_owners(spark, data_dir)
+    extract = lookup(reports, owners, ["asset_id"], keys_like=events).drop("asset_id")
     folder = job_folder(spark, "source_extract", output_dir)
     files = write_csv_with_header_file(extract, f"{folder}/extract", f"{folder}/extract_header.csv")
     return files.read(spark, extract.schema)

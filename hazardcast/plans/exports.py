@@ -198,6 +198,12 @@ def archived_layout(spark: SparkSession, data_dir: str) -> ExportLayout:
     return ExportLayout.from_text(first.file_text if first else "")
 
 
+def export_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the archived export under the event log's names and types."""
+    records = read_table(spark, data_dir, "export_records")
+    return as_event_log(records, archived_layout(spark, data_dir))
+
+
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer a type for each field of the archived export from all its values, and count them.
 

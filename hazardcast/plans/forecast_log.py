@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazardcast.functions.dates import parse_day
 from hazardcast.functions.metrics import absolute_error, finite, mae, r2, rmse
-from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.operators.joins import lookup
 from hazardcast.operators.revisions import newest
 from hazardcast.plans.features import feature_table
 from hazardcast.sources.csv_files import CsvFiles
@@ -137,7 +137,7 @@ def settle_forecasts(spark: SparkSession, data_dir: str, study: Study = FORECAST
         f"if({study.label} IS NULL, 'open', 'settled') AS status",
     )
     entries = _entries(read_table(spark, data_dir, "forecast_log")).drop("actual")
-    return entries.join(broadcast_if_small(materialize(outcomes)), ["unit", "day"], "left").select(
+    return lookup(entries, materialize(outcomes), ["unit", "day"]).select(
         "entry_id",
         "unit",
         "day",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.functions.dates import parse_day
-from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.operators.joins import broadcast_if_small, lookup
 from hazardcast.operators.panel import KINDS, TIERS, count_by_day
 from hazardcast.operators.revisions import current_events
-from hazardcast.plans.events import with_asset_unit
+from hazardcast.plans.events import asset_owners
 from hazardcast.sources.tables import read_table
 
 _SHARED_FIELDS = (
@@ -41,7 +41,7 @@ def map_legacy(reports: DataFrame, codes: DataFrame) -> DataFrame:
     """The retired log in the layout that both logs share. What has no counterpart is null."""
     tidied = reports.selectExpr("* EXCEPT (type_code)", "upper(trim(type_code)) AS type_code")
     rig_place = f"int(array_position(form_answers.field_name, '{_RIG_QUESTION}')) - 1"
-    return tidied.join(broadcast_if_small(codes), "type_code", "left").selectExpr(
+    return lookup(tidied, codes, ["type_code"]).selectExpr(
         "'legacy' AS origin",
         "report_id AS source_id",
         "trim(org_unit) AS unit",
@@ -86,10 +86,10 @@ def merged_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         legacy.selectExpr(*counted, "true AS legacy")
     )
     counts = {**KINDS, "recordables": TIERS["recordables"], "legacy_events": "legacy"}
-    return _count_by_owner(reports, read_table(spark, data_dir, "assets"), counts)
+    return _count_by_owner(reports, asset_owners(spark, data_dir), counts)
 
 
-def _count_by_owner(reports: DataFrame, assets: DataFrame, counts: dict[str, str]) -> DataFrame:
+def _count_by_owner(reports: DataFrame, owners: DataFrame, counts: dict[str, str]) -> DataFrame:
     """Count per unit and day, taking a missing unit from the report's asset.
 
     Counting comes first, so the lookup joins days rather than reports. Days that have a unit need
@@ -100,7 +100,7 @@ def _count_by_owner(reports: DataFrame, assets: DataFrame, counts: dict[str, str
         "asset_id", F.expr("if(unit IS NULL, asset_id, xxhash64(unit, day))")
     )
     return (
-        with_asset_unit(days, assets)
+        days.join(broadcast_if_small(owners), "asset_id", "left")
         .withColumn("unit", F.expr("coalesce(unit, asset_unit)"))
         .where("unit IS NOT NULL")
         .groupBy("unit", "day")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazardcast.functions.dates import parse_day
 from hazardcast.operators.cleaning import clean_reports, in_scope, scoped_events
 from hazardcast.operators.encoding import find_levels, stack_levels
-from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.operators.joins import lookup
 from hazardcast.operators.panel import KINDS, count_by_day, coverage, daily_panel, fill_calendar
 from hazardcast.operators.profiling import profile_columns
 from hazardcast.sources.results import save_table
@@ -96,7 +96,7 @@ def bucketed_daily_counts(
     A missing or unlisted event type falls in the group ``other``.
     """
     events = read_table(spark, data_dir, "safety_events").where(" OR ".join(KINDS.values()))
-    buckets = broadcast_if_small(read_table(spark, data_dir, "type_buckets"))
-    bucketed = scoped_events(events, study).join(buckets, "event_type", "left")
+    buckets = read_table(spark, data_dir, "type_buckets")
+    bucketed = lookup(scoped_events(events, study), buckets, ["event_type"])
     counts = {name: KINDS[name] for name in ("observations", "incidents")}
     return count_by_day(bucketed.fillna({"bucket_name": "other"}), counts, by=["bucket_name"])

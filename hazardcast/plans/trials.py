@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.operators.joins import lookup
 from hazardcast.operators.profiling import describe
 from hazardcast.operators.search import unfinished_grid
 from hazardcast.sources.csv_files import write_csv
@@ -81,7 +81,7 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("unit")
         .agg(F.expr("max(r2) AS r2"), F.expr("max_by(count, r2) AS tied"))
     )
-    winners = trials.join(broadcast_if_small(materialize(best)), ["unit", "r2"])
+    winners = lookup(trials, materialize(best), ["unit", "r2"], how="inner")
     return winners.selectExpr(*_TRIAL_COLUMNS, "tied")
 
 

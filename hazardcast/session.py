@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution measures each join side before broadcasting it, and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With thousands of partitions Spark otherwise averages block sizes, which hides any skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs ten JVM calls for every column expression.

@@ -7,6 +7,7 @@ from datetime import datetime, time
 from functools import cache
 from random import Random
 
+from hazardcast.plans.exports import EXPORT_NAMES
 from hazardcast.study import SEARCH
 from tests.support import day
 
@@ -39,16 +40,19 @@ _TEXTS = (
     "cr\r\nlf", "lone\rcr", "tab\there", "\u70b9\u691c \U0001f9ba", '"', ",", "#5",
 )
 
-EXPORT_NAMES = (
-    "BusinessUnit", "_id", "_rev", "businessUnit", "distance.ft", "event", "eventType",
-    "incidentDescription", "never filled", "eventOccurredDatelday", "rigInvolved",
-)
+# The fields of the export, by the column that fills each. Some optional ones are absent.
+_EXPORT_FIELDS = {
+    **{column: name for column, name in EXPORT_NAMES.items() if column != "created_by"},
+    "unused": "never filled",
+    "length": "length.ft",
+}
 
 
 @cache
 def awkward_tables() -> dict[str, list[dict]]:
     random = Random(5)
     events = _events(random)
+    header = ",".join(_EXPORT_FIELDS.values())
     return {
         "safety_events": events,
         "assets": _assets(random),
@@ -67,7 +71,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "export_header": [
             {"file_name": "b.csv", "file_text": "wrong,header\n"},
-            {"file_name": "a.csv", "file_text": f"\ufeff{','.join(EXPORT_NAMES)}\r\n,,,\r\n"},
+            {"file_name": "a.csv", "file_text": f"\ufeff{header}\r\n,,,\r\n"},
         ],
         "export_records": _export_records(random, events),
         "trial_log": _trial_log(random),
@@ -200,16 +204,12 @@ def _export_records(random: Random, events: list[dict]) -> list[dict]:
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     def record(row: dict) -> str:
-        values = [
-            *(row["business_unit"], row["event_id"], row["revision"], '5" pipe'),
-            *(random.choice([3, -2.5, None]), row["event_kind"], row["event_type"]),
-            *(row["incident_description"], None, row["event_occurred_lday"], row["rig_involved"]),
-        ]
-        return ",".join(map(field, values))
+        values = {**row, "unit_code": '5" pipe', "length": random.choice([3, -2.5, None])}
+        return ",".join(field(values.get(column)) for column in _EXPORT_FIELDS)
 
     texts = [record(row) for row in events]
     texts += ["", "", " ", ",", "Cut,7", 'Cut,8,1,"un, closed', 'Cut,9,"un\nclosed""', '"']
-    texts += [texts[0] + ",", texts[1] + ",extra", "," * 10 + '"last unclosed']
+    texts += [texts[0] + ",", texts[1] + ",extra", "," * (len(_EXPORT_FIELDS) - 1) + '"unclosed']
     texts += ['Long,10,1,x,1,Audit,,"' + 'long, ""quoted""\nline ' * 3000 + '",,2018-01-01,No']
     random.shuffle(texts)
     names = ["part 0.csv", "part 0.csv", "a=b/c%20+.csv", "007"]

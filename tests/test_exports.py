@@ -18,10 +18,14 @@ from hazardcast.plans.exports import (
 from hazardcast.sources.export import NULL_TOKENS, ExportLayout
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.tables import read_table
-from tests.awkward import EXPORT_NAMES, awkward_tables
+from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, event, frame, rows_of, write_tables
 
-HEADER = "\ufeff" + ",".join(EXPORT_NAMES) + "\r\n,,,\r\n"
+NAMES = (
+    "BusinessUnit,_id,_rev,businessUnit,distance.ft,event,eventType,"
+    "incidentDescription,never filled,eventOccurredDatelday,rigInvolved"
+)
+HEADER = f"\ufeff{NAMES}\r\n,,,\r\n"
 PIECES = ["a", "NA", '"', ",", "\n", "\r\n", " ", "\\", "#", "\t", "\0", "\u00e9"]
 
 
@@ -52,7 +56,7 @@ def read_back(spark, files: RecordFiles) -> list[str]:
 
 def test_header_keeps_names_that_differ_only_in_case(spark, tmp_path):
     layout = ExportLayout.from_file(spark, write(tmp_path / "header.csv", HEADER))
-    assert layout.names == EXPORT_NAMES
+    assert ",".join(layout.names) == NAMES
     assert layout.columns[:5] == ["BusinessUnit", "_id", "_rev", "businessUnit_2", "distance_ft"]
 
 

@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 
 from hazardcast.operators import joins
 from hazardcast.operators.revisions import current_events
-from hazardcast.plans import events, features, forecast_log, forecasts, pyramid, search, trials
+from hazardcast.plans import (
+    events,
+    features,
+    forecast_log,
+    forecasts,
+    history,
+    panels,
+    pyramid,
+    search,
+    trials,
+)
+from hazardcast.plans.sql import statement
 from hazardcast.sources.tables import read_table
-from tests.support import final_plan
+from tests.support import assert_matches_sql, assert_same_rows, final_plan
 
 
 @pytest.fixture
@@ -21,7 +32,7 @@ def tables_too_large_to_broadcast(configure, monkeypatch):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "32",
         }
     )
@@ -65,15 +76,31 @@ def test_trials_meet_their_best_score_without_a_shuffle(spark, awkward_data):
 
 
 @pytest.mark.parametrize("hot_id", ["7", "NULL"])
-def test_a_hot_asset_is_split_when_assets_cannot_be_broadcast(
-    spark, tables_too_large_to_broadcast, hot_id
+def test_a_hot_key_is_salted_when_its_table_is_large(spark, tables_too_large_to_broadcast, hot_id):
+    reports = spark.range(90_000).selectExpr("id", f"if(id % 3 = 0, {hot_id}, id) AS asset_id")
+    assets = spark.range(80_000).selectExpr("id AS asset_id", "string(id) AS owner")
+    joined = joins.lookup(reports, assets, ["asset_id"])
+    assert "Broadcast" not in final_plan(joined)
+    assert largest_task_share(joined) < 0.1
+    assert_same_rows(joined, reports.join(assets, "asset_id", "left"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        events.source_extract,
+        history.merged_source_counts,
+        panels.bucketed_daily_counts,
+        forecast_log.settle_forecasts,
+        trials.best_trials,
+        pyramid.next_entry_examples,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_results_are_the_same_without_broadcasts(
+    spark, awkward_data, tables_too_large_to_broadcast, job
 ):
-    reports = spark.range(0, 90_000, numPartitions=16).selectExpr(
-        "xxhash64(id) AS payload", f"if(id % 3 = 0, {hot_id}, id) AS asset_id"
-    )
-    assets = spark.range(90_000).selectExpr("id AS asset_id", "string(id) AS business_unit")
-    plan = final_plan(events.with_asset_unit(reports, assets))
-    assert "Broadcast" not in plan and "skew=true" in plan
+    assert_matches_sql(job(spark, awkward_data), awkward_data, statement(job.__name__))
 
 
 def test_one_unit_on_one_day_is_still_shared_among_tasks(spark, tables_too_large_to_broadcast):
