@@ -57,6 +57,7 @@ JOBS = (
     panels.activity_timeline,
     panels.bucketed_daily_counts,
     panels.unit_coverage,
+    refresh.refresh_panel,
     refresh.panel_incremental_refresh,
     profiles.column_profile,
     profiles.category_levels,

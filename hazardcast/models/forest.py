@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,18 +15,27 @@ from hazardcast.models.trees import Bootstrap, Level
 _SUBSET_TREES_AT_ONCE = 2
 
 
+class Layer(NamedTuple):
+    """The nodes at one depth of all trees. The next layer holds their left, then right parts."""
+
+    mean: np.ndarray
+    is_cut: np.ndarray
+    cut_column: np.ndarray
+    cut_threshold: np.ndarray
+
+
 @dataclass(frozen=True)
 class ForestFit:
-    """Per level: each node's mean label, whether it is cut, and the cuts' columns and places."""
+    """A grown forest, and each predictor's share of the training error that it removes."""
 
-    levels: list[tuple[np.ndarray, ...]]
+    layers: list[Layer]
     importances: np.ndarray
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        trees = len(self.levels[0][0])
+        trees = len(self.layers[0].mean)
         node, row = np.divmod(np.arange(trees * len(x)), len(x))
         totals = np.zeros(len(x))
-        for mean, is_cut, column, threshold in self.levels:
+        for mean, is_cut, column, threshold in self.layers:
             moving = is_cut[node]
             totals += np.bincount(row, mean[node] * ~moving, minlength=len(x))
             row, cut = row.compress(moving), np.cumsum(is_cut)[node.compress(moving)] - 1
@@ -49,7 +59,7 @@ class Forest(Model):
         varying = np.flatnonzero(np.ptp(x, axis=0)) if np.ptp(x, axis=0).any() else np.array([0])
         data, preference = Bootstrap(x[:, varying], y, samples), preference[:, varying]
         nodes, tree = data.roots, np.arange(self.trees)
-        levels, gains = [], np.zeros(x.shape[1])
+        layers, gains = [], np.zeros(x.shape[1])
         while len(tree):
             level = Level(data, nodes)
             column = (level.gain * preference[tree]).argmax(axis=1)
@@ -58,8 +68,8 @@ class Forest(Model):
             inner = np.flatnonzero(gain)
             threshold, nodes = level.split(inner, column[inner])
             tree = np.tile(tree[inner], 2)
-            levels.append((level.mean, gain > 0, varying[column[inner]], threshold))
-        return ForestFit(levels, gains / (gains.sum() or 1.0))
+            layers.append(Layer(level.mean, gain > 0, varying[column[inner]], threshold))
+        return ForestFit(layers, gains / (gains.sum() or 1.0))
 
     def predict_subsets(self, x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:
         samples, preference = self._draw(*x.shape)

@@ -32,7 +32,7 @@ class SubsetForest:
         nodes, visitors = data.roots, Runs(rows, np.zeros_like(tree), np.full_like(tree, len(rows)))
         while len(tree):
             level = Level(data, nodes)
-            score = level.gain * preference[tree]
+            score = level.gain * preference.take(tree, axis=0)
             node, column, needed, allowed = self._choose(score, needed, allowed)
             leaf, inner = np.flatnonzero(column < 0), np.flatnonzero(column >= 0)
             family = self._digits[needed[leaf]] + self._digits[allowed[leaf]]
@@ -60,7 +60,7 @@ class SubsetForest:
         """
         node, parts = np.arange(len(score)), []
         while len(node):
-            usable = score[node] * self._flags[allowed]
+            usable = score.take(node, axis=0) * self._flags.take(allowed, axis=0)
             column = usable.argmax(axis=1)
             gains = usable[np.arange(len(node)), column] > 0
             bit = gains << column

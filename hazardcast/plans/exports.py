@@ -6,9 +6,9 @@ import logging
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from hazardcast.functions.dates import parse_day
 from hazardcast.models import Forest
@@ -86,6 +86,14 @@ def _announce(quarantine: DataFrame) -> None:
         logger.warning("%d export records could not be loaded and were quarantined", records)
 
 
+def _typed(field: StructField) -> Column:
+    """A text column as the field's type. A time written month first keeps at least its day."""
+    value = F.col(field.name).try_cast(field.dataType)
+    if isinstance(field.dataType, TimestampNTZType):
+        return F.coalesce(value, parse_day(field.name).cast(field.dataType))
+    return value
+
+
 def as_event_log(records: DataFrame, layout: ExportLayout) -> DataFrame:
     """An export's loadable records under the event log's names and types.
 
@@ -94,9 +102,8 @@ def as_event_log(records: DataFrame, layout: ExportLayout) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS["safety_events"])
     absent = [name for name in _OPTIONAL_COLUMNS if EXPORT_NAMES[name] not in layout.names]
     present = _pick(layout, (name for name in schema.names if name not in absent))
-    typed = (f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-    texts = layout.load(records).selectExpr(*present, *(f"NULL AS {name}" for name in absent))
-    return texts.selectExpr(*typed)
+    texts = layout.load(records).selectExpr(*present, *(f"string(NULL) AS {n}" for n in absent))
+    return texts.select(*(_typed(field).alias(field.name) for field in schema))
 
 
 def import_event_log(

@@ -19,6 +19,9 @@ from hazardcast.sources.tables import read_table
 from hazardcast.study import ACTIVE_DAYS, ALL_TYPES, FORECAST, MEASURES, Study
 from hazardcast.workspace import job_folder, materialize
 
+_EVERY_UNIT = replace(ALL_TYPES, excluded_units=())
+_EVERY_HAZARD = replace(FORECAST, excluded_types=None)
+
 
 def daily_counts(spark: SparkSession, data_dir: str, study: Study = FORECAST) -> DataFrame:
     """Count incidents and observations per unit and local day: the panel behind the forecasts."""
@@ -43,7 +46,7 @@ def unit_coverage(spark: SparkSession, data_dir: str, study: Study = FORECAST) -
 def activity_timeline(
     spark: SparkSession,
     data_dir: str,
-    study: Study = replace(ALL_TYPES, excluded_units=()),
+    study: Study = _EVERY_UNIT,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Give the fully cleaned log's daily observations and incidents as two series per unit.
@@ -79,7 +82,7 @@ def dense_category_panel(
     sparse = (
         combinations.where("day IS NOT NULL")
         .groupBy("unit", "day")
-        .agg(F.sum("count"), *(count.alias(name) for name, count in counts.items()))
+        .agg(F.sum("count").alias("events"), *(total.alias(n) for n, total in counts.items()))
     )
     folder = job_folder(spark, "dense_category_panel", output_dir)
     dense = fill_calendar(sparse, list(counts)).drop("weekday", "gap")
@@ -89,7 +92,7 @@ def dense_category_panel(
 
 
 def bucketed_daily_counts(
-    spark: SparkSession, data_dir: str, study: Study = replace(FORECAST, excluded_types=None)
+    spark: SparkSession, data_dir: str, study: Study = _EVERY_HAZARD
 ) -> DataFrame:
     """Count observations and incidents per unit, day and hazard group.
 

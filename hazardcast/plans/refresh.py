@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.functions.dates import parse_day
@@ -110,6 +110,27 @@ class StoredPanel:
         return version
 
 
+def refresh_panel(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    received_from: date | None = None,
+    study: Study = FORECAST,
+) -> DataFrame:
+    """Merge the log into the panel stored in ``folder``, and return that panel.
+
+    A scheduled run names the day of its last run as ``received_from``. Overlap does no harm.
+    """
+    events = read_table(spark, data_dir, "safety_events")
+    stored = StoredPanel(spark, folder, study)
+    stored.merge(events.where(_received_since(received_from)) if received_from else events)
+    return stored.read()
+
+
+def _received_since(day: date) -> Column:
+    return F.expr(f"received_at >= TIMESTAMP_NTZ '{day.isoformat()}'")
+
+
 def panel_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -122,8 +143,7 @@ def panel_incremental_refresh(
     The result is the refreshed panel, with each row marked inserted, updated or unchanged.
     """
     events = read_table(spark, data_dir, "safety_events")
-    early = f"received_at < TIMESTAMP_NTZ '{first_load.isoformat()}'"
     stored = StoredPanel(spark, job_folder(spark, "panel_incremental_refresh", output_dir), study)
-    first_version = stored.merge(events.where(early))
-    stored.merge(events.where(f"NOT {early}"))
+    first_version = stored.merge(events.where(~_received_since(first_load)))
+    stored.merge(events.where(_received_since(first_load)))
     return stored.compared_with(first_version)

@@ -20,7 +20,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets a second attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -165,6 +165,7 @@ def test_an_export_becomes_the_event_log_of_a_data_folder(spark, tmp_path):
     names = {k: v for k, v in reversed(exports.EXPORT_NAMES.items()) if k != "received_at"}
     text = io.StringIO()
     spelled = [{**row, "distance_ft": "about 10"} for row in rows]
+    rows[0]["deleted_date"], spelled[0]["deleted_date"] = datetime(2018, 4, 5), "4/5/2018 7:05"
     csv.writer(text).writerows([*([row.get(name) for name in names] for row in spelled), range(30)])
     files = RecordFiles(write(tmp_path / "export.csv", text.getvalue()))
     header, data_dir = write(tmp_path / "h.csv", ",".join(names.values())), str(tmp_path / "data")

@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from hazardcast.plans.forecast_log import latest_forecasts, merge_forecasts
-from hazardcast.plans.refresh import StoredPanel
+from hazardcast.plans.refresh import StoredPanel, refresh_panel
 from hazardcast.plans.sql import statement
 from hazardcast.sources.stored import AppendTable, KeyedTable
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, day, event, frame, rows_of, run_sql
+from tests.support import assert_same_rows, day, event, frame, rows_of, run_sql, write_tables
 
 SCHEMA = "key string, version int, value int"
 
@@ -92,6 +92,13 @@ def test_revisions_move_withdraw_and_restore_counts(spark, tmp_path):
     assert merged({**first, "revision": 5}) == [("A", day(0), 1, 0)]
 
 
+def test_a_scheduled_refresh_reads_only_recent_arrivals(spark, tmp_path):
+    rows = [event(1, "A", day(0)), event(2, "A", day(0), received_at=datetime(2018, 3, 1))]
+    data_dir, folder = write_tables(tmp_path, safety_events=rows), str(tmp_path / "panel")
+    counts = [refresh_panel(spark, data_dir, folder, since).first() for since in (day(59), None)]
+    assert [row.incidents for row in counts] == [1, 2]
+
+
 @pytest.mark.parametrize("large_bytes", [0, 2**30])
 def test_a_merge_that_stops_between_its_tables_is_completed(
     spark, awkward_data, tmp_path, monkeypatch, large_bytes
