@@ -1,4 +1,4 @@
-"""Small metadata operations on whatever file system Spark is set up to reach."""
+"""Watching and listing folders on whatever file system Spark is set up to reach."""
 
 from __future__ import annotations
 
@@ -6,6 +6,17 @@ import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from hazardcast.session import task_count
+
+#: How much of a backlog a stream takes on per core and batch, so that a stop loses little work.
+BATCH_BYTES_PER_TASK = 512 * 2**20
+
+
+def arrivals(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files whose batches are sized to the cluster."""
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
 
 
 def _locate(spark: SparkSession, path: str):

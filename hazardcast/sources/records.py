@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hazardcast.functions.csv_text import closes_mid_field, ends_in_quotes
 from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.sources.files import arrivals
 from hazardcast.workspace import materialize, scratch_table
 
 #: Multi-line records up to this size are always read whole.
@@ -52,7 +53,7 @@ class RecordFiles:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The text of files as they arrive. Pass each batch of it to :meth:`records`."""
-        return self._pieces(spark.readStream)
+        return self._pieces(arrivals(spark))
 
     def records(self, pieces: DataFrame) -> DataFrame:
         """The records in the text of some whole files."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hazardcast.sources.files import arrivals
+
 SCHEMAS = {
     # One row per delivered revision of a report. Rows equal in id and revision are copies.
     "safety_events": """
@@ -59,11 +61,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table if table.schema == declared else table.to(declared)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder in which Parquet files with a table's schema keep arriving."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return arrivals(spark).schema(SCHEMAS[name]).parquet(folder)

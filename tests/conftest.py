@@ -3,12 +3,16 @@ from __future__ import annotations
 import os
 from contextlib import ExitStack
 
+import hypothesis
 import pytest
 
 from hazardcast.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+hypothesis.settings.register_profile("repeatable", derandomize=True)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -15,18 +15,23 @@ from hazardcast.study import FORECAST
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.brute_force import matrix
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_frame, write_rows
-
-pytestmark = pytest.mark.parametrize("stop", ["before_last_write", "after_last_write"])
-
-
-@pytest.fixture
-def run_interrupted(monkeypatch, stop):
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    event,
+    rows_of,
+    sql_frame,
+    write_rows,
+)
+
+
+@pytest.fixture(params=["before_last_write", "after_last_write"])
+def run_interrupted(monkeypatch, request):
     """Run one batch so that it fails after some or all of its tables are written."""
 
     def run(job, stream):
         def write(table, *arguments, proceed=type(job.table)._write):
-            if table is not job.table or stop == "after_last_write":
+            if table is not job.table or request.param == "after_last_write":
                 proceed(table, *arguments)
             if table is job.table:
                 raise InterruptedError("stopped on purpose")
@@ -61,6 +66,21 @@ def test_daily_counts(replay, awkward_data):
     assert_matches_sql(result, awkward_data, statement("daily_counts"))
 
 
+def test_a_running_stream_works_off_a_backlog_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hazardcast.sources.files.BATCH_BYTES_PER_TASK", 1)
+    on = date(2018, 1, 1)
+    for number in range(2):
+        write_rows(tmp_path / "in" / f"{number}.parquet", "safety_events", [event(number, "A", on)])
+    job = streaming.DailyCounts(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, str(tmp_path / "in"), "safety_events"), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.table.last_batch() == 1
+    assert rows_of(job.result()) == [("A", on, 0, 2, 0)]
+
+
 def test_current_events(replay, awkward_data):
     expected = """
         -- uses: current_events
