@@ -1,4 +1,4 @@
-"""Column names made from data."""
+"""Column names and SQL literals made from data."""
 
 from __future__ import annotations
 
@@ -24,3 +24,8 @@ def column_names(texts: Iterable[str], reserved: Iterable[str] = ()) -> list[str
         taken.add(name.lower())
         names.append(name)
     return names
+
+
+def sql_text(text: str) -> str:
+    """A SQL literal for any text. The brace is escaped because Spark would expand ``${...}``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"

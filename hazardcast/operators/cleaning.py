@@ -77,13 +77,18 @@ def in_scope(events: DataFrame, study: Study) -> Column:
     return reduce(lambda left, right: left & right, _scope_rules(events, study).values())
 
 
+def event_day(study: Study) -> Column:
+    """The day on which the study counts an event; null if it has none."""
+    return parse_day(study.day_column, study.strict_dates)
+
+
 def scope_outcome(events: DataFrame, study: Study) -> Column:
     """The first rule that keeps an event out of the daily panel, or ``kept``."""
-    rules = {**_scope_rules(events, study), "no_day": parse_day(study.day_column).isNotNull()}
+    rules = {**_scope_rules(events, study), "no_day": event_day(study).isNotNull()}
     return F.coalesce(*(F.when(~passed, name) for name, passed in rules.items()), F.lit("kept"))
 
 
 def scoped_events(events: DataFrame, study: Study) -> DataFrame:
     """The events in the study's scope, with their ``unit`` and ``day``; the day may be null."""
-    keys = {"unit": events["business_unit"], "day": parse_day(study.day_column)}
+    keys = {"unit": events["business_unit"], "day": event_day(study)}
     return events.where(in_scope(events, study)).withColumns(keys)

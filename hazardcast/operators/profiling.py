@@ -9,17 +9,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardcast.functions.names import sql_text
 from hazardcast.operators.encoding import stack_columns
 from hazardcast.operators.ordering import with_position, with_running_total
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 def _by_position(rows: DataFrame) -> DataFrame:
     """The same rows with the columns ``c0``, ``c1`` and so on, whatever they were called."""
     return rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
@@ -31,7 +27,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         "count(*) AS total", *(f"count(c{n}) AS c{n}" for n in range(len(rows.columns)))
     )
     cells = ", ".join(
-        f"{_quoted(name)}, {n + 1}, {_quoted(kind)}, c{n}, total - c{n}"
+        f"{sql_text(name)}, {n + 1}, {sql_text(kind)}, c{n}, total - c{n}"
         for n, (name, kind) in enumerate(rows.dtypes)
     )
     names = "column_name, column_no, data_type, non_null_rows, null_rows"
@@ -53,7 +49,7 @@ def estimate_cardinality(rows: DataFrame, precision_bits: int = 15) -> DataFrame
         ),
     )
     cells = ", ".join(
-        f"{_quoted(name)}, {c}_rows, hll_sketch_estimate({c}_sketch)" for c, name in texts.items()
+        f"{sql_text(name)}, {c}_rows, hll_sketch_estimate({c}_sketch)" for c, name in texts.items()
     )
     names = "column_name, non_null_rows, distinct_estimate"
     return sketches.selectExpr(f"stack({len(texts)}, {cells}) AS ({names})")
@@ -169,7 +165,7 @@ def correlations(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = sorted(columns)
     places = ", ".join(f"({a}, {b})" for a, b in combinations(range(len(names)), 2))
-    labels = f"array({', '.join(map(_quoted, names))})"
+    labels = f"array({', '.join(map(sql_text, names))})"
     moments = (
         panel.selectExpr("unit", f"CAST(array({', '.join(names)}) AS array<double>) AS cells")
         .selectExpr("*", f"inline(array({places})) AS (a, b)")

@@ -25,7 +25,7 @@ from hazardcast.operators.windows import build_features
 from hazardcast.plans.events import source_extract
 from hazardcast.plans.forecasts import forecast_timeline, latest_outlook
 from hazardcast.session import temporary_settings
-from hazardcast.sources.export import WIDE_ROWS, ExportLayout, null_if_missing
+from hazardcast.sources.export import WIDE_ROWS, ExportLayout
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.results import save_table, save_tables
 from hazardcast.sources.tables import SCHEMAS, read_table, table_path
@@ -220,7 +220,7 @@ def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     values = (
         layout.parse(read_table(spark, data_dir, "export_records"))
         .selectExpr("posexplode_outer(array(fields.*)) AS (place, value)")
-        .where(f"{null_if_missing('value')} IS NOT NULL")
+        .where(f"{layout.null_if_missing('value')} IS NOT NULL")
     )
     width = (
         F.when(values["value"].rlike(r"\A-?\d+\z"), 1)

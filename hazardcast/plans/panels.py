@@ -8,8 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardcast.functions.dates import parse_day
-from hazardcast.operators.cleaning import clean_reports, in_scope, scoped_events
+from hazardcast.operators.cleaning import clean_reports, event_day, in_scope, scoped_events
 from hazardcast.operators.encoding import find_levels, stack_levels
 from hazardcast.operators.joins import lookup
 from hazardcast.operators.panel import KINDS, count_by_day, coverage, daily_panel, fill_calendar
@@ -73,7 +72,7 @@ def dense_category_panel(
     occurs only in events left out of the study is still listed, with zeros.
     """
     events = read_table(spark, data_dir, "safety_events").where("business_unit IS NOT NULL")
-    counted_day = F.when(in_scope(events, study), parse_day(study.day_column)).alias("day")
+    counted_day = F.when(in_scope(events, study), event_day(study)).alias("day")
     combinations = materialize(
         events.groupBy(F.expr("business_unit AS unit"), counted_day, *categories).count()
     )

@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardcast.functions.dates import parse_day
-from hazardcast.operators.cleaning import in_scope
+from hazardcast.operators.cleaning import event_day, in_scope
 from hazardcast.operators.panel import KINDS
 from hazardcast.operators.revisions import newest
 from hazardcast.sources.stored import KeyedTable
@@ -76,7 +75,7 @@ class StoredPanel:
 
     def _higher_revisions(self, events: DataFrame) -> DataFrame:
         """The reports that the batch adds or revises."""
-        cell = F.struct("business_unit", parse_day(self.study.day_column), "event_kind").cast(_CELL)
+        cell = F.struct("business_unit", event_day(self.study), "event_kind").cast(_CELL)
         counted = F.when(in_scope(events, self.study) & events["deleted_date"].isNull(), cell)
         revisions = events.select("event_id", "revision", counted.alias("counted"))
         known = self.reports.read(matching=events.select("event_id").distinct()).selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.functions.csv_text import ends_in_quotes, fits_in, has_fields
-from hazardcast.functions.names import column_names
+from hazardcast.functions.names import column_names, sql_text
 from hazardcast.sources.csv_files import QUOTING
 
 # The ways in which exports spell a missing value. "None" is a real value.
@@ -25,12 +25,6 @@ QUARANTINE_SCHEMA = "file_name string, record_text string, reason string"
 LEDGER_COUNTS = ("loaded", "padded", "quarantined", "skipped")
 
 
-def null_if_missing(field: str) -> str:
-    """SQL for a field's text, or null if that text spells a missing value."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return f"if({field} IN ({tokens}), NULL, {field})"
-
-
 @dataclass(frozen=True)
 class ExportLayout:
     """The field names of an export, and the rules that load its records.
@@ -41,6 +35,7 @@ class ExportLayout:
     """
 
     names: tuple[str, ...]
+    null_tokens: tuple[str, ...] = NULL_TOKENS
 
     @classmethod
     def from_text(cls, text: str) -> ExportLayout:
@@ -74,6 +69,10 @@ class ExportLayout:
         columns = self.columns
         return [f"`{columns[self.names.index(name)]}` AS {new}" for new, name in fields.items()]
 
+    def null_if_missing(self, field: str) -> str:
+        """SQL for a field's text, or null if that text spells a missing value."""
+        return f"if({field} IN ({', '.join(map(sql_text, self.null_tokens))}), NULL, {field})"
+
     def parse(self, records: DataFrame) -> DataFrame:
         """The loadable records as ``file_name`` and a struct of ``fields``, as they are spelled."""
         fields = F.from_csv("record_text", self.schema, QUOTING).alias("fields")
@@ -81,7 +80,7 @@ class ExportLayout:
 
     def load(self, records: DataFrame) -> DataFrame:
         """The loadable records as one column per field, with missing values as nulls."""
-        columns = (f"{null_if_missing(f'fields.`{name}`')} AS `{name}`" for name in self.columns)
+        columns = (f"{self.null_if_missing(f'fields.`{n}`')} AS `{n}`" for n in self.columns)
         return self.parse(records).selectExpr(*columns, "file_name")
 
     def quarantine(self, records: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ class Study:
 
     Attributes:
         day_column: The text column that dates an event.
+        strict_dates: Fail on an event whose date cannot be read, instead of leaving it out.
         units: The only business units to count. Empty means all of them.
         excluded_units: Units left out, such as offices with too few reports to model.
         excluded_types: A regular expression; events whose type contains a match are left out.
@@ -28,6 +29,7 @@ class Study:
     """
 
     day_column: str = "event_occurred_lday"
+    strict_dates: bool = False
     units: tuple[str, ...] = ()
     excluded_units: tuple[str, ...] = ("Central Support",)
     excluded_types: str | None = "Material Release"

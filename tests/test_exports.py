@@ -81,6 +81,11 @@ def test_fields_are_what_the_standard_csv_reader_finds(spark):
     assert rows_of(layout.ledger(records)) == [ledger]
 
 
+def test_an_export_may_spell_missing_values_its_own_way(spark):
+    layout = ExportLayout(("a", "b"), null_tokens=("don't know",))
+    assert rows_of(layout.load(records_of(spark, ["NA,don't know"]))) == [("NA", None, "f.csv")]
+
+
 def test_bad_records_are_quarantined_with_a_reason(spark):
     reasons = {
         'a,"open': "unclosed_quote",

@@ -8,8 +8,10 @@ from pyspark.errors import SparkRuntimeException
 
 from hazardcast.functions.dates import parse_day, previous_month_end
 from hazardcast.functions.metrics import finite, mae, r2, rmse
-from hazardcast.functions.names import column_names
+from hazardcast.functions.names import column_names, sql_text
 from hazardcast.plans.events import event_days
+from hazardcast.plans.panels import daily_counts
+from hazardcast.study import Study
 from tests.support import event, write_tables
 
 DAYS = {
@@ -55,6 +57,8 @@ def test_strict_mode_fails_on_an_unreadable_date_but_not_on_a_missing_one(spark,
     assert len(event_days(spark, good, strict=True).collect()) == 2
     with pytest.raises(SparkRuntimeException, match="Unreadable date in .*: last week"):
         event_days(spark, bad, strict=True).collect()
+    with pytest.raises(SparkRuntimeException, match="Unreadable date"):
+        daily_counts(spark, bad, Study(strict_dates=True)).collect()
 
 
 def test_previous_month_end(spark):
@@ -89,3 +93,8 @@ def test_column_names_stay_distinct_when_case_is_ignored():
     texts = ["Unit", "unit", "unit_2", "a.b", "a b", "", "day"]
     names = ["Unit", "unit_2", "unit_2_2", "a_b", "a_b_2", "unnamed", "day_2"]
     assert column_names(texts, reserved=["DAY"]) == names
+
+
+def test_any_text_survives_as_a_sql_literal(spark):
+    texts = ["it's", "C:\\new\\", "${system:user.name}", "two\nlines", "100\\%"]
+    assert list(spark.range(1).selectExpr(*map(sql_text, texts)).first()) == texts
