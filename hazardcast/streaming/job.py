@@ -67,11 +67,14 @@ class StreamJob(ABC):
         return self.result()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.table.last_batch():
+        last_stored = self.table.last_batch()
+        if batch_id > last_stored:
             self.store(batch, batch_id)
-        else:
-            # Spark saves the stream's state only when the batch is computed.
+        elif batch_id == last_stored:
+            # Spark saves the stream's state only when the repeated batch is computed.
             batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"The checkpoint in {self.folder} is older than the tables there")
 
 
 @contextmanager

@@ -81,6 +81,14 @@ def test_a_running_stream_works_off_a_backlog_in_batches(spark, tmp_path, monkey
     assert rows_of(job.result()) == [("A", on, 0, 2, 0)]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    write_rows(tmp_path / "in" / "0.parquet", "safety_events", [event(1, "A", date(2018, 1, 1))])
+    job = streaming.DailyCounts(spark, str(tmp_path / "job"))
+    job.table.upsert(job.result(), batch_id=7)
+    with pytest.raises(StreamingQueryException, match="older than the tables"):
+        job.run(stream_table(spark, str(tmp_path / "in"), "safety_events"))
+
+
 def test_current_events(replay, awkward_data):
     expected = """
         -- uses: current_events
