@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their generated code, which the default cache of 100 classes would evict.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs ten JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
