@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardcast.functions.csv_text import closes_mid_field, ends_in_quotes
+from hazardcast.functions.csv_text import closes_mid_field, ends_in_quotes, split_records
 from hazardcast.operators.joins import broadcast_if_small
 from hazardcast.sources.files import arrivals
 from hazardcast.workspace import materialize, scratch_table
@@ -136,13 +136,16 @@ def _number_lines(pieces: DataFrame) -> DataFrame:
     A block is the part of a file that one task reads, in order. Tasks do not know how their block
     starts, so they work out both cases, and a summary of each block then decides between them.
     """
+    opens, continued = ends_in_quotes(pieces["text"]), F.concat(F.lit('"'), "text")
+    # A line that cannot continue a quoted field starts afresh, whatever came before it.
+    stays = F.when(closes_mid_field(continued), opens).otherwise(ends_in_quotes(continued))
     marked = pieces.withColumns(
         {
             "block_key": F.xxhash64("path", "block"),
             "bytes": F.octet_length("text") + 1,
             "serial": F.monotonically_increasing_id(),
-            "opens": ends_in_quotes(pieces["text"]),
-            "stays": ends_in_quotes(F.concat(F.lit('"'), "text")),
+            "opens": opens,
+            "stays": stays,
         }
     )
     schema = f"{marked.schema.toDDL()}, from_outside {_PLACE}, from_inside {_PLACE}"
@@ -173,9 +176,9 @@ def _join_lines(pieces: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(block, serial, text))).text AS lines"))
     )
     # A record cut off inside quotes runs on into the next quote of the file, which then seems to
-    # close in mid-field. Its lines are set apart again, so that the good records among them load.
+    # close in mid-field. Such a run is cut up again, so that the good records within it load.
     whole = F.array_join("lines", "\n")
-    texts = F.when(closes_mid_field(whole), joined["lines"]).otherwise(F.array(whole))
+    texts = F.when(closes_mid_field(whole), split_records(whole)).otherwise(F.array(whole))
     return (
         placed.where("alone")
         .select("file_name", "text")

@@ -119,10 +119,15 @@ def test_multi_line_records_survive_wherever_a_file_is_cut(
     assert read_back(spark, RecordFiles(str(tmp_path / "in"))) == sorted([*texts, "unended"])
 
 
-def test_a_record_cut_off_in_quotes_does_not_swallow_the_next_ones(spark, tmp_path):
-    texts = ['1,"cut of', "2,plain", '3,"Low, rising"', '4,"two\nlines"', '5,"cut\nat the end']
-    path = write(tmp_path / "export.csv", "\n".join(texts))
-    assert read_back(spark, RecordFiles(path)) == texts
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_record_cut_off_in_quotes_does_not_swallow_the_next_ones(spark, tmp_path, ending):
+    texts = [
+        *('1,"cut of', "2,plain", '3,"Low, rising"'),
+        *('4,"cut again', "", '5,"two\nlines",and,"two\nmore"'),
+        *('6,"two\nlines"', '7,"cut\nat the end'),
+    ]
+    path = write(tmp_path / "export.csv", ending.join(texts))
+    assert read_back(spark, RecordFiles(path)) == sorted(texts)
 
 
 def test_an_unclosed_quote_cannot_gather_a_whole_file(spark, configure, monkeypatch, tmp_path):
