@@ -27,6 +27,9 @@ _CLASSES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 40, 48, 56, 72)
 # Windows advance by this part of their class's length.
 _STRIDES_PER_ITEM = 6
 
+# Neighbouring windows have similar fingerprints, so a hit may misplace the item by a few words.
+_MAX_SHIFT = 3
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -107,12 +110,13 @@ def _candidates(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFr
 
     def search(part: int) -> DataFrame:
         own = entries.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == part)
-        start = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-        passage = F.slice("words", start + 1, F.col("length"))
+        aligned = f"sequence(start - offset - {_MAX_SHIFT}, start - offset + {_MAX_SHIFT})"
         return stored(
             probes.join(F.broadcast(own), "probe")
             .where(index.within(fingerprint, F.col("indexed")))
-            .select("key", "item", start.alias("start"), passage.alias("words"))
+            .withColumn("start", F.explode(F.expr(aligned)))
+            .withColumn("start", F.expr("greatest(least(start, size(words) - length), 0)"))
+            .selectExpr("key", "item", "start", "slice(words, start + 1, length) AS words")
             .distinct()
         )
 

@@ -37,6 +37,8 @@ _EXAMPLE_WORDS = "example|sample|dummy|placeholder|fake|mock"
 _HARMLESS_PATHS = r"test|fixture|example|sample|mock|\.lock$"
 _SENSITIVE_PATHS = r"\.env|config|secret|credential|deploy|\.pem$"
 
+_CHARACTER_CLASSES = ("a-z", "A-Z", "0-9", r"\W_")
+
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 
 
@@ -66,7 +68,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
     """SQL for each feature of a struct ``finding`` of ``value``, ``before``, ``after``, ``path``."""
     return {
         "length": "length(finding.value)",
-        "class_transitions": _share("[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])"),
+        "class_transitions": _share("|".join(f"[{c}](?=[^{c}])" for c in _CHARACTER_CLASSES)),
         "digit_transitions": _share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "repeated_characters": _share(r"(.)(?=\1)"),
         "digits": _share("[0-9]"),

@@ -1,6 +1,7 @@
 """The secret scan: its features, the forest's held-out accuracy, spans and redaction."""
 
 import hashlib
+import os
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -108,8 +109,9 @@ def test_the_dictionary_is_counted_over_all_documents(spark):
     assert frequent_words(docs, 3) == ["one", "three", "two"]
 
 
-def test_query_finds_the_assigned_tokens_without_a_shuffle(spark, sample_data):
-    result = queries.secret_scan(spark, sample_data)
-    expected = [text.lower().count('token = "') for text in sample_texts(sample_data)]
+def test_query_finds_the_assigned_tokens_without_a_shuffle(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    result = queries.secret_scan(spark, data_dir)
+    expected = [text.lower().count('token = "') for text in sample_texts(data_dir)]
     assert any(expected) and [row.n_secrets for row in by_id(result)] == expected
     assert "Exchange" not in final_plan(result)
