@@ -45,7 +45,7 @@ class RepetitionRules:
     min_repeat: int = 8
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_covered: float = 0.25
+    max_covered: float = 0.3
     max_longest_repeat: int = 200
 
 
