@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazardcast.operators.cleaning import event_day, in_scope
 from hazardcast.operators.panel import KINDS
 from hazardcast.operators.revisions import newest
-from hazardcast.sources.stored import KeyedTable
+from hazardcast.sources.stored import BY_ID_RANGE, BY_MONTH, KeyedTable
 from hazardcast.sources.tables import read_table
 from hazardcast.study import FORECAST, Study
 from hazardcast.workspace import job_folder
@@ -34,12 +34,14 @@ class StoredPanel:
             f"{folder}/reports",
             f"event_id bigint, revision int, counted {_CELL}, withdrawn {_CELL}",
             keys=["event_id"],
+            partition_by=BY_ID_RANGE,
         )
         self.panel = KeyedTable(
             spark,
             f"{folder}/panel",
             "unit string, day date, incidents bigint, observations bigint, reports bigint",
             keys=["unit", "day"],
+            partition_by=BY_MONTH,
             deleted="reports = 0",
         )
 
@@ -100,12 +102,7 @@ class StoredPanel:
                 .groupBy("unit", "day")
                 .agg(*(F.expr(f"sum(if({rule}, sign, 0)) AS {n}") for n, rule in _COUNTS.items()))
             )
-            totals = (
-                moves.unionByName(self.panel.read(matching=moves.select("unit", "day")))
-                .groupBy("unit", "day")
-                .agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
-            )
-            self.panel.upsert(totals, version)
+            self.panel.accumulate(moves, dict.fromkeys(_COUNTS, "sum"), version)
         return version
 
 

@@ -1,10 +1,7 @@
-"""Watching and listing folders on whatever file system Spark is set up to reach."""
+"""Watching folders and keeping small files on whatever file system Spark is set up to reach."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -24,23 +21,27 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
-    """The names of the subfolders that hold a completed Spark write, in descending order.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
 
-    Folders are checked as they are asked for, so finding the last stays cheap among very many.
-    """
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
-    file_system, pattern = _locate(spark, f"{literal}/*")
-    for child in reversed(file_system.globStatus(pattern) or []):
-        folder = child.getPath()
-        if file_system.exists(folder.suffix("/_SUCCESS")):
-            yield folder.getName()
+def publish(spark: SparkSession, attempt: str, path: str) -> None:
+    """Give a file or folder that was just written its final name, which must be free."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, attempt)[1], location):
+        raise OSError(f"Could not publish {attempt} as {path}")
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files under a folder."""
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a single UTF-8 file."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:

@@ -1,138 +1,167 @@
-"""Parquet tables that are maintained batch by batch and survive a stop at any moment.
+"""Partitioned Parquet tables that are maintained batch by batch and survive a stop at any moment.
 
-Every batch goes to a new subfolder and counts once Spark has marked that write as finished. So a
-half-written batch is never read, a repeated batch is skipped, and nothing is ever overwritten. A
-table has one writer at a time and any number of readers.
+A batch is written to a new folder and counts only once a rename has published it. So a half-written
+batch is never read, a repeated batch is skipped, and nothing is ever overwritten. A table has one
+writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazardcast.operators.revisions import newest
-from hazardcast.sources.files import finished_folders, folder_bytes
+from hazardcast.sources import files
+from hazardcast.workspace import reused
 
+#: Partitions for rows by ``day``, where a batch mostly changes recent days.
+BY_MONTH = "year(day) * 100 + month(day)"
 
-@dataclass(frozen=True)
-class _BatchFolders:
-    """Subfolders named ``<batch>-<attempt>-<kind>``, whose rows carry their ``batch_id``."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def last_batch(self) -> int:
-        """The number of the latest finished batch, or -1 for a new table."""
-        return next((batch for batch, _ in self._finished()), -1)
+#: Partitions for reports, where a batch mostly brings recent ids. The ranges wrap around, which
+#: bounds the number of partitions whatever the ids are.
+BY_ID_RANGE = "pmod(event_id div 4000000, 1024)"
 
-    def _finished(self) -> Iterator[tuple[int, str]]:
-        """Each finished batch and its folder, newest first."""
-        names = finished_folders(self.spark, self.path)
-        for batch, attempts in groupby(names, key=lambda name: int(name.split("-")[0])):
-            yield batch, f"{self.path}/{next(attempts)}"
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{batch_id:010d}-{uuid.uuid4().hex[:8]}-{kind}")
+def by_hash(column: str, partitions: int = 16) -> str:
+    """Partitions for rows that are read or changed by one column's values."""
+    return f"pmod(xxhash64({column}), {partitions})"
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
 
+@dataclass(frozen=True)
+class AppendTable:
+    """An append-only table that stores each batch exactly once, as the partition ``batch_id``."""
 
-class AppendTable(_BatchFolders):
-    """An append-only table that stores each numbered batch exactly once."""
+    spark: SparkSession
+    path: str
+    schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch. A batch number already passed changes nothing."""
-        if batch_id > self.last_batch():
-            self._write(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id, "rows")
+        """Store a batch, unless it is there already."""
+        partition = f"{self.path}/batch_id={batch_id}"
+        if not files.exists(self.spark, partition):
+            attempt = f"{self.path}/_attempt-{uuid.uuid4().hex}"
+            rows.write.parquet(attempt)
+            files.publish(self.spark, attempt, partition)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._read([folder for _, folder in self._finished()]).drop("batch_id")
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return self.spark.read.schema(self.schema).parquet(*paths).drop("batch_id")
 
 
-@dataclass(frozen=True)
-class KeyedTable(_BatchFolders):
+@dataclass
+class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletions.
 
-    While the table is small, each upsert merges into a new snapshot of it. Once it is large, an
-    upsert writes only the changed rows and reads let each key's newest row win, so that a small
-    batch does not rewrite the table; the changes are merged when enough have piled up.
+    A batch reads and rewrites only the partitions that its keys fall in. Batches are numbered from
+    0, and ``versions/<batch>.json`` names the folder that holds each partition after that batch, so
+    no folder is ever listed.
 
     Attributes:
         keys: The columns that identify a row.
+        partition_by: SQL that gives a key's partition as an integer, of a bounded number.
         newest_by: The columns that rank a key's rows. Ties go to the later batch.
         deleted: A SQL condition that marks a row as the deletion of its key. Such rows are hidden
             but remembered, so that an older row arriving late cannot bring the key back.
-        large_bytes: The size from which a table counts as large.
-        max_pending: How many batches of changes a large table collects before merging them.
     """
 
+    spark: SparkSession
+    path: str
+    schema: str
     keys: Sequence[str]
+    partition_by: str
     newest_by: Sequence[str] = ()
     deleted: str = "false"
-    large_bytes: int = 256 * 2**20
-    max_pending: int = 16
+    _seen: int = field(default=-1, init=False, repr=False)
+
+    def last_batch(self) -> int:
+        """The latest finished batch, or -1; found in doubling steps from the last one seen."""
+        step = 1
+        while step:
+            if files.exists(self.spark, self._version_file(self._seen + step)):
+                self._seen, step = self._seen + step, 2 * step
+            else:
+                step //= 2
+        return self._seen
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Apply at most one changed row per key. A batch number already passed changes nothing."""
-        last = self.last_batch()
-        batch_id = last + 1 if batch_id is None else batch_id
-        if batch_id <= last:
-            return
-        changes = changes.selectExpr("*", f"{batch_id}L AS batch_id")
-        in_use = self._in_use()
-        if not in_use:
-            self._write(changes, batch_id, "snapshot")
-        elif self._merge_is_due(in_use):
-            self._write(self._newest(self._read(in_use).unionByName(changes)), batch_id, "snapshot")
-        else:
-            self._write(changes, batch_id, "changes")
+        ranking = [*self.newest_by, "batch_id"]
+        self._merge(changes, batch_id, lambda rows: newest(rows, ["part", *self.keys], ranking))
+
+    def accumulate(self, rows: DataFrame, combine: Mapping[str, str], batch_id: int) -> None:
+        """Fold at most one row per key into the stored ones, by an aggregate for each column."""
+        folds = [F.expr(f"{how}({n}) AS {n}") for n, how in {**combine, "batch_id": "max"}.items()]
+        self._merge(rows, batch_id, lambda both: both.groupBy("part", *self.keys).agg(*folds))
 
     def read(self, matching: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
         """The table's rows.
 
         Args:
-            matching: Values of some key columns; only rows that have them are resolved.
+            matching: Values of key columns that decide the partition; only their rows are read.
             as_of: Read the table as it was after this batch.
         """
-        in_use = self._in_use(as_of)
-        rows = self._read(in_use)
-        if matching is not None:
+        folders = self._folders(self.last_batch() if as_of is None else as_of)
+        if matching is None or not folders:
+            rows = self._read(folders, folders)
+        else:
+            rows = self._read(folders, self._partitions_of(matching))
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(in_use) > 1:
-            rows = self._newest(rows)
         return rows.where(f"({self.deleted}) IS NOT TRUE").drop("batch_id")
 
     def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one finished upsert stored, deletions included."""
-        folder = next(folder for batch, folder in self._finished() if batch == batch_id)
-        return self._read([folder]).where(f"batch_id = {batch_id}").drop("batch_id")
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current table no longer needs, for a retention job to expire."""
-        return sorted({folder for _, folder in self._finished()} - set(self._in_use()))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return newest(rows, self.keys, by=[*self.newest_by, "batch_id"])
-
-    def _merge_is_due(self, in_use: list[str]) -> bool:
-        snapshot, *pending = in_use
-        is_small = folder_bytes(self.spark, snapshot) < self.large_bytes
-        return is_small or len(pending) >= self.max_pending
-
-    def _in_use(self, as_of: int | None = None) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        folders = []
-        for batch, folder in self._finished():
-            if as_of is None or batch <= as_of:
-                folders.insert(0, folder)
-                if folder.endswith("-snapshot"):
-                    break
-        return folders
+        """The rows that one finished batch stored, deletions included."""
+        before, after = self._folders(batch_id - 1), self._folders(batch_id)
+        rewritten = [part for part, folder in after.items() if folder != before.get(part)]
+        return self._read(after, rewritten).where(f"batch_id = {batch_id}").drop("batch_id")
+
+    def folders_in_use(self) -> list[str]:
+        """The partitions of the current table. A retention job may expire all other ones."""
+        folders = self._folders(self.last_batch())
+        return self._paths(folders, folders)
+
+    def _merge(self, changes: DataFrame, batch_id: int | None, merge: Callable) -> None:
+        last = self.last_batch()
+        if batch_id is not None and batch_id > last + 1:
+            raise ValueError(f"{self.path} lacks the batches from {last + 1} to {batch_id - 1}")
+        if batch_id is not None and batch_id <= last:
+            return
+        folders, folder = self._folders(last), f"{last + 1:010d}-{uuid.uuid4().hex[:8]}"
+        with reused(changes.selectExpr("*", f"{last + 1}L AS batch_id")) as batch:
+            touched = self._partitions_of(batch)
+            rows = self._read(folders, touched).unionByName(batch)
+            rows = rows.selectExpr("*", f"{self.partition_by} AS part").repartition("part")
+            merge(rows).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        self._commit(last + 1, folders | dict.fromkeys(touched, folder))
+
+    def _commit(self, batch_id: int, folders: Mapping[str, str]) -> None:
+        attempt = f"{self.path}/versions/_attempt-{uuid.uuid4().hex}"
+        version = {"partition_by": self.partition_by, "folders": folders}
+        files.write_small_file(self.spark, attempt, json.dumps(version))
+        files.publish(self.spark, attempt, self._version_file(batch_id))
+
+    def _version_file(self, batch_id: int) -> str:
+        return f"{self.path}/versions/{batch_id}.json"
+
+    def _folders(self, batch_id: int) -> dict[str, str]:
+        if batch_id < 0:
+            return {}
+        version = json.loads(files.read_small_file(self.spark, self._version_file(batch_id)))
+        if version["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {version['partition_by']}")
+        return version["folders"]
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [str(part) for (part,) in rows.selectExpr(self.partition_by).distinct().collect()]
+
+    def _paths(self, folders: Mapping[str, str], partitions: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{folders[p]}/part={p}" for p in partitions if p in folders]
+
+    def _read(self, folders: Mapping[str, str], partitions: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, batch_id bigint")
+        return reader.parquet(*self._paths(folders, partitions))

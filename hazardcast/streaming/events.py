@@ -9,25 +9,28 @@ from hazardcast.functions.dates import parse_day
 from hazardcast.operators.cleaning import scoped_events
 from hazardcast.operators.panel import KINDS, daily_panel
 from hazardcast.operators.revisions import newest
-from hazardcast.sources.stored import AppendTable, KeyedTable
-from hazardcast.streaming.job import STATE_ON_DISK, StreamJob, reused
+from hazardcast.sources.stored import BY_ID_RANGE, BY_MONTH, AppendTable, KeyedTable, by_hash
+from hazardcast.streaming.job import STATE_ON_DISK, StreamJob
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import reused
 
 
-def panel_table(spark: SparkSession, path: str) -> KeyedTable:
+def panel_table(spark: SparkSession, path: str, partition_by: str) -> KeyedTable:
     """A stored daily panel."""
     schema = "unit string, day date, weekday int, incidents bigint, observations bigint"
-    return KeyedTable(spark, path, schema, keys=["unit", "day"])
+    return KeyedTable(spark, path, schema, ["unit", "day"], partition_by)
 
 
 class DailyCounts(StreamJob):
     """Keep the table ``panel`` of daily incidents and observations current as events arrive.
 
-    The stream's state is one row per unit and day, and each batch upserts the days it changed.
+    The stream's state is one row per unit and day, and each batch rewrites the months it changed.
     """
 
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str, study: Study = FORECAST):
-        super().__init__(folder, panel_table(spark, f"{folder}/panel"))
+        super().__init__(folder, panel_table(spark, f"{folder}/panel", BY_MONTH))
         self.study = study
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ class CurrentEvents(StreamJob):
             event_kind string, event_classification string, deleted boolean
         """
         table = KeyedTable(
-            spark, f"{folder}/reports", schema, ["event_id"], ["revision"], deleted="deleted"
+            spark, f"{folder}/reports", schema, ["event_id"], BY_ID_RANGE, ["revision"], "deleted"
         )
         super().__init__(folder, table)
 
@@ -89,7 +92,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 class LateReports(StreamJob):
     """Watch for reports and edits that arrive so late that forecasts have already used their day.
 
-    Each late row is written once to ``late_rows``, and the result tallies them per unit. A copy can
+    Each late row is written once to ``late_rows``, and ``tallies`` counts them per unit. A copy can
     come at any time, so the stream remembers every revision it has seen.
     """
 
@@ -103,7 +106,8 @@ class LateReports(StreamJob):
             longest_delay int
         """
         rows = "event_id bigint, revision int, unit string, day date, event_kind string, delay int"
-        super().__init__(folder, AppendTable(spark, f"{folder}/tallies", tallies))
+        table = KeyedTable(spark, f"{folder}/tallies", tallies, ["unit"], by_hash("unit"))
+        super().__init__(folder, table)
         self.late_rows = AppendTable(spark, f"{folder}/late_rows", rows)
         self.is_late, self.study = f"delay > {max_delay}", study
 
@@ -127,15 +131,5 @@ class LateReports(StreamJob):
                 F.expr(f"count_if({self.is_late} AND {KINDS['incidents']}) AS late_incidents"),
                 F.expr("max(delay) AS longest_delay"),
             )
-            self.table.append(tallies, batch_id)
-
-    def result(self) -> DataFrame:
-        counts = ("reports", "late_reports", "late_incidents")
-        return (
-            self.table.read()
-            .groupBy("unit")
-            .agg(
-                *(F.expr(f"sum({name}) AS {name}") for name in counts),
-                F.expr("max(longest_delay) AS longest_delay"),
-            )
-        )
+            sums = dict.fromkeys(("reports", "late_reports", "late_incidents"), "sum")
+            self.table.accumulate(tallies, {**sums, "longest_delay": "max"}, batch_id)

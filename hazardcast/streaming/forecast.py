@@ -12,10 +12,11 @@ from hazardcast.operators.panel import daily_panel
 from hazardcast.operators.windows import latest_features, with_label_end
 from hazardcast.plans.features import model_rows
 from hazardcast.sources.results import save_table
-from hazardcast.sources.stored import KeyedTable
+from hazardcast.sources.stored import KeyedTable, by_hash
 from hazardcast.streaming.events import panel_table
-from hazardcast.streaming.job import StreamJob, reused
+from hazardcast.streaming.job import STATE_ON_DISK, StreamJob
 from hazardcast.study import FORECAST, Study
+from hazardcast.workspace import reused
 
 
 def save_ridge_models(
@@ -32,14 +33,26 @@ class LiveForecast(StreamJob):
 
     A late report can add a day anywhere in a unit's history and so shift all its windows. So each
     batch updates the stored ``panel`` and rescores the units it touched from there. The models at
-    ``models_path`` are only read; a unit without one gets no prediction.
+    ``models_path`` are only read; a unit without one gets no prediction. Both tables deal the units
+    into ``partitions``, and a batch reads only those of its own units.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, models_path: str, study: Study = FORECAST):
+    settings = STATE_ON_DISK
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        models_path: str,
+        study: Study = FORECAST,
+        partitions: int = 16,
+    ):
         sums = "".join(f"{name} bigint, " for name in study.predictors[1:])
         schema = f"unit string, day date, weekday int, {sums} prediction double"
-        super().__init__(folder, KeyedTable(spark, f"{folder}/forecasts", schema, keys=["unit"]))
-        self.panel = panel_table(spark, f"{folder}/panel")
+        by_unit = by_hash("unit", partitions)
+        forecasts = KeyedTable(spark, f"{folder}/forecasts", schema, ["unit"], by_unit)
+        super().__init__(folder, forecasts)
+        self.panel = panel_table(spark, f"{folder}/panel", by_unit)
         self.models, self.study = spark.read.parquet(models_path), study
 
     def transform(self, stream: DataFrame) -> DataFrame:

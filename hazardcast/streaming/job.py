@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazardcast.session import temporary_settings
-from hazardcast.sources.stored import AppendTable, KeyedTable
+from hazardcast.sources.stored import KeyedTable
 
-#: Settings for a job whose state grows with the reports and so cannot live on the JVM heap.
+#: Settings for a job whose state grows with the data and so cannot live on the JVM heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +31,7 @@ class StreamJob(ABC):
     #: Session settings that the job's query needs.
     settings: Mapping[str, str] = {}
 
-    def __init__(self, folder: str, table: AppendTable | KeyedTable):
+    def __init__(self, folder: str, table: KeyedTable):
         """``table`` is the one that :meth:`store` writes last."""
         self.folder, self.table = folder, table
 
@@ -75,13 +74,3 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"The checkpoint in {self.folder} is older than the tables there")
-
-
-@contextmanager
-def reused(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch while several writes read it. A lost copy is simply computed again."""
-    batch.persist()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()

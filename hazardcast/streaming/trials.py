@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardcast.sources.stored import KeyedTable
+from hazardcast.sources.stored import KeyedTable, by_hash
 from hazardcast.sources.trial_log import parse_trials
 from hazardcast.streaming.job import StreamJob
 
@@ -24,7 +24,8 @@ class TrialLeaderboard(StreamJob):
             unit string, model_type string, horizon int,
             trials bigint, best_r2 double, best_predictors string
         """
-        super().__init__(folder, KeyedTable(spark, f"{folder}/leaders", schema, _KEYS))
+        leaders = KeyedTable(spark, f"{folder}/leaders", schema, _KEYS, by_hash("unit"))
+        super().__init__(folder, leaders)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +17,8 @@ from hazardcast.sources.results import save_table
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without it and gets a temporary folder.
+    Only a session on a single machine may do without it. It gets a temporary folder of its own,
+    which lasts as long as the program.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -21,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="hazardcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,3 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: half the size, for rows as many as the log's."""
     return save_table(rows, job_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def reused(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch while several writes read it. A lost copy is simply computed again."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()

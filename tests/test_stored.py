@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from hazardcast.plans.forecast_log import latest_forecasts, merge_forecasts
 from hazardcast.plans.refresh import StoredPanel, refresh_panel
 from hazardcast.plans.sql import statement
+from hazardcast.sources import files
 from hazardcast.sources.stored import AppendTable, KeyedTable
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, day, event, frame, rows_of, run_sql, write_tables
@@ -16,11 +17,11 @@ from tests.support import assert_same_rows, day, event, frame, rows_of, run_sql,
 SCHEMA = "key string, version int, value int"
 
 
-@pytest.fixture(params=["small", "large"])
-def table(spark, tmp_path, request):
-    """The same table, once rewritten by every upsert and once collecting its changes."""
-    small = KeyedTable(spark, str(tmp_path / "t"), SCHEMA, ["key"], ["version"], "value IS NULL")
-    return small if request.param == "small" else replace(small, large_bytes=0, max_pending=2)
+@pytest.fixture
+def table(spark, tmp_path):
+    """A table in which each first letter of a key is a partition."""
+    path = str(tmp_path / "t")
+    return KeyedTable(spark, path, SCHEMA, ["key"], "ascii(key)", ["version"], "value IS NULL")
 
 
 def upsert(table, *rows, batch_id=None):
@@ -38,13 +39,54 @@ def test_upserts_insert_update_and_delete(table):
     assert rows_of(table.read(as_of=0)) == [("a", 1, 10), ("b", 2, 20), ("c", 1, 30)]
     assert rows_of(table.read(matching=table.spark.sql("SELECT 'a' AS key"))) == [("a", 2, 11)]
     assert rows_of(table.changes(3)) == [("d", 1, 41)]
-    assert len(table.superseded_folders()) == (4 if table.large_bytes else 3)
+    assert len(table.folders_in_use()) == 4
 
 
-def test_a_repeated_batch_number_is_skipped(table):
-    upsert(table, ("a", 1, 10), batch_id=5)
-    upsert(table, ("a", 2, 99), batch_id=5)
+def test_a_repeated_batch_is_skipped_and_a_gap_refused(table):
+    upsert(table, ("a", 1, 10), batch_id=0)
+    upsert(table, ("a", 2, 99), batch_id=0)
     assert rows_of(table.read()) == [("a", 1, 10)]
+    with pytest.raises(ValueError, match="lacks the batches from 1 to 4"):
+        upsert(table, ("a", 2, 99), batch_id=5)
+
+
+def test_a_one_key_batch_reads_and_rewrites_only_its_own_partition(table, tmp_path):
+    upsert(table, ("a", 1, 10), ("ab", 1, 15), ("b", 1, 20), ("c", 1, 30))
+    before = set(tmp_path.rglob("*.parquet"))
+    # The other partitions are corrupted on purpose, so that reading them would fail.
+    for path in before:
+        if path.parent.name != "part=97":
+            path.write_bytes(b"unreadable")
+    upsert(table, ("a", 2, 11))
+    assert [path.parent.name for path in set(tmp_path.rglob("*.parquet")) - before] == ["part=97"]
+    keys = table.spark.sql("SELECT explode(array('a', 'ab')) AS key")
+    assert rows_of(table.read(matching=keys)) == [("a", 2, 11), ("ab", 1, 15)]
+
+
+def test_finding_the_table_costs_no_more_after_many_batches(table, tmp_path, monkeypatch):
+    probes = []
+    monkeypatch.setattr(files, "exists", lambda *a, real=files.exists: probes.append(a) or real(*a))
+
+    def cost(action):
+        probes.clear()
+        action()
+        return len(probes)
+
+    upsert(table, ("a", 1, 10))
+    early = cost(lambda: upsert(table, ("a", 2, 11)))
+    versions = tmp_path / "t" / "versions"
+    for batch_id in range(2, 5000):
+        (versions / f"{batch_id}.json").write_text((versions / "1.json").read_text())
+    reopened = replace(table)
+    assert cost(lambda: upsert(reopened, ("a", 3, 12))) < 60
+    assert cost(lambda: upsert(reopened, ("a", 4, 13))) == early
+    assert (reopened.last_batch(), rows_of(reopened.read())) == (5001, [("a", 4, 13)])
+
+
+def test_a_table_keeps_the_partitioning_it_was_made_with(table):
+    upsert(table, ("a", 1, 10))
+    with pytest.raises(ValueError, match="is partitioned by ascii"):
+        replace(table, partition_by="length(key)").read()
 
 
 def test_a_failed_upsert_leaves_the_table_usable(table):
@@ -61,8 +103,8 @@ def test_a_failed_upsert_leaves_the_table_usable(table):
 
 def test_appends_happen_once_and_unfinished_ones_are_ignored(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.range(9).write.options(**unmarked).parquet(str(tmp_path / "0000000001-stopped-rows"))
+    spark.range(9).write.parquet(str(tmp_path / "_attempt-stopped"))
+    assert rows_of(table.read()) == []
     for batch_id in (0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert rows_of(table.read()) == [(0,), (1,)]
@@ -99,24 +141,19 @@ def test_a_scheduled_refresh_reads_only_recent_arrivals(spark, tmp_path):
     assert [row.incidents for row in counts] == [1, 2]
 
 
-@pytest.mark.parametrize("large_bytes", [0, 2**30])
 def test_a_merge_that_stops_between_its_tables_is_completed(
-    spark, awkward_data, tmp_path, monkeypatch, large_bytes
+    spark, awkward_data, tmp_path, monkeypatch
 ):
     events = awkward_tables()["safety_events"]
     batches = [frame(spark, "safety_events", events[start::3]) for start in range(3)]
     stored = StoredPanel(spark, str(tmp_path))
-    stored.reports = replace(stored.reports, large_bytes=large_bytes)
-    stored.panel = replace(stored.panel, large_bytes=large_bytes)
     stored.merge(batches[0])
 
-    def stop_before_the_panel(table, *arguments, proceed=KeyedTable.upsert):
-        if table is stored.panel:
-            raise InterruptedError
-        proceed(table, *arguments)
+    def stop_before_the_panel(*arguments):
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop_before_the_panel)
+        patch.setattr(stored.panel, "accumulate", stop_before_the_panel)
         stored.merge(batches[1])
     stored.merge(batches[2])
     stored.merge(batches[2])
