@@ -1,4 +1,4 @@
-"""Calendar days from free-text date fields."""
+"""Calendar days and times from free-text date fields."""
 
 from __future__ import annotations
 
@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 _YEAR_FIRST = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4})\z"
 
+# A date, then maybe H:mm with optional seconds.
+_DATE_AND_TIME = r"\A([^ T]+)(?:[ T](\d\d?:\d\d(?::\d\d(?:\.\d+)?)?))?\z"
+
+
+def _day_of(token: Column) -> Column:
+    return (
+        F.when(token.rlike(_YEAR_FIRST), token)
+        .when(token.rlike(_MONTH_FIRST), F.regexp_replace(token, _MONTH_FIRST, "$3-$1-$2"))
+        .try_cast("date")
+    )
+
 
 def parse_day(column: str, strict: bool = False) -> Column:
     """The date that stands before a text's first space; any time after it is ignored.
@@ -16,18 +27,19 @@ def parse_day(column: str, strict: bool = False) -> Column:
     Text without such a date gives null, or fails the job if ``strict``. Null stays null in both
     modes. The result depends on neither the session's time zone nor its parser policy.
     """
-    token = F.substring_index(column, " ", 1)
-    day = (
-        F.when(token.rlike(_YEAR_FIRST), token)
-        .when(token.rlike(_MONTH_FIRST), F.regexp_replace(token, _MONTH_FIRST, "$3-$1-$2"))
-        .try_cast("date")
-    )
+    day = _day_of(F.substring_index(column, " ", 1))
     if not strict:
         return day
     failure = F.raise_error(F.concat(F.lit(f"Unreadable date in {column}: "), column))
     return F.coalesce(day, F.when(F.isnotnull(column), failure))
 
 
+def parse_time(column: str) -> Column:
+    """A date in either layout with its time of day, midnight if it has none; else null."""
+    day, time = (F.regexp_extract(column, _DATE_AND_TIME, group) for group in (1, 2))
+    return F.concat(_day_of(day).cast("string"), F.lit(" "), time).try_cast("timestamp_ntz")
+
+
 def previous_month_end(column: str) -> Column:
     """The last day of the calendar month before a date's own."""
     return F.date_sub(F.trunc(column, "month"), 1)

@@ -103,16 +103,22 @@ def fit_predict(
     train: str,
     score: str = "true",
     keep: Sequence[str] = (),
+    summarise: bool = False,
 ) -> DataFrame:
     """Fit each group's model to its ``train`` rows and return its ``score`` rows, predicted.
 
     Both are SQL conditions, and incomplete rows are never trained on. One model gives the column
     ``prediction``; several give a column each. A prediction is null where a predictor is null or
     the group has no training row. ``train_rows`` counts the rows that the group was fitted to.
-    Of the input, the keys, ``day``, the label and the ``keep`` columns are returned.
+    Of the input, the keys, ``day``, the label and the ``keep`` columns are returned. With
+    ``summarise``, each group's first row also has the summary of the fit behind ``prediction``.
     """
     models = {"prediction": models} if isinstance(models, Model) else dict(models)
     columns = [*design.keys, "day", design.label, *keep]
+    summary = models["prediction"].summary if summarise else {}
+    added = {**dict.fromkeys(models, "double"), "train_rows": "bigint", **summary}
+    added = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in added.items()))
+    summary_fields = [field for field in to_arrow_schema(added) if field.name in summary]
 
     def predict(group):
         group = group.sort_by("day")
@@ -121,14 +127,19 @@ def fit_predict(
         unseen = x[scoring]
         known = ~np.isnan(unseen).any(axis=1) & training.any()
         result = group.select(columns).filter(scoring)
-        for name, model in models.items():
+        fits = {name: models[name].fit(x[training], y[training]) for name in models if known.any()}
+        for name in models:
             values = np.zeros(len(unseen))
-            if known.any():
-                values[known] = model.fit(x[training], y[training]).predict(unseen[known])
+            if fits:
+                values[known] = fits[name].predict(unseen[known])
             result = result.append_column(name, pa.array(values, mask=~known))
-        return result.append_column("train_rows", pa.array(np.full(len(unseen), training.sum())))
+        result = result.append_column("train_rows", pa.array(np.full(len(unseen), training.sum())))
+        for field in summary_fields:
+            cells = [getattr(fits["prediction"], field.name)] if fits else []
+            cells += [None] * (len(unseen) - len(cells))
+            result = result.append_column(field, pa.array(cells, field.type))
+        return result
 
-    added = "".join(f"`{name}` double, " for name in models) + "train_rows bigint"
     marked = design.pack(
         rows,
         design.label,
@@ -136,7 +147,7 @@ def fit_predict(
         f"(({train}) AND {design.complete}) IS TRUE AS _train",
         f"({score}) IS TRUE AS _score",
     )
-    output = StructType([*marked.schema[: len(columns)], *StructType.fromDDL(added)])
+    output = StructType([*marked.schema[: len(columns)], *added])
     return marked.groupBy(*design.keys).applyInArrow(predict, output)
 
 

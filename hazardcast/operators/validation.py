@@ -16,13 +16,20 @@ _CANDIDATE = "struct<place: int, model_type: string, prediction: double>"
 
 
 def holdout_forecast(
-    split: DataFrame, design: Design, model: Model, keep: Sequence[str] = ()
+    split: DataFrame,
+    design: Design,
+    model: Model,
+    keep: Sequence[str] = (),
+    summarise: bool = False,
 ) -> DataFrame:
     """Predict every row, labelled or not, from its group's training side alone."""
-    return fit_predict(split, design, model, train="side = 'train'", keep=["side", *keep])
+    keep = ["side", *keep]
+    return fit_predict(split, design, model, "side = 'train'", keep=keep, summarise=summarise)
 
 
-def out_of_fold(folded: DataFrame, design: Design, model: Model, folds: int) -> DataFrame:
+def out_of_fold(
+    folded: DataFrame, design: Design, model: Model, folds: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """Predict each row with the model fitted to its group's other folds.
 
     ``cv_r2``, repeated on a group's rows, is the unweighted mean R-squared of the folds whose
@@ -34,7 +41,7 @@ def out_of_fold(folded: DataFrame, design: Design, model: Model, folds: int) ->
         model,
         train="fold <> held_out",
         score="fold = held_out",
-        keep=["fold"],
+        keep=["fold", *keep],
     )
     group = f"PARTITION BY {', '.join(design.keys)}"
     error = f"avg(pow(prediction - {design.label}, 2)) OVER ({group}, fold)"
@@ -44,7 +51,7 @@ def out_of_fold(folded: DataFrame, design: Design, model: Model, folds: int) ->
         "*", f"if({opens_fold}, 1 - try_divide({error}, {variance}), NULL) AS fold_r2"
     )
     columns = [*design.keys, "day", "fold", design.label, "prediction"]
-    return scored.selectExpr(*columns, f"avg(fold_r2) OVER ({group}) AS cv_r2")
+    return scored.selectExpr(*columns, f"avg(fold_r2) OVER ({group}) AS cv_r2", *keep)
 
 
 def cross_validate(folded: DataFrame, design: Design, model: Model, folds: int) -> DataFrame:
@@ -75,17 +82,21 @@ def scorecard(
     """Per group, the model's test error beside the baseline's, and its cross-validated R-squared.
 
     The test side is treated as fold 0, which no model trains on, so the final fit and the fold
-    fits run in one stage.
+    fits run in one stage. If ``split`` is a :func:`holdout_forecast` already, its ``prediction``
+    is used and only the folds are fitted.
     """
-    per_fold = design.per("held_out")
+    per_fold, is_forecast = design.per("held_out"), "prediction" in split.columns
     predicted = fit_predict(
-        for_each_fold(split.where("side <> 'unused'"), folds, first=0),
+        for_each_fold(split.where("side <> 'unused'"), folds, first=int(is_forecast)),
         per_fold,
         model,
         train="fold <> held_out",
         score="coalesce(fold, 0) = held_out",
         keep=[baseline],
     )
+    if is_forecast:
+        tested = split.where("side = 'test'").withColumn("held_out", F.lit(0))
+        predicted = predicted.union(tested.select(predicted.columns))
     scores = predicted.groupBy(*per_fold.keys).agg(
         F.expr("count(*) AS scored"),
         mae(baseline, design.label).alias("baseline_mae"),
@@ -119,7 +130,12 @@ def held_out_pairs(forecast: DataFrame, design: Design, baseline: str) -> DataFr
 
 def ranked_importances(split: DataFrame, design: Design, forest: Model) -> DataFrame:
     """Each predictor's share of the training error that the group's forest removes, ranked."""
-    shares = fit_models(split.where("side = 'train'"), design, forest).selectExpr(
+    return rank_importances(fit_models(split.where("side = 'train'"), design, forest), design)
+
+
+def rank_importances(summaries: DataFrame, design: Design) -> DataFrame:
+    """One ranked row per predictor from the ``importances`` of each group's forest."""
+    shares = summaries.selectExpr(
         *design.keys, f"explode({by_predictor(design, 'importances')}) AS (feature, importance)"
     )
     order = f"PARTITION BY {', '.join(design.keys)} ORDER BY importance DESC, feature"

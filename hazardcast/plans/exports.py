@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from hazardcast.functions.dates import parse_day
+from hazardcast.functions.dates import parse_day, parse_time
 from hazardcast.models import Forest
 from hazardcast.operators.fitting import Design, spread
 from hazardcast.operators.panel import daily_panel
@@ -18,14 +19,14 @@ from hazardcast.operators.splits import with_holdout
 from hazardcast.operators.validation import (
     held_out_pairs,
     holdout_forecast,
-    ranked_importances,
+    rank_importances,
     scorecard,
 )
 from hazardcast.operators.windows import build_features
 from hazardcast.plans.events import source_extract
 from hazardcast.plans.forecasts import forecast_timeline, latest_outlook
 from hazardcast.session import temporary_settings
-from hazardcast.sources.export import WIDE_ROWS, ExportLayout
+from hazardcast.sources.export import QUARANTINE_COLUMNS, WIDE_ROWS, ExportLayout
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.results import save_table, save_tables
 from hazardcast.sources.tables import SCHEMAS, read_table, table_path
@@ -74,7 +75,10 @@ _MAIN_COLUMNS = (
 )
 
 # Columns of the event log that no count, forecast or search reads, and an export may lack.
-_OPTIONAL_COLUMNS = ("incident_description", "asset_id", "distance_ft", "created_by", "received_at")
+_OPTIONAL_COLUMNS = ("incident_description", "asset_id", "distance_ft", "created_by")
+
+# Columns without which a row has no place in the event log.
+_NEVER_NULL = ("event_id", "revision", "received_at")
 
 
 def _pick(layout: ExportLayout, columns: Iterable[str]) -> list[str]:
@@ -82,28 +86,54 @@ def _pick(layout: ExportLayout, columns: Iterable[str]) -> list[str]:
 
 
 def _announce(quarantine: DataFrame) -> None:
-    if records := quarantine.count():
-        logger.warning("%d export records could not be loaded and were quarantined", records)
+    for reason, records in quarantine.groupBy("reason").count().collect():
+        logger.warning("%d export records were quarantined: %s", records, reason)
+
+
+def _records(
+    spark: SparkSession, files: RecordFiles, header_path: str
+) -> tuple[DataFrame, ExportLayout]:
+    layout = ExportLayout.from_file(spark, header_path)
+    return files.read(spark, layout.record_ending), layout
+
+
+def _sorted_out(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read classified records once, and return the loaded ones and the quarantine."""
+    rejected_text = F.expr("if(reason IS NULL, NULL, record_text)")
+    rows = scratch_table(classified.withColumn("record_text", rejected_text))
+    loaded = rows.where("reason IS NULL").drop("record_text", "reason")
+    return loaded, rows.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
 def _typed(field: StructField) -> Column:
-    """A text column as the field's type. A time written month first keeps at least its day."""
-    value = F.col(field.name).try_cast(field.dataType)
     if isinstance(field.dataType, TimestampNTZType):
-        return F.coalesce(value, parse_day(field.name).cast(field.dataType))
-    return value
+        return parse_time(field.name)
+    return F.col(field.name).try_cast(field.dataType)
 
 
-def as_event_log(records: DataFrame, layout: ExportLayout) -> DataFrame:
-    """An export's loadable records under the event log's names and types.
+def as_event_log(records: DataFrame, layout: ExportLayout) -> tuple[DataFrame, DataFrame]:
+    """An export's records under the event log's names and types, and the quarantine.
 
-    An optional field that the export lacks, or a number or time that cannot be read, is null.
+    No value is silently lost. A record with a number or time that cannot be read is quarantined as
+    ``unreadable_<column>``, and one without id, revision or arrival time as ``missing_<column>``.
+    The two tables and the empty records add up to the input.
     """
     schema = StructType.fromDDL(SCHEMAS["safety_events"])
     absent = [name for name in _OPTIONAL_COLUMNS if EXPORT_NAMES[name] not in layout.names]
-    present = _pick(layout, (name for name in schema.names if name not in absent))
-    texts = layout.load(records).selectExpr(*present, *(f"string(NULL) AS {n}" for n in absent))
-    return texts.select(*(_typed(field).alias(field.name) for field in schema))
+    texts = layout.classify(records).selectExpr(
+        *_pick(layout, (name for name in schema.names if name not in absent)),
+        *(f"string(NULL) AS {name}" for name in absent),
+        *QUARANTINE_COLUMNS,
+    )
+    faults = [f"if({name} IS NULL, 'missing_{name}', NULL)" for name in _NEVER_NULL] + [
+        f"if({name} IS NOT NULL AND typed.{name} IS NULL, 'unreadable_{name}', NULL)"
+        for name in schema.names
+        if not isinstance(schema[name].dataType, StringType)
+    ]
+    typed = texts.withColumn("typed", F.struct(*(_typed(f).alias(f.name) for f in schema)))
+    reason = f"coalesce(reason, {', '.join(faults)}) AS reason"
+    events, rejected = _sorted_out(typed.selectExpr("typed.*", "file_name", "record_text", reason))
+    return events.drop("file_name"), rejected
 
 
 def import_event_log(
@@ -113,10 +143,9 @@ def import_event_log(
 
     Records that cannot be loaded are stored beside it as ``quarantine``.
     """
-    layout, records = ExportLayout.from_file(spark, header_path), files.read(spark)
-    events = save_table(as_event_log(records, layout), table_path(data_dir, "safety_events"))
-    _announce(save_table(layout.quarantine(records), table_path(data_dir, "quarantine")))
-    return events
+    events, quarantine = as_event_log(*_records(spark, files, header_path))
+    _announce(save_table(quarantine, table_path(data_dir, "quarantine")))
+    return save_table(events, table_path(data_dir, "safety_events"))
 
 
 def ingest_export(
@@ -127,9 +156,8 @@ def ingest_export(
     The table has every field of the export as text. The result shows its main ones under the event
     log's names, and the job fails before writing anything if the header lacks one of those.
     """
-    layout = ExportLayout.from_file(spark, header_path)
+    records, layout = _records(spark, files, header_path)
     shown = _pick(layout, _MAIN_COLUMNS)
-    records = files.read(spark)
     tables = {"events": layout.load(records), "quarantine": layout.quarantine(records)}
     with temporary_settings(spark, WIDE_ROWS):
         stored = save_tables(tables, output_dir)
@@ -148,54 +176,50 @@ def forecast_from_export(
 
     The output folder receives these tables:
 
-    - ``events``, ``quarantine`` and ``unreadable_dates``: what was read, and what could not be;
+    - ``quarantine``, ``unreadable_dates`` and ``missing_dates``: what could not be counted;
     - ``scorecard``: cross-validated R-squared, and the test errors of forest and naive forecast;
     - ``measured_vs_predicted``: the test days;
     - ``importances``: the predictors, ranked;
     - ``timeline``: the forecast for every day, including the latest, unlabelled ones.
     """
-    layout = ExportLayout.from_file(spark, header_path)
-    fields = _pick(layout, study.counted_columns)
-    records = files.read(spark)
-    loaded = layout.load(records).selectExpr("file_name", *fields)
-    events = save_table(loaded, f"{output_dir}/events")
+    records, layout = _records(spark, files, header_path)
+    fields = [*_pick(layout, study.counted_columns), *QUARANTINE_COLUMNS]
+    events, quarantine = _sorted_out(layout.classify(records).selectExpr(*fields))
+    undated = (
+        events.where(parse_day(study.day_column).isNull())
+        .groupBy("file_name", F.col(study.day_column).alias("date_text"))
+        .agg(F.expr("count(*) AS records"))
+    )
 
     design, forest = Design.of(study), Forest(study.trees, study.seed)
     split = with_holdout(build_features(spread(daily_panel(events, study)), study), design, study)
-    forecast = materialize(holdout_forecast(split, design, forest, ["fold", *design.predictors]))
-    stored_split = spread(forecast)
+    keep = ["fold", *design.predictors]
+    forecast = materialize(holdout_forecast(split, design, forest, keep, summarise=True))
     reports = {
-        "scorecard": scorecard(stored_split, design, forest, study.folds, study.baseline),
-        "importances": ranked_importances(stored_split, design, forest),
+        "scorecard": scorecard(spread(forecast), design, forest, study.folds, study.baseline),
+        "importances": rank_importances(forecast.where("importances IS NOT NULL"), design),
         "measured_vs_predicted": held_out_pairs(forecast, design, study.baseline),
         "timeline": forecast_timeline(forecast, study),
-        "quarantine": layout.quarantine(records),
-        "unreadable_dates": _unreadable_dates(events, study.day_column),
+        "quarantine": quarantine,
+        "unreadable_dates": undated.where("date_text IS NOT NULL"),
+        "missing_dates": undated.where("date_text IS NULL").drop("date_text"),
     }
     _announce(save_tables(reports, output_dir)["quarantine"])
     return latest_outlook(forecast, study)
 
 
-def _unreadable_dates(events: DataFrame, column: str) -> DataFrame:
-    """Per file, the date texts that hold no day and how many records have each."""
-    undated = events.where(parse_day(column).isNull())
-    return undated.groupBy("file_name", F.expr(f"{column} AS date_text")).agg(
-        F.expr("count(*) AS records")
-    )
-
-
 def extract_daily_counts(
-    spark: SparkSession, data_dir: str, study: Study = ALL_TYPES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = replace(ALL_TYPES, excluded_units=()),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Write the analysis extract, load its files as a recipient would, and count them per day.
 
-    Each live report counts once here, where the panels of the raw log count every delivery.
+    Each live report of any unit counts once here, where the panels of the raw log count every
+    delivery. Only reports without a unit or a day are left out.
     """
-    folder = job_folder(spark, "extract_daily_counts", output_dir)
-    source_extract(spark, data_dir, folder)
-    layout = ExportLayout.from_file(spark, f"{folder}/extract_header.csv")
-    loaded = layout.load(RecordFiles(f"{folder}/extract").read(spark))
-    return daily_panel(scratch_table(loaded.selectExpr(*study.counted_columns)), study)
+    return daily_panel(source_extract(spark, data_dir, output_dir), study)
 
 
 def archived_layout(spark: SparkSession, data_dir: str) -> ExportLayout:
@@ -205,10 +229,15 @@ def archived_layout(spark: SparkSession, data_dir: str) -> ExportLayout:
     return ExportLayout.from_text(first.file_text if first else "")
 
 
-def export_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived export under the event log's names and types."""
-    records = read_table(spark, data_dir, "export_records")
-    return as_event_log(records, archived_layout(spark, data_dir))
+def export_event_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read the archived export as :func:`as_event_log` does, and store its ``quarantine``."""
+    records = read_table(spark, data_dir, "export_records").drop("record_id")
+    events, quarantine = as_event_log(records, archived_layout(spark, data_dir))
+    folder = job_folder(spark, "export_event_log", output_dir)
+    _announce(save_table(quarantine, f"{folder}/quarantine"))
+    return events
 
 
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

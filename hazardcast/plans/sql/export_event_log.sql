@@ -19,10 +19,18 @@ SELECT TRY_CAST(f['_id'] AS BIGINT) AS event_id,
        TRY_CAST(f['assetId'] AS BIGINT) AS asset_id,
        TRY_CAST(f['distanceFt'] AS DOUBLE) AS distance_ft,
        f['createdBy'] AS created_by,
-       TRY_CAST(f['deletedDate'] AS TIMESTAMP) AS deleted_date,
-       TRY_CAST(f['receivedAt'] AS TIMESTAMP) AS received_at
+       try_strptime(f['deletedDate'], [
+           '%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%m/%d/%Y %H:%M', '%m/%d/%Y'
+       ]) AS deleted_date,
+       try_strptime(f['receivedAt'], [
+           '%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%m/%d/%Y %H:%M', '%m/%d/%Y'
+       ]) AS received_at
 FROM (
     SELECT map(names, list_resize(fields, len(names))) AS f
     FROM parsed_export
     WHERE outcome = 'loaded'
 )
+WHERE event_id IS NOT NULL AND revision IS NOT NULL AND received_at IS NOT NULL
+  AND (asset_id IS NULL) = (f['assetId'] IS NULL)
+  AND (distance_ft IS NULL) = (f['distanceFt'] IS NULL)
+  AND (deleted_date IS NULL) = (f['deletedDate'] IS NULL)

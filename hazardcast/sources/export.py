@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from hazardcast.functions.csv_text import ends_in_quotes, fits_in, has_fields
 from hazardcast.functions.names import column_names, sql_text
 from hazardcast.sources.csv_files import QUOTING
+from hazardcast.sources.records import STANDARD_ENDING
 
 # The ways in which exports spell a missing value. "None" is a real value.
 NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "NaN", "nan")
@@ -21,7 +23,8 @@ NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "NaN", "nan")
 #: long for the JVM to compile, which doubles the time.
 WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-QUARANTINE_SCHEMA = "file_name string, record_text string, reason string"
+QUARANTINE_COLUMNS = ("file_name", "record_text", "reason")
+QUARANTINE_SCHEMA = ", ".join(f"{name} string" for name in QUARANTINE_COLUMNS)
 LEDGER_COUNTS = ("loaded", "padded", "quarantined", "skipped")
 
 
@@ -36,25 +39,27 @@ class ExportLayout:
 
     names: tuple[str, ...]
     null_tokens: tuple[str, ...] = NULL_TOKENS
+    record_ending: str = STANDARD_ENDING
 
     @classmethod
     def from_text(cls, text: str) -> ExportLayout:
-        """Take the names from the first line of a header, ignoring a byte-order mark."""
+        """Take the names and the ending from a header's first line, ignoring a byte-order mark."""
         names = next(csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")), None)
         if not names:
             raise ValueError("The export's header is missing or has no names on its first line")
-        return cls(tuple(names))
+        ending = re.search(r"\r\n?|\n", text)
+        return cls(tuple(names), record_ending=ending[0] if ending else STANDARD_ENDING)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> ExportLayout:
-        """Take the names from a header file."""
+        """Take the names and the ending from a header file."""
         header = spark.read.text(path, wholetext=True).first()
         return cls.from_text(header.value if header else "")
 
     @property
     def columns(self) -> list[str]:
         """A distinct column name per field, also for names that differ only in case."""
-        return column_names(self.names, reserved=["file_name", "batch_id"])
+        return column_names(self.names, reserved=["file_name", "batch_id", "record_text", "reason"])
 
     @property
     def schema(self) -> str:
@@ -80,15 +85,24 @@ class ExportLayout:
 
     def load(self, records: DataFrame) -> DataFrame:
         """The loadable records as one column per field, with missing values as nulls."""
-        columns = (f"{self.null_if_missing(f'fields.`{n}`')} AS `{n}`" for n in self.columns)
-        return self.parse(records).selectExpr(*columns, "file_name")
+        return self.parse(records).selectExpr(*self._values(), "file_name")
 
     def quarantine(self, records: DataFrame) -> DataFrame:
         """The records that cannot be loaded, with their text and the reason."""
         text = records["record_text"]
-        reason = F.when(ends_in_quotes(text), "unclosed_quote").otherwise("too_many_fields")
         rejected = records.where(~fits_in(text, len(self.names)))
-        return rejected.select("file_name", text, reason.alias("reason"))
+        return rejected.select("file_name", text, self._reason(text))
+
+    def classify(self, records: DataFrame) -> DataFrame:
+        """Loading and quarantine in one pass, for jobs that store both together.
+
+        Every record but the empty ones, with its fields, its text, and the ``reason`` if it cannot
+        be loaded.
+        """
+        text = records["record_text"]
+        fields = F.from_csv(text, self.schema, QUOTING).alias("fields")
+        judged = records.where(text != "").select("file_name", text, self._reason(text), fields)
+        return judged.selectExpr(*self._values(), *QUARANTINE_COLUMNS)
 
     def ledger(self, records: DataFrame) -> DataFrame:
         """Per file, the records with each outcome; ``padded`` ones are also ``loaded``."""
@@ -107,3 +121,10 @@ class ExportLayout:
 
     def _loads(self, text: Column) -> Column:
         return (text != "") & fits_in(text, len(self.names))
+
+    def _reason(self, text: Column) -> Column:
+        fault = F.when(ends_in_quotes(text), "unclosed_quote").otherwise("too_many_fields")
+        return F.when(~fits_in(text, len(self.names)), fault).alias("reason")
+
+    def _values(self) -> list[str]:
+        return [f"{self.null_if_missing(f'fields.`{n}`')} AS `{n}`" for n in self.columns]

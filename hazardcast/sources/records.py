@@ -1,187 +1,62 @@
-"""The raw records of CSV files, one row each, read so that a huge file is shared among tasks.
-
-Spark's own multi-line CSV reader gives each file to one task, drops empty records and cannot say
-which records were cut off inside quotes. Reading the text first avoids all three.
-"""
+"""The raw records of CSV files, one row each, so that bad ones can be set aside with their text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hazardcast.functions.csv_text import closes_mid_field, ends_in_quotes, split_records
-from hazardcast.operators.joins import broadcast_if_small
+from hazardcast.sources.csv_files import QUOTING
 from hazardcast.sources.files import arrivals
-from hazardcast.workspace import materialize, scratch_table
-
-#: Multi-line records up to this size are always read whole.
-MAX_RECORD_BYTES = 16 * 2**20
 
-# Where a line stands in its block: whether it ends inside quotes, whether it is a whole record,
-# and how many of the block's records have ended once it is read.
-_PLACE = "struct<inside: boolean, alone: boolean, ended: bigint>"
-
-# Cutting bytes is many times cheaper than a regular expression, and later filters repeat this.
-_WITHOUT_FINAL_CR = r"string(left(binary(text), octet_length(text) - int(endswith(text, '\r'))))"
+#: What ends a record according to RFC 4180.
+STANDARD_ENDING = "\r\n"
 
 
 @dataclass(frozen=True)
 class RecordFiles:
-    """CSV files and how they are laid out.
+    """CSV files, and which of Spark's two readers finds their records.
+
+    By default the text is split at every record ending. Tasks share a large file, and a record that
+    was cut off inside quotes harms no other. Fields may hold any line break but the ending itself,
+    as in exports that end records with CRLF and break lines with a bare LF. A file that does not
+    use the ending at all is one record.
+
+    With ``multi_line`` the CSV parser follows the quotes, so fields may hold any line break. But
+    each file is then one task, empty records go uncounted, and a record that was cut off inside
+    quotes runs on into those after it.
 
     Attributes:
         path: A file, a folder or a glob pattern.
-        record_ending: Text that ends every record and occurs inside none, such as CRLF in exports
-            whose fields break lines with a bare LF. By default any line break outside quotes ends
-            a record, and finding those costs a scratch copy of the text.
+        record_ending: What ends a record, unless that is what ends the header file's first line.
+        multi_line: Follow the quotes, and end records only outside them.
         in_parts: Each file comes as a folder ``file_name=<name>`` of parts that hold whole records.
     """
 
     path: str
     record_ending: str | None = None
+    multi_line: bool = False
     in_parts: bool = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every record as ``file_name`` and ``record_text``, without its line ending."""
-        return self.records(self._pieces(spark.read))
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The text of files as they arrive. Pass each batch of it to :meth:`records`."""
-        return self._pieces(arrivals(spark))
-
-    def records(self, pieces: DataFrame) -> DataFrame:
-        """The records in the text of some whole files."""
-        if self.record_ending:
-            return pieces.selectExpr("file_name", "text AS record_text")
-        return _join_lines(pieces)
-
-    def _pieces(self, reader) -> DataFrame:
-        if self.in_parts:
-            reader = reader.schema("value string, file_name string")
-        return reader.text(self.path, lineSep=self.record_ending or "\n").selectExpr(
-            "file_name" if self.in_parts else "_metadata.file_name",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block",
-            "value AS text",
+    def read(self, spark: SparkSession, header_ending: str = STANDARD_ENDING) -> DataFrame:
+        """Every record as ``file_name`` and ``record_text``, without its ending."""
+        return self._records(spark.read, header_ending)
+
+    def stream(self, spark: SparkSession, header_ending: str = STANDARD_ENDING) -> DataFrame:
+        """The records of files as they arrive."""
+        return self._records(arrivals(spark), header_ending)
+
+    def _records(self, reader, header_ending: str) -> DataFrame:
+        folder = ", file_name string" if self.in_parts else ""
+        file_name = "file_name" if self.in_parts else "_metadata.file_name"
+        ending = self.record_ending or header_ending
+        if not self.multi_line:
+            lines = reader.schema(f"value string{folder}").text(self.path, lineSep=ending)
+            return lines.selectExpr(file_name, "value AS record_text")
+        # Under a schema of one field, Spark keeps any record with more as corrupt, text and all.
+        reader = reader.schema(f"only_field string, unparsed string{folder}").options(**QUOTING)
+        parsed = reader.csv(
+            self.path, multiLine=True, lineSep=ending, columnNameOfCorruptRecord="unparsed"
         )
-
-
-def _inside_quotes(opens: np.ndarray, stays_open: np.ndarray, start: bool) -> np.ndarray:
-    """Whether the text is inside quotes at the start and after each of some consecutive steps.
-
-    A step is a line or a block of lines. It ends inside quotes if it starts outside and ``opens``,
-    or starts inside and ``stays_open``. So it either keeps the state, flips it, or sets it afresh,
-    and only the flips since the last fresh setting matter.
-    """
-    flips = np.cumsum(np.append(start, opens))
-    forgotten = np.maximum.accumulate(np.append(0, flips[:-1] * (opens == stays_open)))
-    return ((flips - forgotten) & 1).astype(bool)
-
-
-@dataclass
-class _BlockReader:
-    """Follows the quoting through one block, batch by batch, from an assumed start."""
-
-    inside: bool
-    ended: int = 0
-
-    def place(self, lines: pa.RecordBatch) -> pa.StructArray:
-        states = _inside_quotes(np.array(lines["opens"]), np.array(lines["stays"]), self.inside)
-        before, after = states[:-1], states[1:]
-        ended = self.ended + np.cumsum(~after)
-        self.inside, self.ended = after[-1], ended[-1]
-        fields = {"inside": after, "alone": ~(before | after), "ended": ended}
-        return pa.record_batch(fields).to_struct_array()
-
-
-def _place_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place each line of a task in its block, both if that starts outside quotes and if inside."""
-    block = readers = None
-    for batch in batches:
-        changes = np.flatnonzero(np.diff(batch["block_key"])) + 1
-        for first, end in pairwise([0, *changes, len(batch)]):
-            lines = batch[first:end]
-            if lines["block_key"][0] != block:
-                block = lines["block_key"][0]
-                readers = {"from_outside": _BlockReader(False), "from_inside": _BlockReader(True)}
-            for name, reader in readers.items():
-                lines = lines.append_column(name, reader.place(lines))
-            yield lines
-
-
-def _chain_blocks(blocks):
-    """One file's blocks: whether each starts inside quotes, and how many records end before it.
-
-    A quote that would stay open throughout a long block is taken to be cut off, and its record ends
-    before that block. So one broken record cannot gather the rest of a huge file.
-    """
-    blocks = blocks.sort_by("block")
-    runaway = np.array(blocks["is_long"]) & (np.array(blocks["ends_from_inside"]) == 0)
-    stays = np.where(runaway, blocks["opens"], blocks["stays"])
-    inside = _inside_quotes(np.array(blocks["opens"]), stays, False)[:-1] & ~runaway
-    ends = np.where(inside, blocks["ends_from_inside"], blocks["ends_from_outside"])
-    starts = {"starts_inside": inside, "ended_before": np.cumsum(ends + runaway) - ends}
-    return pa.table({"path": blocks["path"], "block": blocks["block"], **starts})
-
-
-def _number_lines(pieces: DataFrame) -> DataFrame:
-    """Give each line the ``record_no`` within its file, and say if it is a record ``alone``.
-
-    A block is the part of a file that one task reads, in order. Tasks do not know how their block
-    starts, so they work out both cases, and a summary of each block then decides between them.
-    """
-    opens, continued = ends_in_quotes(pieces["text"]), F.concat(F.lit('"'), "text")
-    # A line that cannot continue a quoted field starts afresh, whatever came before it.
-    stays = F.when(closes_mid_field(continued), opens).otherwise(ends_in_quotes(continued))
-    marked = pieces.withColumns(
-        {
-            "block_key": F.xxhash64("path", "block"),
-            "bytes": F.octet_length("text") + 1,
-            "serial": F.monotonically_increasing_id(),
-            "opens": opens,
-            "stays": stays,
-        }
-    )
-    schema = f"{marked.schema.toDDL()}, from_outside {_PLACE}, from_inside {_PLACE}"
-    lines = scratch_table(marked.mapInArrow(_place_lines, schema))
-    summaries = lines.groupBy("path", "block").agg(
-        F.expr("max_by(from_outside.inside, serial) AS opens"),
-        F.expr("max_by(from_inside.inside, serial) AS stays"),
-        F.expr("max(from_outside.ended) AS ends_from_outside"),
-        F.expr("max(from_inside.ended) AS ends_from_inside"),
-        F.expr(f"sum(bytes) > {MAX_RECORD_BYTES} AS is_long"),
-    )
-    starts = summaries.groupBy("path").applyInArrow(
-        _chain_blocks, "path string, block bigint, starts_inside boolean, ended_before bigint"
-    )
-    return (
-        lines.join(broadcast_if_small(materialize(starts)), ["path", "block"])
-        .selectExpr("*", "if(starts_inside, from_inside, from_outside) AS at")
-        .selectExpr("*", "ended_before + at.ended + int(at.inside) AS record_no", "at.alone")
-    )
-
-
-def _join_lines(pieces: DataFrame) -> DataFrame:
-    """Put multi-line records back together. Only their lines are shuffled."""
-    placed = _number_lines(pieces)
-    joined = (
-        placed.where("NOT alone")
-        .groupBy("file_name", "path", "record_no")
-        .agg(F.expr("sort_array(collect_list(struct(block, serial, text))).text AS lines"))
-    )
-    # A record cut off inside quotes runs on into the next quote of the file, which then seems to
-    # close in mid-field. Such a run is cut up again, so that the good records within it load.
-    whole = F.array_join("lines", "\n")
-    texts = F.when(closes_mid_field(whole), split_records(whole)).otherwise(F.array(whole))
-    return (
-        placed.where("alone")
-        .select("file_name", "text")
-        .union(joined.select("file_name", F.explode(texts)))
-        .selectExpr("file_name", f"{_WITHOUT_FINAL_CR} AS record_text")
-    )
+        quoted = """concat('"', replace(coalesce(only_field, ''), '"', '""'), '"')"""
+        return parsed.selectExpr(file_name, f"coalesce(unparsed, {quoted}) AS record_text")

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazardcast.sources.export import LEDGER_COUNTS, QUARANTINE_SCHEMA, WIDE_ROWS, ExportLayout
 from hazardcast.sources.records import RecordFiles
-from hazardcast.sources.stored import AppendTable
-from hazardcast.streaming.job import StreamJob, reused
+from hazardcast.sources.stored import AppendTable, KeyedTable, by_hash
+from hazardcast.streaming.job import StreamJob
+from hazardcast.workspace import reused
 
 
 class ExportIngest(StreamJob):
     """Append each arriving record once to ``events`` or ``quarantine``, and keep a ``ledger``.
 
-    Start it on ``files.stream(spark)``. The result is the ledger, with one row per file.
+    Start it on :meth:`arrivals`. The result is the ledger, with one row per file.
     """
 
     settings = WIDE_ROWS
@@ -23,16 +23,18 @@ class ExportIngest(StreamJob):
         self.files, self.layout = files, ExportLayout.from_file(spark, header_path)
         events = f"{self.layout.schema}, file_name string"
         ledger = "file_name string" + "".join(f", {name} bigint" for name in LEDGER_COUNTS)
-        super().__init__(folder, AppendTable(spark, f"{folder}/ledger", ledger))
+        table = KeyedTable(spark, f"{folder}/ledger", ledger, ["file_name"], by_hash("file_name"))
+        super().__init__(folder, table)
         self.events = AppendTable(spark, f"{folder}/events", events)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
+    def arrivals(self) -> DataFrame:
+        """The stream of the files' records."""
+        return self.files.stream(self.table.spark, self.layout.record_ending)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with reused(self.files.records(batch)) as records:
-            self.events.append(self.layout.load(records), batch_id)
-            self.quarantine.append(self.layout.quarantine(records), batch_id)
-            self.table.append(self.layout.ledger(records), batch_id)
-
-    def result(self) -> DataFrame:
-        totals = (F.expr(f"sum({name}) AS {name}") for name in LEDGER_COUNTS)
-        return self.table.read().groupBy("file_name").agg(*totals)
+        with reused(batch):
+            self.events.append(self.layout.load(batch), batch_id)
+            self.quarantine.append(self.layout.quarantine(batch), batch_id)
+            sums = dict.fromkeys(LEDGER_COUNTS, "sum")
+            self.table.accumulate(self.layout.ledger(batch), sums, batch_id)

@@ -73,7 +73,8 @@ def stream_export_ingest(
     interval: str | None = None,
 ) -> DataFrame:
     """Load export files as they land, each record exactly once, and keep a ledger per file."""
-    return ExportIngest(spark, folder, files, header_path).run(files.stream(spark), interval)
+    job = ExportIngest(spark, folder, files, header_path)
+    return job.run(job.arrivals(), interval)
 
 
 def stream_trial_leaderboard(

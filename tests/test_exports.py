@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from hazardcast.models import Forest
 from hazardcast.plans import evaluation, exports, forecasts
 from hazardcast.plans.events import source_extract
 from hazardcast.plans.exports import (
@@ -19,7 +20,7 @@ from hazardcast.sources.export import NULL_TOKENS, ExportLayout
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, event, frame, rows_of, write_tables
+from tests.support import assert_same_rows, day, event, frame, rows_of, write_tables
 
 NAMES = (
     "BusinessUnit,_id,_rev,businessUnit,distance.ft,event,eventType,"
@@ -99,44 +100,51 @@ def test_bad_records_are_quarantined_with_a_reason(spark):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize("block_bytes", ["90", "1000000"])
-def test_multi_line_records_survive_wherever_a_file_is_cut(
-    spark, configure, tmp_path, ending, block_bytes
-):
-    configure(
-        {
-            "spark.sql.files.maxPartitionBytes": block_bytes,
-            "spark.sql.files.maxPartitionNum": "3",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-        }
-    )
+def test_multi_line_parsing_keeps_any_line_break_inside_quotes(spark, tmp_path, ending):
     random = Random(2)
-    texts = [random_record(random, random.randint(1, 3)) for _ in range(300)]
-    texts[50] = 'spans,"' + "many,blocks\n" * 60 + '",and,"then\nanother"'
-    texts[200:240] = ["no,quotes"] * 40
+    texts = [random_record(random, random.randint(2, 3)) for _ in range(300)]
+    texts[50:52] = ['spans,"' + "many,lines\r\n" * 60 + '",and,"then\nanother"', '"one ""field"""']
     write(tmp_path / "in" / "a.csv", ending.join(texts[:150]) + ending)
-    write(tmp_path / "in" / "b.csv", ending.join([*texts[150:], "unended"]))
-    assert read_back(spark, RecordFiles(str(tmp_path / "in"))) == sorted([*texts, "unended"])
+    write(tmp_path / "in" / "b.csv", ending.join([*texts[150:], '7,"cut\nat the end']))
+    files = RecordFiles(str(tmp_path / "in"), ending, multi_line=True)
+    assert read_back(spark, files) == sorted([*texts, '7,"cut\nat the end'])
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_record_cut_off_in_quotes_does_not_swallow_the_next_ones(spark, tmp_path, ending):
-    texts = [
-        *('1,"cut of', "2,plain", '3,"Low, rising"'),
-        *('4,"cut again', "", '5,"two\nlines",and,"two\nmore"'),
-        *('6,"two\nlines"', '7,"cut\nat the end'),
-    ]
-    path = write(tmp_path / "export.csv", ending.join(texts))
-    assert read_back(spark, RecordFiles(path)) == sorted(texts)
+def test_multi_line_parsing_loads_a_quoted_record_ending(spark, tmp_path):
+    files = RecordFiles(write(tmp_path / "a.csv", 'A,"x\r\ny"\r\nB\r\nC,1,2\r\n'), multi_line=True)
+    layout, records = ExportLayout(("unit", "note")), files.read(spark)
+    assert rows_of(layout.load(records)) == [("A", "x\r\ny", "a.csv"), ("B", None, "a.csv")]
+    assert rows_of(layout.quarantine(records)) == [("a.csv", "C,1,2", "too_many_fields")]
+
+
+@pytest.mark.parametrize("split_mib", [8, 17, 128])
+def test_all_records_after_a_cut_off_one_load_at_any_split_size(
+    spark, configure, tmp_path, split_mib
+):
+    configure({"spark.sql.files.maxPartitionBytes": f"{split_mib}m"})
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    texts = ['Cut,0,"never closed', *(f"North,{n},1,{'x' * 85}" for n in range(400_000))]
+    files = RecordFiles(write(tmp_path / "export.csv", "\r\n".join(texts)))
+    result = ingest_export(spark, files, write(tmp_path / "h.csv", HEADER), str(tmp_path / "out"))
+    counts = result.selectExpr("count(*)", "count(DISTINCT event_id)", "min(business_unit)")
+    assert rows_of(counts) == [(400_000, 400_000, "North")]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert rows_of(quarantine) == [("export.csv", texts[0], "unclosed_quote")]
 
 
-def test_an_unclosed_quote_cannot_gather_a_whole_file(spark, configure, monkeypatch, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    monkeypatch.setattr("hazardcast.sources.records.MAX_RECORD_BYTES", 500)
-    texts = ['0,"cut', *["9,no quote"] * 1000, '8,"two\nlines"']
-    broken, *others = read_back(spark, RecordFiles(write(tmp_path / "a.csv", "\n".join(texts))))
-    assert len(broken) < 1100
-    assert sorted([*broken.split("\n"), *others]) == sorted(texts)
+def test_a_cut_off_multi_line_record_invents_no_row(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "20"})
+    texts = ['A,1,"first line\nsecond line\nthird li', 'B,2,"two\nlines"', "C,3"]
+    files = RecordFiles(write(tmp_path / "export.csv", "\r\n".join(texts)))
+    result = ingest_export(spark, files, write(tmp_path / "h.csv", HEADER), str(tmp_path / "out"))
+    assert [row[:3] for row in rows_of(result)] == [("2", "two\nlines", "B"), ("3", None, "C")]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert rows_of(quarantine) == [("export.csv", texts[0], "unclosed_quote")]
+
+
+@pytest.mark.parametrize("header, ending", [("a\n", "\n"), ("a\r\n\n", "\r\n"), ("a", "\r\n")])
+def test_records_end_as_the_header_does(header, ending):
+    assert ExportLayout.from_text(header).record_ending == ending
 
 
 def test_a_known_record_ending_needs_no_shuffle(spark, tmp_path):
@@ -147,7 +155,8 @@ def test_a_known_record_ending_needs_no_shuffle(spark, tmp_path):
 
 
 def test_ingest_stores_all_columns_and_the_quarantine(spark, tmp_path):
-    data = 'North,1,2,n-1,3.5,Incident,NULL,"a ""b""\nc",,1/2/2018,None\n\nShort,7\n' + "," * 11
+    complete = 'North,1,2,n-1,3.5,Incident,NULL,"a ""b""\nc",,1/2/2018,None'
+    data = "\r\n".join([complete, "", "Short,7", "," * 11])
     files = RecordFiles(write(tmp_path / "export.csv", data))
     result = ingest_export(spark, files, write(tmp_path / "h.csv", HEADER), str(tmp_path / "out"))
     assert rows_of(result) == [
@@ -169,20 +178,34 @@ def test_ingest_fails_before_writing_if_the_header_lacks_a_name(spark, tmp_path)
 
 def test_an_export_becomes_the_event_log_of_a_data_folder(spark, tmp_path):
     rows = [
-        event(1, "North", "1/2/2018", onsite_detail='a "b"\nc', asset_id=7, received_at=None),
-        event(2, "Fork, Upper", None, deleted_date=datetime(2018, 3, 1, 9, 30), received_at=None),
+        event(1, "North", "1/2/2018", onsite_detail='a "b"\nc', asset_id=7, distance_ft=2.5),
+        event(2, "Fork, Upper", None, deleted_date=datetime(2018, 3, 1, 9, 30, 15)),
+        event(3, "North", None, deleted_date=datetime(2018, 4, 5, 7, 5)),
     ]
-    names = {k: v for k, v in reversed(exports.EXPORT_NAMES.items()) if k != "received_at"}
-    text = io.StringIO()
-    spelled = [{**row, "distance_ft": "about 10"} for row in rows]
-    rows[0]["deleted_date"], spelled[0]["deleted_date"] = datetime(2018, 4, 5), "4/5/2018 7:05"
-    csv.writer(text).writerows([*([row.get(name) for name in names] for row in spelled), range(30)])
+    spelled = [*rows[:2], {**rows[2], "deleted_date": "4/5/2018 7:05", "received_at": "1/1/2018"}]
+    faults = [
+        ("deleted_date", "03-Jan-2018", "unreadable_deleted_date"),
+        ("event_id", "a1", "unreadable_event_id"),
+        ("event_id", "a2", "unreadable_event_id"),
+        ("revision", "1.5", "unreadable_revision"),
+        ("received_at", None, "missing_received_at"),
+        ("received_at", "2018-01-01 25:00", "unreadable_received_at"),
+        ("distance_ft", "about 10", "unreadable_distance_ft"),
+    ]
+    spelled += [{**rows[0], column: value} for column, value, _ in faults]
+    names, text = dict(reversed(exports.EXPORT_NAMES.items())), io.StringIO()
+    csv.writer(text).writerows([*([row.get(n) for n in names] for row in spelled), [], range(30)])
     files = RecordFiles(write(tmp_path / "export.csv", text.getvalue()))
     header, data_dir = write(tmp_path / "h.csv", ",".join(names.values())), str(tmp_path / "data")
     import_event_log(spark, files, header, data_dir)
+
     stored = read_table(spark, data_dir, "safety_events")
     assert_same_rows(stored, frame(spark, "safety_events", rows))
-    assert spark.read.parquet(f"{data_dir}/quarantine.parquet").count() == 1
+    quarantine = spark.read.parquet(f"{data_dir}/quarantine.parquet").collect()
+    reasons = sorted(["too_many_fields", *(reason for *_, reason in faults)])
+    assert sorted(row.reason for row in quarantine) == reasons
+    assert all(f"{row.record_text}\r\n" in text.getvalue() for row in quarantine)
+    assert stored.count() + len(quarantine) + 1 == files.read(spark).count()
 
 
 def test_forecasts_from_an_export_equal_those_from_the_table(spark, awkward_data, tmp_path):
@@ -190,7 +213,7 @@ def test_forecasts_from_an_export_equal_those_from_the_table(spark, awkward_data
     fields = ["business_unit", "event_occurred_lday", "event_kind", "event_type", "onsite_detail"]
     events = awkward_tables()["safety_events"]
     csv.writer(text).writerows([*([row[name] for name in fields] for row in events), "123456"])
-    files = RecordFiles(write(tmp_path / "export.csv", text.getvalue()))
+    files = RecordFiles(write(tmp_path / "export.csv", text.getvalue()), multi_line=True)
     header = write(tmp_path / "h.csv", "BusinessUnit,eventOccurredDatelday,event,eventType,note")
     summary = forecast_from_export(spark, files, header, str(tmp_path / "out"))
 
@@ -213,13 +236,32 @@ def test_forecasts_from_an_export_equal_those_from_the_table(spark, awkward_data
     assert_same_rows(summary, expected)
     assert stored("quarantine").count() == 1
     unreadable = {row.date_text for row in stored("unreadable_dates").collect()}
-    assert {"unknown", "2/29/2018"} <= unreadable
+    assert {"unknown", "2/29/2018"} <= unreadable and None not in unreadable
+    missing = sum(row["event_occurred_lday"] in (None, *NULL_TOKENS) for row in events)
+    assert rows_of(stored("missing_dates")) == [("export.csv", missing)]
+
+
+def test_an_export_s_final_forest_is_fitted_once(spark, tmp_path, monkeypatch):
+    fits = spark.sparkContext.accumulator(0)
+
+    class CountedForest(Forest):
+        def fit(self, x, y):
+            fits.add(1)
+            return super().fit(x, y)
+
+    monkeypatch.setattr(exports, "Forest", CountedForest)
+    texts = [f"North,{day(n)},Incident,Slip" for n in range(120) for _ in range(1 + n % 5)]
+    files = RecordFiles(write(tmp_path / "export.csv", "\n".join(texts)))
+    header = write(tmp_path / "h.csv", "BusinessUnit,eventOccurredDatelday,event,eventType\n")
+    assert forecast_from_export(spark, files, header, str(tmp_path / "out")).count() == 1
+    assert fits.value == 4
 
 
 def test_the_extract_can_be_read_as_an_export(spark, awkward_data, tmp_path):
     extract = source_extract(spark, awkward_data, str(tmp_path))
     layout = ExportLayout.from_file(spark, str(tmp_path / "extract_header.csv"))
-    loaded = layout.load(RecordFiles(str(tmp_path / "extract")).read(spark)).drop("file_name")
+    files = RecordFiles(str(tmp_path / "extract"), multi_line=True)
+    loaded = layout.load(files.read(spark, layout.record_ending)).drop("file_name")
     expected = [
         [None if value is None or value in NULL_TOKENS else str(value) for value in row]
         for row in extract.collect()
@@ -228,6 +270,13 @@ def test_the_extract_can_be_read_as_an_export(spark, awkward_data, tmp_path):
     assert_same_rows(loaded, expected)
 
 
+def test_the_extract_s_counts_keep_every_unit(spark, tmp_path):
+    units = ["", "Central Support", "N/A", "NA", "null"]
+    rows = [event(number, unit, day(0)) for number, unit in enumerate([*units, None])]
+    result = exports.extract_daily_counts(spark, write_tables(tmp_path, safety_events=rows * 2))
+    assert rows_of(result) == [(unit, day(0), 0, 1, 0) for unit in units]
+
+
 def test_one_odd_value_decides_a_column_type(spark, tmp_path):
     texts = ["1,-2,3,4,NA", '007,2.50,3.,"4\n"', "", "x,x,x,x,x,x,x", "-0"]
     data_dir = write_tables(

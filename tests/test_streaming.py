@@ -30,14 +30,14 @@ def run_interrupted(monkeypatch, request):
     """Run one batch so that it fails after some or all of its tables are written."""
 
     def run(job, stream):
-        def write(table, *arguments, proceed=type(job.table)._write):
+        def write(table, *arguments, proceed=type(job.table)._commit):
             if table is not job.table or request.param == "after_last_write":
                 proceed(table, *arguments)
             if table is job.table:
                 raise InterruptedError("stopped on purpose")
 
         with monkeypatch.context() as patch:
-            patch.setattr(type(job.table), "_write", write)
+            patch.setattr(type(job.table), "_commit", write)
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 job.run(stream)
 
@@ -84,7 +84,8 @@ def test_a_running_stream_works_off_a_backlog_in_batches(spark, tmp_path, monkey
 def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
     write_rows(tmp_path / "in" / "0.parquet", "safety_events", [event(1, "A", date(2018, 1, 1))])
     job = streaming.DailyCounts(spark, str(tmp_path / "job"))
-    job.table.upsert(job.result(), batch_id=7)
+    for batch_id in range(2):
+        job.table.upsert(job.result(), batch_id)
     with pytest.raises(StreamingQueryException, match="older than the tables"):
         job.run(stream_table(spark, str(tmp_path / "in"), "safety_events"))
 
@@ -141,19 +142,19 @@ def test_live_forecast(spark, replay, awkward_data, tmp_path):
 def test_export_ingest(spark, tmp_path, run_interrupted):
     # The records, the broken ones too, are made up for the test.
     arrivals = {
-        "a.csv": '1,"two\nlines"\n\n2\n',
-        "b.csv": '3,x\n3,x\n4,x,extra\n5,"cut',
-        "c.csv": "\n",
+        "a.csv": '1,"two\nlines"\r\n\r\n2\r\n',
+        "b.csv": '3,x\r\n3,x\r\n4,x,extra\r\n5,"cut',
+        "c.csv": "\r\n",
     }
-    (tmp_path / "header.csv").write_text("id,ID\n")
+    (tmp_path / "header.csv").write_text("id,ID\r\n")
     (tmp_path / "in").mkdir()
     files = RecordFiles(str(tmp_path / "in"))
     job = streaming.ExportIngest(spark, str(tmp_path / "job"), files, str(tmp_path / "header.csv"))
     for name, text in arrivals.items():
         (tmp_path / "in" / name).write_text(text)
         if name == "b.csv":
-            run_interrupted(job, files.stream(spark))
-        job.run(files.stream(spark))
+            run_interrupted(job, job.arrivals())
+        job.run(job.arrivals())
     ledger = [("a.csv", 2, 1, 0, 1), ("b.csv", 2, 0, 2, 0), ("c.csv", 0, 0, 0, 1)]
     assert rows_of(job.result()) == ledger
     loaded = [("1", "two\nlines"), ("2", None), ("3", "x"), ("3", "x")]
