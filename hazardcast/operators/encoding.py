@@ -5,26 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from hazardcast.functions.names import column_names
-
-#: More columns than this make a table unusable; such a field is free text, not a category.
-MAX_LEVELS = 10_000
+from hazardcast.operators.joins import lookup
 
 
 class Level(NamedTuple):
-    """One value of a category column, and the name of the column that stands for it."""
+    """One value of a category column, its place among all levels, and its own column's name."""
 
     column: str
     value: str
+    place: int
     name: str
 
-    def indicator(self) -> Column:
-        """1 where the column holds this value, else 0."""
-        return F.equal_null(self.column, F.lit(self.value)).cast("int")
-
 
 def stack_columns(
     rows: DataFrame, columns: Sequence[str], name: str, value: str, keep: Sequence[str] = ()
@@ -34,26 +29,44 @@ def stack_columns(
 
 
 def find_levels(rows: DataFrame, columns: Sequence[str]) -> list[Level]:
-    """The distinct non-null values of each column in code point order, distinctly named."""
-    values = stack_columns(rows, columns, "category", "level").distinct().take(MAX_LEVELS + 1)
-    if len(values) > MAX_LEVELS:
-        raise ValueError(
-            f"{', '.join(columns)} hold over {MAX_LEVELS} values; recode the rare ones first"
-        )
+    """The distinct non-null values of each column in code point order, distinctly named.
+
+    They are collected because they become the schema of a table, however many there are.
+    """
+    values = stack_columns(rows, columns, "category", "level").distinct().collect()
     values.sort(key=lambda row: (columns.index(row.category), row.level))
     names = column_names((f"{column}_{value}" for column, value in values), reserved=rows.columns)
-    return [Level(column, value, name) for (column, value), name in zip(values, names)]
+    return [Level(*values[place], place, name) for place, name in enumerate(names)]
 
 
-def one_hot(rows: DataFrame, levels: Sequence[Level], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and one 0/1 column per level. Null and unlisted values give zeros."""
-    return rows.select(*keep, *(level.indicator().alias(level.name) for level in levels))
+def level_table(spark: SparkSession, levels: Sequence[Level]) -> DataFrame:
+    """The ``category_column``, ``category_value`` and ``place`` of each level."""
+    columns = {
+        "category_column": pa.array([level.column for level in levels], pa.string()),
+        "category_value": pa.array([level.value for level in levels], pa.string()),
+        "place": pa.array([level.place for level in levels], pa.int32()),
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
-def stack_levels(
-    wide: DataFrame, levels: Sequence[Level], keep: Sequence[str], value: str
-) -> DataFrame:
-    """Turn one count column per level back into one row per level."""
-    cell = f"struct<category_column: string, category_value: string, {value}: bigint>"
-    cells = [F.struct(F.lit(column), F.lit(text), name).cast(cell) for column, text, name in levels]
-    return wide.select(*keep, F.inline(F.array(*cells).cast(f"array<{cell}>")))
+def as_places(rows: DataFrame, columns: Sequence[str], levels: Sequence[Level]) -> DataFrame:
+    """Replace the values of category columns by their levels' places; null if there is none."""
+    for column in columns:
+        own = level_table(rows.sparkSession, [level for level in levels if level.column == column])
+        placed = lookup(rows, own.selectExpr(f"category_value AS {column}", "place"), [column])
+        rows = placed.drop(column).withColumnRenamed("place", column)
+    return rows
+
+
+def one_hot(placed: DataFrame, levels: Sequence[Level], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and one 0/1 column per level, from rows of :func:`as_places`."""
+    flags = (f"int({level.column} <=> {level.place}) AS `{level.name}`" for level in levels)
+    return placed.selectExpr(*keep, *flags)
+
+
+def flag_text(column: str, levels: Sequence[Level]) -> str:
+    """SQL for one column's indicators as a text of zeros and ones, in rows of :func:`as_places`."""
+    places = [level.place for level in levels if level.column == column]
+    first, last = min(places, default=0), max(places, default=0)
+    own = f"concat(repeat('0', {column} - {first}), '1', repeat('0', {last} - {column}))"
+    return f"coalesce({own}, repeat('0', {len(places)}))"

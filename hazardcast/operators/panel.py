@@ -8,6 +8,7 @@ That bound is what lets windows and models work unit by unit afterwards.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,13 +53,24 @@ def daily_panel(events: DataFrame, study: Study) -> DataFrame:
 
 
 def fill_calendar(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Give every unit every day from the panel's first to its last, with zeros in the gaps.
+    """Give every unit every day from the panel's first to its last, with zeros in the gaps."""
+    panel = materialize(panel.selectExpr("unit", "day", *measures))
+    return fill_between(panel, *day_bounds(panel), dict.fromkeys(measures, "0"))
+
+
+def day_bounds(rows: DataFrame) -> tuple[date | None, date | None]:
+    """The first and the last ``day``."""
+    return tuple(rows.selectExpr("min(day)", "max(day)").first())
+
+
+def fill_between(
+    panel: DataFrame, first_day: date | None, last_day: date | None, blanks: Mapping[str, str]
+) -> DataFrame:
+    """Give every unit every day of a span; ``blanks`` has SQL for each measure on an added day.
 
     Each row generates the missing days that follow it, and a unit's first row also those before
     it, so units are never joined to a calendar. ``gap`` marks the added rows.
     """
-    panel = materialize(panel.selectExpr("unit", "day", *measures))
-    first_day, last_day = panel.selectExpr("min(day)", "max(day)").first()
     is_first = F.expr(f"row_number() OVER ({BY_DAY}) = 1")
     before_next = F.expr(f"date_sub(lead(day) OVER ({BY_DAY}), 1)")
     spans = panel.withColumns(
@@ -71,7 +83,7 @@ def fill_calendar(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
         "unit",
         "filled AS day",
         "weekday(filled) AS weekday",
-        *(f"if(filled = day, {name}, 0) AS {name}" for name in measures),
+        *(f"if(filled = day, {name}, {blank}) AS {name}" for name, blank in blanks.items()),
         "filled <> day AS gap",
     )
 

@@ -21,7 +21,7 @@ def _weighted_sum(weights: Sequence[float], terms: Sequence[str]) -> str:
     return " + ".join(f"double('{weight}') * {term}" for weight, term in zip(weights, terms))
 
 
-def distributed_forest(trees: int, seed: int, max_depth: int = 8, max_bins: int = 64) -> Predictor:
+def distributed_forest(trees: int, seed: int, max_depth: int, max_bins: int) -> Predictor:
     """An MLlib forest that, like the per-unit ones, tries every predictor at each node."""
     return RandomForestRegressor(
         numTrees=trees, seed=seed, maxDepth=max_depth, maxBins=max_bins, featureSubsetStrategy="all"

@@ -56,7 +56,10 @@ def with_row_sums(panel: DataFrame, sums: Mapping[str, RowSum]) -> DataFrame:
 
 def from_first_day(rows: DataFrame, study: Study) -> DataFrame:
     """The rows that the study models. Apply it after the windows, which need the earlier days."""
-    return rows.where(f"day >= DATE '{study.first_day.isoformat()}'")
+    if study.warm_up_days is None:
+        return rows.where(f"day >= DATE '{study.first_day.isoformat()}'")
+    aged = rows.selectExpr("*", f"datediff(day, min(day) OVER ({BY_DAY})) AS _age")
+    return aged.where(f"_age >= {study.warm_up_days}").drop("_age")
 
 
 def build_features(panel: DataFrame, study: Study) -> DataFrame:

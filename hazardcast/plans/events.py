@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from hazardcast.functions.dates import parse_day
 from hazardcast.operators.cleaning import clean_reports, scope_outcome
-from hazardcast.operators.encoding import find_levels, one_hot
+from hazardcast.operators.encoding import as_places, find_levels, flag_text, one_hot
 from hazardcast.operators.joins import lookup
 from hazardcast.operators.panel import KINDS
 from hazardcast.operators.revisions import current_events
 from hazardcast.sources.csv_files import write_csv_with_header_file
-from hazardcast.sources.results import save_table
 from hazardcast.sources.tables import read_table
 from hazardcast.study import FORECAST, Study
 from hazardcast.workspace import job_folder
@@ -88,14 +87,12 @@ def event_indicators(
     """
     packed_as = {"event_kind": "kind_flags", "event_classification": "classification_flags"}
     events = read_table(spark, data_dir, "safety_events").where("business_unit IS NOT NULL")
-    levels = find_levels(events, list(packed_as))
+    levels, keep = find_levels(events, list(packed_as)), ["event_id", "revision"]
+    placed = as_places(events.select(*keep, *packed_as), list(packed_as), levels)
     folder = job_folder(spark, "event_indicators", output_dir)
-    matrix = save_table(one_hot(events, levels, ["event_id", "revision"]), f"{folder}/indicators")
-    flags = (
-        F.concat_ws("", *(level.name for level in levels if level.column == column)).alias(name)
-        for column, name in packed_as.items()
-    )
-    return matrix.select("event_id", "revision", *flags)
+    one_hot(placed, levels, keep).write.parquet(f"{folder}/indicators")
+    flags = (f"{flag_text(column, levels)} AS {name}" for column, name in packed_as.items())
+    return placed.selectExpr(*keep, *flags)
 
 
 def asset_owners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,11 +94,19 @@ def poisson_forecast(
 
 
 def pooled_forest_forecast(
-    spark: SparkSession, data_dir: str, study: Study = FORECAST, max_depth: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = FORECAST,
+    max_depth: int = 10,
+    max_bins: int = 64,
 ) -> DataFrame:
-    """Forecast with one forest for all units, which also serves units with little history."""
+    """Forecast with one forest for all units, which also serves units with little history.
+
+    MLlib grows its trees to at most ``max_depth`` (up to 30), and tries ``max_bins`` cuts per
+    predictor. Its time and memory about double with every level.
+    """
     split = split_rows(spark, data_dir, study)
-    forest = distributed_forest(study.trees, study.seed, max_depth)
+    forest = distributed_forest(study.trees, study.seed, max_depth, max_bins)
     return _predictions(pooled_forecast(split, Design.of(study), forest), study)
 
 

@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardcast.operators.cleaning import clean_reports, event_day, in_scope, scoped_events
-from hazardcast.operators.encoding import find_levels, stack_levels
+from hazardcast.operators.encoding import find_levels, level_table
+from hazardcast.operators.fitting import spread
 from hazardcast.operators.joins import lookup
-from hazardcast.operators.panel import KINDS, count_by_day, coverage, daily_panel, fill_calendar
+from hazardcast.operators.panel import (
+    KINDS,
+    count_by_day,
+    coverage,
+    daily_panel,
+    day_bounds,
+    fill_between,
+    fill_calendar,
+)
 from hazardcast.operators.profiling import profile_columns
 from hazardcast.sources.results import save_table
 from hazardcast.sources.tables import read_table
@@ -76,18 +85,29 @@ def dense_category_panel(
     combinations = materialize(
         events.groupBy(F.expr("business_unit AS unit"), counted_day, *categories).count()
     )
-    levels = find_levels(combinations, categories)
-    counts = {level.name: F.sum(level.indicator() * combinations["count"]) for level in levels}
+    levels, category = find_levels(combinations, categories), ["category_column", "category_value"]
+    places = level_table(spark, levels)
+    dated = combinations.where("day IS NOT NULL")
+    cells = dated.unpivot(["unit", "day", "count"], list(categories), *category)
+    entries = "collect_list(struct(place, events)) FILTER (WHERE place IS NOT NULL)"
     sparse = (
-        combinations.where("day IS NOT NULL")
+        spread(lookup(cells, places, category))
+        .groupBy("unit", "day", "place")
+        .agg(F.sum("count").alias("events"))
         .groupBy("unit", "day")
-        .agg(F.sum("count").alias("events"), *(total.alias(n) for n, total in counts.items()))
+        .agg(F.expr(f"map_from_entries({entries}) AS counts"))
     )
+    dense = fill_between(sparse, *day_bounds(combinations), {"counts": "NULL"})
+
+    wide = (f"coalesce(counts[{level.place}], 0) AS `{level.name}`" for level in levels)
     folder = job_folder(spark, "dense_category_panel", output_dir)
-    dense = fill_calendar(sparse, list(counts)).drop("weekday", "gap")
-    panel = save_table(dense, f"{folder}/panel")
+    panel = save_table(dense.selectExpr("unit", "day", *wide), f"{folder}/panel")
     save_table(profile_columns(panel), f"{folder}/panel_profile")
-    return stack_levels(panel, levels, ["unit", "day"], "events")
+    every_place = f"posexplode(array_repeat(0, {len(levels)})) AS (place, blank)"
+    long = dense.selectExpr("*", every_place).selectExpr(
+        "unit", "day", "place", "coalesce(counts[place], blank) AS events"
+    )
+    return lookup(long, places, ["place"]).select("unit", "day", *category, "events")
 
 
 def bucketed_daily_counts(

@@ -22,6 +22,8 @@ class Study:
         widths: The lengths of the trailing sums, in panel rows.
         horizon: The number of following panel rows whose incidents make up the label.
         first_day: The first day that is modelled. Earlier days still feed the trailing sums.
+        warm_up_days: If given, each unit is modelled from this many days after its own first day,
+            instead of from ``first_day``.
         test_percent: The share of each unit's labelled rows that is held out, rounded up.
         folds: The number of cross-validation folds.
         trees: The size of a random forest.
@@ -37,6 +39,7 @@ class Study:
     widths: tuple[int, ...] = (3, 7, 14, 30, 45)
     horizon: int = 14
     first_day: date = date(2018, 1, 1)
+    warm_up_days: int | None = None
     test_percent: int = 20
     folds: int = 3
     trees: int = 40

@@ -41,7 +41,8 @@ def test_test_rows_never_shape_the_pooled_forest(spark):
             f"if(id < 150, id, {test_value}) AS x",
             f"if(id < 150, id div 10, {test_value}) AS y",
         )
-        forecast = pooled_forecast(rows, Design(("x",), "y"), distributed_forest(trees=5, seed=9))
+        forest = distributed_forest(trees=5, seed=9, max_depth=8, max_bins=64)
+        forecast = pooled_forecast(rows, Design(("x",), "y"), forest)
         return rows_of(forecast.where("side = 'train'"))
 
     assert training_predictions(0) == training_predictions(10**6)

@@ -8,13 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazardcast.operators import encoding
 from hazardcast.operators.cleaning import clean_reports
 from hazardcast.operators.fitting import Design
 from hazardcast.operators.panel import daily_panel, fill_calendar
 from hazardcast.operators.splits import with_blocked_folds, with_holdout
 from hazardcast.operators.windows import RowSum, forward, trailing, with_row_sums
 from hazardcast.plans.events import event_indicators
+from hazardcast.plans.features import feature_table
 from hazardcast.plans.panels import activity_timeline, dense_category_panel
 from hazardcast.study import FORECAST, Study
 from tests.support import day, event, frame, rows_of, write_tables
@@ -81,10 +81,30 @@ def test_indicator_columns_are_stored_under_distinct_names(spark, tmp_path):
     assert rows_of(matrix) == [(0, 0, 0, 1), (1, 1, 0, 0), (2, 0, 1, 0), (3, 0, 0, 0)]
 
 
-def test_free_text_is_not_turned_into_columns(spark):
-    texts = spark.range(encoding.MAX_LEVELS + 1).selectExpr("string(id) AS note")
-    with pytest.raises(ValueError, match="recode the rare ones"):
-        encoding.find_levels(texts, ["note"])
+@pytest.mark.parametrize("count", [301, pytest.param(10_001, marks=pytest.mark.slow)])
+def test_any_number_of_category_values_is_encoded(spark, tmp_path, count):
+    rows = [event(number, "A", day(number % 2), f"kind {number:05}") for number in range(count)]
+    data_dir = write_tables(tmp_path, safety_events=rows)
+    flags = event_indicators(spark, data_dir, str(tmp_path / "out"))
+    right = f"length(kind_flags) = {count} AND instr(kind_flags, '1') = event_id + 1"
+    assert flags.where(right).count() == count
+    panel = dense_category_panel(spark, data_dir, output_dir=str(tmp_path / "out"))
+    assert rows_of(panel) == [
+        ("A", day(on), "event_kind", f"kind {number:05}", int(number % 2 == on))
+        for on in range(2)
+        for number in range(count)
+    ]
+    for table in ("indicators", "panel"):
+        assert len(spark.read.parquet(str(tmp_path / "out" / table)).schema) == count + 2
+
+
+def test_the_first_modelled_day_can_follow_from_the_data(spark, tmp_path):
+    opened = {"A": -9, "B": 5}
+    rows = [event(n, unit, day(first + n)) for unit, first in opened.items() for n in range(5)]
+    data_dir = write_tables(tmp_path, safety_events=rows)
+    features = feature_table(spark, data_dir, replace(FORECAST, warm_up_days=3))
+    expected = [("A", day(-6), 3), ("A", day(-5), 3), ("B", day(8), 3), ("B", day(9), 3)]
+    assert rows_of(features.select("unit", "day", "incidents_prev3")) == expected
 
 
 def test_category_panel_is_stored_wide_with_its_profile(spark, tmp_path):
