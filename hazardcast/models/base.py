@@ -26,11 +26,16 @@ class Model:
         raise NotImplementedError
 
     def predict_subsets(self, x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-        """Predict ``unseen`` once per non-empty predictor subset, in the order of their bit masks.
+        """Predict ``unseen`` once per non-empty predictor subset, in the order of their masks."""
+        width = x.shape[1]
+        return self.predict_with(subset_columns(np.arange(1, 2**width), width), x, y, unseen)
+
+    def predict_with(
+        self, subsets: np.ndarray, x: np.ndarray, y: np.ndarray, unseen: np.ndarray
+    ) -> np.ndarray:
+        """Predict ``unseen`` once for each row of ``subsets``, which flags the predictors used.
 
         This refits for each subset, with the other predictors held at zero. Estimators override
-        it where the fits have work in common.
+        it, or the method above, where the fits have work in common.
         """
-        width = x.shape[1]
-        subsets = subset_columns(np.arange(1, 2**width), width)
         return np.array([self.fit(x * used, y).predict(unseen * used) for used in subsets])

@@ -6,10 +6,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hazardcast.models.base import Model, subset_columns
+from hazardcast.models.base import Model
 
 _COEFFICIENTS = {"intercept": "double", "slopes": "array<double>"}
 
+# Singular values below this share of the largest count as zero.
+_RANK_TOLERANCE = 1e-11
+
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -55,9 +58,17 @@ class LeastSquares(Model):
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> LinearFit:
         centred, mean = _centre(x)
-        slopes = np.linalg.lstsq(centred, y - y.mean(), rcond=1e-11)[0]
+        slopes = np.linalg.lstsq(centred, y - y.mean(), rcond=_RANK_TOLERANCE)[0]
         return LinearFit(y.mean() - mean @ slopes, slopes)
 
+    def predict_with(
+        self, subsets: np.ndarray, x: np.ndarray, y: np.ndarray, unseen: np.ndarray
+    ) -> np.ndarray:
+        centred, mean = _centre(x)
+        q, r = np.linalg.qr(centred)
+        inverses = np.linalg.pinv(r * subsets[:, None, :], _RANK_TOLERANCE)
+        return y.mean() + (inverses @ (q.T @ (y - y.mean())) * subsets) @ (unseen - mean).T
+
 
 @dataclass(frozen=True)
 class Ridge(Model):
@@ -76,14 +87,9 @@ class Ridge(Model):
         slopes = self._solve(z, y, np.ones((1, x.shape[1]), bool))[0] / scale
         return LinearFit(y.mean() - mean @ slopes, slopes)
 
-    def predict_subsets(self, x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-        width = x.shape[1]
-        return self.predict_with(subset_columns(np.arange(1, 2**width), width), x, y, unseen)
-
     def predict_with(
         self, subsets: np.ndarray, x: np.ndarray, y: np.ndarray, unseen: np.ndarray
     ) -> np.ndarray:
-        """Predict ``unseen`` once for each row of ``subsets``, which flags the predictors used."""
         z, mean, scale = _standardise(x)
         return y.mean() + self._solve(z, y, subsets) @ ((unseen - mean) / scale).T
 
