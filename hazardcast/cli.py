@@ -30,6 +30,7 @@ from hazardcast.plans import (
     pyramid,
     refresh,
     search,
+    stored_runs,
     trials,
 )
 from hazardcast.session import build_session
@@ -83,6 +84,7 @@ JOBS = (
     evaluation.measured_vs_predicted,
     evaluation.model_comparison,
     evaluation.out_of_fold_forecast,
+    evaluation.out_of_fold_by_model,
     evaluation.blocked_cv_forecast,
     evaluation.linear_cv_rmse,
     evaluation.observation_signal,
@@ -90,9 +92,13 @@ JOBS = (
     backtests.refit_drift,
     backtests.cutoff_backtest,
     backtests.walk_forward_scorecard,
+    backtests.as_known_replay,
     search.feature_search,
     search.search_text_log,
     search.feature_search_forest,
+    search.resume_search,
+    search.search_to_selection,
+    search.select_subsets,
     search.best_subset_forecast,
     search.shortlist_forest_search,
     search.forward_selection,
@@ -110,9 +116,12 @@ JOBS = (
     trials.predictor_effects,
     forecast_log.report_backtests,
     forecast_log.forecast_accuracy,
+    forecast_log.review_runs,
     forecast_log.compare_forecast_runs,
     forecast_log.settle_forecasts,
     forecast_log.latest_forecast_upsert,
+    stored_runs.store_forecast,
+    stored_runs.review_stored_runs,
     save_ridge_models,
     run.stream_export_ingest,
     run.stream_daily_counts,

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from hazardcast.functions.dates import previous_month_end
 from hazardcast.functions.metrics import absolute_error, mae
 from hazardcast.models import Forest, model_named
-from hazardcast.operators.fitting import Design, fit_predict
+from hazardcast.operators.cleaning import event_day, in_scope
+from hazardcast.operators.fitting import Design, fit_predict, spread
+from hazardcast.operators.panel import BY_DAY, KINDS, count_by_day
 from hazardcast.operators.splits import for_each_cutoff, with_holdout
 from hazardcast.operators.validation import holdout_forecast
-from hazardcast.operators.windows import with_label_end
+from hazardcast.operators.windows import build_features, with_label_end
 from hazardcast.plans.features import model_rows
 from hazardcast.sources.results import append_run
+from hazardcast.sources.tables import read_table
 from hazardcast.study import FORECAST, Study
-from hazardcast.workspace import job_folder
+from hazardcast.workspace import job_folder, materialize
 
 CUTOFFS = (date(2018, 5, 30), date(2018, 6, 10))
 
@@ -123,3 +126,71 @@ def walk_forward_scorecard(
             mae(study.baseline, study.label).alias("baseline_mae"),
         )
     )
+
+
+def _panels_as_known(events: DataFrame, cutoffs: Sequence[date], study: Study) -> DataFrame:
+    """The daily counts of the current reports as each ``cutoff`` began; null stands for now.
+
+    One shuffle of the log finds every report's highest revision for all cutoffs together.
+    """
+    cell = F.struct(F.expr("business_unit AS unit"), event_day(study).alias("day"), "event_kind")
+    counted = F.when(in_scope(events, study) & events["deleted_date"].isNull(), cell)
+    received = {"date(NULL)": "true"}
+    received |= {f"DATE '{day}'": f"received_at < TIMESTAMP_NTZ '{day}'" for day in cutoffs}
+    views = (
+        f"struct({cutoff} AS cutoff, max_by(cell, revision) FILTER (WHERE {arrived}) AS cell)"
+        for cutoff, arrived in received.items()
+    )
+    cells = (
+        events.withColumn("cell", counted)
+        .groupBy("event_id")
+        .agg(F.expr(f"array({', '.join(views)}) AS views"))
+        .selectExpr("inline(views)")
+        .select("cutoff", "cell.*")
+        .where("cutoff IS NULL OR day < cutoff")
+    )
+    panels = count_by_day(cells, by=["cutoff"]).withColumn("weekday", F.weekday("day"))
+    return panels.where("observations > 0") if study.active_days_only else panels
+
+
+def as_known_replay(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = CUTOFFS, study: Study = FORECAST
+) -> DataFrame:
+    """Forecast from the log as it stood on past days, and check that against the log of today.
+
+    Unlike the other backtests, this hides the reports, edits and deletions that arrived after a
+    cutoff. Per cutoff and unit it forecasts the latest day then known, and shows how far that day's
+    trailing sum has been revised since and what followed it.
+    """
+    events = read_table(spark, data_dir, "safety_events")
+    panels = materialize(_panels_as_known(events, cutoffs, study))
+    # Each cutoff's view of a unit is a unit of its own to the windows and the fit.
+    views = panels.where("cutoff IS NOT NULL").selectExpr(
+        "struct(cutoff, unit) AS unit", "day", "weekday", *KINDS
+    )
+    features = build_features(spread(views), study).selectExpr(
+        "*", f"lead(day) OVER ({BY_DAY}) IS NULL AS is_latest"
+    )
+    forest, rows = Forest(study.trees, study.seed), study.horizon
+    forecasts = fit_predict(
+        features, Design.of(study), forest, "true", "is_latest", keep=[study.baseline]
+    ).selectExpr("unit.*", "* EXCEPT (unit)")
+    history = F.expr("sort_array(collect_list(struct(day, incidents))) AS history")
+    today = panels.where("cutoff IS NULL").groupBy("unit").agg(history)
+
+    def total(counts: str) -> str:
+        summed = f"aggregate(slice({counts}, 1, {rows}), 0L, (a, b) -> a + b)"
+        return f"if(size({counts}) >= {rows}, {summed}, NULL)"
+
+    before = total("reverse(filter(history, entry -> entry.day < day).incidents)")
+    after = total("filter(history, entry -> entry.day > day).incidents")
+    return forecasts.join(today, "unit", "left").selectExpr(
+        "cutoff",
+        "unit",
+        "day",
+        "train_rows",
+        f"{study.baseline} AS known_prev{rows}",
+        f"{before} AS final_prev{rows}",
+        f"{after} AS actual",
+        "prediction",
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,32 @@ def out_of_fold_forecast(
     return _fold_predictions(training, study)
 
 
+def out_of_fold_by_model(
+    spark: SparkSession,
+    data_dir: str,
+    models: Sequence[str] = ("linear", "ridge"),
+    study: Study = ACTIVE_DAYS,
+) -> DataFrame:
+    """Predict every training day out of fold with each named model, on the same folds.
+
+    The names are ``linear``, ``ridge``, ``poisson`` and ``forest``. ``label_min`` and ``label_max``
+    frame a unit's pairs by its labels on both sides of the split.
+    """
+    if not models:
+        raise ValueError("Name at least one model")
+    bounds = {f"label_{f}": f"{f}({study.label}) OVER (PARTITION BY unit)" for f in ("min", "max")}
+    labelled = split_rows(spark, data_dir, study).where("side <> 'unused'")
+    framed = labelled.selectExpr("*", *(f"{sql} AS {name}" for name, sql in bounds.items()))
+    training = spread(materialize(framed.where("side = 'train'")))
+
+    def validated(name: str) -> DataFrame:
+        model = model_named(name, study.trees, study.seed)
+        pairs = out_of_fold(training, Design.of(study), model, study.folds, list(bounds))
+        return pairs.select("unit", F.lit(name).alias("model_type"), *pairs.columns[1:])
+
+    return reduce(lambda a, b: a.union(b), map(validated, dict.fromkeys(models)))
+
+
 def blocked_cv_forecast(spark: SparkSession, data_dir: str, study: Study = BLOCKED) -> DataFrame:
     """Validate each unit's forest on consecutive blocks of days, which leak less than shuffling."""
     rows = model_rows(spark, data_dir, study)

@@ -18,7 +18,7 @@ from hazardcast.operators.revisions import newest
 from hazardcast.plans.features import feature_table
 from hazardcast.sources.csv_files import CsvFiles
 from hazardcast.sources.results import save_table
-from hazardcast.sources.stored import KeyedTable
+from hazardcast.sources.stored import BY_MONTH, KeyedTable
 from hazardcast.sources.tables import SCHEMAS, read_table
 from hazardcast.study import FORECAST, Study
 from hazardcast.workspace import job_folder, materialize
@@ -52,12 +52,17 @@ def report_backtests(spark: SparkSession, results: CsvFiles, output_dir: str) ->
     live forecasts and are left out. The report is stored as ``backtest_report``.
     """
     log = results.read(spark, SCHEMAS["forecast_log"])
+    return save_table(backtest_errors(log), f"{output_dir}/backtest_report")
+
+
+def backtest_errors(log: DataFrame) -> DataFrame:
+    """Actual against predicted for each of a forecast log's rows that has a readable cutoff."""
     derived = {
         "cutoff": parse_day("max_date"),
         "absolute_error": absolute_error("prediction", "actual"),
         "noted_error": finite("noted_error"),
     }
-    report = (
+    return (
         _placed_entries(log)
         .withColumns(derived)
         .where("cutoff IS NOT NULL")
@@ -73,7 +78,6 @@ def report_backtests(spark: SparkSession, results: CsvFiles, output_dir: str) ->
             f"abs(noted_error - absolute_error) > {_NOTED_ERROR_TOLERANCE}D AS noted_error_wrong",
         )
     )
-    return save_table(report, f"{output_dir}/backtest_report")
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +95,18 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def review_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every stored run and unit with its model, cutoff, stored rows and accuracy."""
+    entries = _placed_entries(read_table(spark, data_dir, "forecast_log"))
+    stored = entries.groupBy("run_id", "unit").agg(
+        F.expr("max(model_type) AS model_type"),
+        F.max(parse_day("max_date")).alias("cutoff"),
+        F.expr("count(*) AS stored_rows"),
+    )
+    scored = stored.join(forecast_accuracy(spark, data_dir), ["run_id", "unit"], "left")
+    return scored.fillna({"pairs": 0})
+
+
 def compare_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each day's newest forecast beside the one before it, with both errors and their gap.
 
@@ -154,7 +170,7 @@ def latest_forecasts(spark: SparkSession, path: str) -> KeyedTable:
         unit string, day date, entry_id bigint, run_id bigint, run_at timestamp_ntz,
         model_type string, prediction double
     """
-    return KeyedTable(spark, path, schema, keys=["unit", "day"], newest_by=_RECENCY)
+    return KeyedTable(spark, path, schema, ["unit", "day"], BY_MONTH, newest_by=_RECENCY)
 
 
 def merge_forecasts(table: KeyedTable, log: DataFrame) -> None:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from hazardcast.plans import backtests, evaluation, forecasts
-from hazardcast.study import FORECAST
+from hazardcast.plans.features import feature_table
+from hazardcast.study import ACTIVE_DAYS, FORECAST
 from tests import brute_force
 from tests.brute_force import matrix, plain
 from tests.support import assert_same_rows, sql_frame
@@ -127,3 +128,22 @@ def test_poisson_forecast_reports_unsettled_units(spark, awkward_data, tmp_path,
         forecasts.poisson_forecast(spark, awkward_data, max_iterations=1, output_dir=str(tmp_path))
     unsettled = spark.read.parquet(str(tmp_path / "models")).where("NOT converged").count()
     assert unsettled and f"{unsettled} units did not converge" in caplog.text
+
+
+def test_out_of_fold_by_model(spark, awkward_data):
+    table = feature_table(spark, awkward_data, ACTIVE_DAYS).toPandas().sort_values(["unit", "day"])
+    names, expected = ACTIVE_DAYS.predictors, []
+    for unit, rows in brute_force.split(table).query("side != 'unused'").groupby("unit"):
+        training, bounds = rows[rows.side == "train"], rows[LABEL].agg(["min", "max"]).astype(int)
+        for name, fit in (("linear", brute_force.least_squares), ("ridge", brute_force.ridge)):
+            score = brute_force.cv_r2(training, names, LABEL, fit)
+            for fold, unseen in training.groupby("fold"):
+                others, guesses = training[training.fold != fold], [None] * len(unseen)
+                if len(others):
+                    predict = fit(matrix(others, names), matrix(others, LABEL))
+                    guesses = predict(matrix(unseen, names))
+                expected += [
+                    (unit, name, on, int(fold), int(label), guess, score, *bounds)
+                    for on, label, guess in zip(unseen.day, unseen[LABEL], guesses)
+                ]
+    assert_same_rows(evaluation.out_of_fold_by_model(spark, awkward_data), expected, 1e-6)
