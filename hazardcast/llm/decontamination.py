@@ -83,7 +83,7 @@ def _windows(rows: DataFrame, keep: list[str], stride: str) -> DataFrame:
 
 
 def _candidates(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``key``, ``start`` and ``words`` of each passage with a window near one of an ``item``."""
+    """The ``key``, ``start`` and ``words`` of each passage with a window near an ``item``'s."""
     index, fingerprint = matching.index, F.col("fingerprint")
     sized_key = F.col("block") * (MAX_FEATURES + 1) + F.col("size")
     shaped = items.select("*", F.inline(F.array(_window_shape(F.col("length") - 1))))
@@ -181,7 +181,8 @@ def find_contamination(
     """
     rows = keyed(docs)
     leak = F.struct("item_id", "start", "n_words", "similarity")
-    leaks = _leaks(rows, benchmark, matching).groupBy("key").agg(F.collect_list(leak).alias("leaks"))
+    listed = F.collect_list(leak).alias("leaks")
+    leaks = _leaks(rows, benchmark, matching).groupBy("key").agg(listed)
     return rows.join(leaks, "key", "left").selectExpr(
         "doc_id",
         "leaks IS NOT NULL AS contaminated",

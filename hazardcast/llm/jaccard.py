@@ -108,7 +108,7 @@ def _band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -
 
 
 def _signed(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's band hashes, its first copy as ``original``, and how many copies there are."""
+    """Each document's band hashes, its first copy as ``original``, and the count of ``copies``."""
     bands, per_band = similarity.banding()
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,8 +279,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Returns one row per input row: ``doc_id``; the id of its class's first document as ``class_id``;
     ``n_links`` to other documents, copies included; ``n_text_links`` to other distinct texts; and
     ``kept`` for the first of a class. A similarity exactly at the threshold is a link. Null, empty
-    and blank texts link to nothing. Repeated rows are copies, and if ids repeat or are null, classes
-    are named by row numbers instead. Other columns are ignored; no rows give no rows.
+    and blank texts link to nothing. Repeated rows are copies, and if ids repeat or are null,
+    classes are named by row numbers instead. Other columns are ignored; no rows give no rows.
     """
     return _classes(keyed(docs), similarity).drop("key")
 

@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -155,7 +155,9 @@ class _Scanner:
         words = _words(column)
         numbers = pc.index_in(words.column(), self._vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(numbers >= 0)
-        matches = [m for p in self._patterns for m in self._matches(p, numbers, known, words.bounds)]
+        matches = chain.from_iterable(
+            self._matches(pattern, numbers, known, words.bounds) for pattern in self._patterns
+        )
 
         taken, chosen = np.zeros(len(words), bool), []
         for match in sorted(matches, key=_Match.rank):
@@ -178,10 +180,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the templates of whose words a document has ``min_coverage`` or more, in order.
 
-    Returns one row per input row: ``doc_id``; the best covered ``license`` (the first on a tie, null
-    if none) and its ``coverage``; ``n_matches``; and all ``matches`` with their spans in characters.
-    Null and empty texts match nothing. Each row is scanned alone, whatever its id. Other columns are
-    ignored; no rows give no rows.
+    Returns one row per input row: ``doc_id``; the best covered ``license`` (the first on a tie,
+    null if none) and its ``coverage``; ``n_matches``; and all ``matches`` with their spans in
+    characters. Null and empty texts match nothing. Each row is scanned alone, whatever its id.
+    Other columns are ignored; no rows give no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("The coverage must be above 0 and at most 1")

@@ -72,6 +72,7 @@ def starter_findings(
     )
     compound = "concat(word0, reverse(word1), word2, reverse(word3), word1)"
     long_word = _either("case", compound, f"initcap({compound})", f"upper({compound})")
+    identifier = _either("plain", "hex", "uuid", "translate(hex, 'abcdef', '135790')")
     unnamed = _either("unnamed", "''", f"{_one_of('name', _NEUTRAL)} || equals")
     digest_name = f"""{_one_of("name", _DIGESTS)} || {_either("gap", "equals", "' '")}"""
     # Each kind of finding: whether it is a secret, then the text before, value, text after, path.
@@ -83,7 +84,7 @@ def starter_findings(
         (True, _either("named", named, "''"), prefixed, "''", "ordinary"),
         (True, r"'-----BEGIN PRIVATE KEY-----\n'", r"repeat(random || '\n', 20)", "''", "ordinary"),
         (False, digest_name, key, "''", "anywhere"),
-        (False, unnamed, _either("plain", "hex", "uuid", "translate(hex, 'abcdef', '135790')"), "''", "anywhere"),
+        (False, unnamed, identifier, "''", "anywhere"),
         (False, named, wordy, "''", "anywhere"),
         (False, unnamed, wordy, "''", "anywhere"),
         (False, unnamed, long_word, "''", "anywhere"),
@@ -93,7 +94,8 @@ def starter_findings(
     ]
     findings = ", ".join(
         f"""struct(
-            {value} AS value, right(concat_ws(' ', word0, word1, {before}), {CONTEXT_CHARS}) AS before,
+            {value} AS value,
+            right(concat_ws(' ', word0, word1, {before}), {CONTEXT_CHARS}) AS before,
             concat_ws(' ', {after}, word2, word3) AS after, {path} AS path, {label} AS is_secret
         )"""
         for label, before, value, after, path in kinds

@@ -56,16 +56,18 @@ def _coverage(dictionary: Sequence[str]) -> str:
     sizes = f"sequence({_SHORTEST_WORD}, {_LONGEST_WORD})"
     is_word = f"at + size <= length(bytes) + 1 AND string(substring(bytes, at, size)) IN ({words})"
     longest = f"coalesce(array_max(filter({sizes}, size -> {is_word})), 0)"
-    step = "named_struct('ahead', greatest(s.ahead, size) - 1, 'n', s.n + int(greatest(s.ahead, size) > 0))"
+    ahead = "greatest(so_far.ahead, size)"
     covered = f"""aggregate(
         transform(sequence(1, length(bytes) + 1), at -> {longest}),
-        named_struct('ahead', 0, 'n', 0), (s, size) -> {step}, s -> s.n / greatest(length(bytes), 1)
+        struct(0 AS ahead, 0 AS n),
+        (so_far, size) -> struct({ahead} - 1 AS ahead, so_far.n + int({ahead} > 0) AS n),
+        all_bytes -> all_bytes.n / greatest(length(bytes), 1)
     )"""
     return let_sql("bytes", "binary(lower(finding.value))", covered)
 
 
 def _features(dictionary: Sequence[str]) -> dict[str, str]:
-    """SQL for each feature of a struct ``finding`` of ``value``, ``before``, ``after``, ``path``."""
+    """SQL for each feature of ``finding``, a struct of value, text before and after, and path."""
     return {
         "length": "length(finding.value)",
         "class_transitions": _share("|".join(f"[{c}](?=[^{c}])" for c in _CHARACTER_CLASSES)),
@@ -105,7 +107,8 @@ class SecretForest:
     def score_sql(self, value: str, before: str, after: str, path: str) -> str:
         """SQL for the chance that a candidate is a secret, given SQL for its four parts."""
         finding = f"struct({value} AS value, {before} AS before, {after} AS after, {path} AS path)"
-        features = ", ".join(f"double({sql}) AS {n}" for n, sql in _features(self.dictionary).items())
+        formulas = _features(self.dictionary).items()
+        features = ", ".join(f"double({formula}) AS {name}" for name, formula in formulas)
         votes = f"aggregate(array({', '.join(self.trees)}), 0D, (a, b) -> a + b)"
         mean = let_sql("features", f"struct({features})", f"{votes} / {len(self.trees)}")
         return let_sql("finding", finding, mean)

@@ -34,7 +34,9 @@ def starter_forest(docs: DataFrame) -> SecretForest:
     return train_forest(starter_findings(docs.sparkSession, dictionary), dictionary)
 
 
-def _scanned(docs: DataFrame, forest: SecretForest | None, threshold: float, path: str) -> DataFrame:
+def _scanned(
+    docs: DataFrame, forest: SecretForest | None, threshold: float, path: str
+) -> DataFrame:
     """Framed rows with a ``scan`` of their ``findings`` and their ``redacted`` text, if any."""
     forest = forest or starter_forest(docs)
     has_path = path in docs.columns
@@ -62,7 +64,10 @@ def _scanned(docs: DataFrame, forest: SecretForest | None, threshold: float, pat
 
 
 def scan_secrets(
-    docs: DataFrame, forest: SecretForest | None = None, threshold: float = 0.5, path: str = "source"
+    docs: DataFrame,
+    forest: SecretForest | None = None,
+    threshold: float = 0.5,
+    path: str = "source",
 ) -> DataFrame:
     """Score every candidate; one that reaches ``threshold``, ties included, is a secret.
 
@@ -87,7 +92,10 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, forest: SecretForest | None = None, threshold: float = 0.5, path: str = "source"
+    docs: DataFrame,
+    forest: SecretForest | None = None,
+    threshold: float = 0.5,
+    path: str = "source",
 ) -> DataFrame:
     """All rows and columns, with what :func:`scan_secrets` calls a secret replaced by ``MASK``.
 

@@ -69,8 +69,8 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     looked at. Columns named ``shard`` or ``slot`` are replaced and all others kept; no rows give no
     rows.
     """
-    names = docs.columns
-    kept = {f"_{at}": name for at, name in enumerate(names) if name.lower() not in ("shard", "slot")}
+    names, added = docs.columns, ("shard", "slot")
+    kept = {f"_{at}": name for at, name in enumerate(names) if name.lower() not in added}
     stable_key = F.col(f"_{names.index(key)}")
     rows = docs.toDF(*(f"_{at}" for at in range(len(names)))).select(
         *kept,
@@ -80,7 +80,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     )
     numbered = with_position(rows, "shard", ["key", "tie"], "position")
     placed = numbered.select(*kept, "shard", F.col("position") - 1)
-    return placed.toDF(*kept.values(), "shard", "slot")
+    return placed.toDF(*kept.values(), *added)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:

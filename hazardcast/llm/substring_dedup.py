@@ -107,9 +107,9 @@ def remove_repeated_windows(
     document, or further up in the same one. Windows are judged on the input, not on what is left.
 
     Returns one row per input row: ``doc_id``, the kept words joined by single spaces as ``text``,
-    ``n_words``, ``n_removed``, and the ``removed`` spans counted in words. Null and empty texts give
-    an empty text, and one shorter than a window loses nothing. A repeated row or id counts as a
-    later document, and a null id as the last. Other columns are ignored; no rows give no rows.
+    ``n_words``, ``n_removed``, and the ``removed`` spans counted in words. Null and empty texts
+    give an empty text, and one shorter than a window loses nothing. A repeated row or id counts as
+    a later document, and a null id as the last. Other columns are ignored; no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

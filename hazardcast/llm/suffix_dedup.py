@@ -190,9 +190,9 @@ def remove_repeated_bytes(
 
     Returns one row per input row: ``doc_id``, the ``kept`` bytes (a cut may fall inside a
     character), ``n_bytes`` before removal, and the maximal ``removed`` spans counted in bytes. Null
-    and empty texts keep no bytes, and a text under ``length`` bytes loses none. A repeated row or id
-    counts as a later document, and a null id as the last. Other columns are ignored; no rows give
-    no rows.
+    and empty texts keep no bytes, and a text under ``length`` bytes loses none. A repeated row or
+    id counts as a later document, and a null id as the last. Other columns are ignored; no rows
+    give no rows.
     """
     if length < LEAD_BYTES:
         raise ValueError(f"A match needs at least {LEAD_BYTES} bytes")

@@ -47,7 +47,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 def overlapping_texts() -> list[str | None]:
     """Copies, near copies, loops, and a passage that a third of the documents share."""
     passage, original = prose(1, 45), prose(2, 150)
-    texts = [f"{prose(n, 12)} {passage if n % 3 == 0 else ''}\n{prose(-n, 9)}" for n in range(3, 93)]
+    texts = [f"{prose(n, 12)} {'' if n % 3 else passage}\n{prose(-n, 9)}" for n in range(3, 93)]
     texts += [original, original, original.replace(" ", "\t "), f"{passage} {passage}"]
     texts += [edited(original, seed, 4) for seed in range(6)]
     texts += [original[:49], original[:50], original[7:58], "ab" * 300, "ba" * 40, *ODD_TEXTS * 2]

@@ -25,7 +25,9 @@ from tests.llm.support import (
 def all_links(texts):
     words = [words_of((text or "").lower()) for text in texts]
     sets = {n: set(grams_of(own, min(5, len(own)))) for n, own in enumerate(words) if own}
-    pairs = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    pairs = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)
+    }
     return {pair: similarity for pair, similarity in pairs.items() if similarity >= 0.8}
 
 
@@ -71,7 +73,8 @@ def test_pairs_between_representatives_come_once(spark, texts):
     links, representative = all_links(texts), dict(members.collect())
     assert all(links[first, doc] == 1 for doc, first in representative.items() if first != doc)
     chosen = set(representative.values())
-    assert sorted(pairs.collect()) == [(*p, value) for p, value in links.items() if set(p) <= chosen]
+    expected = [(*pair, value) for pair, value in links.items() if set(pair) <= chosen]
+    assert sorted(pairs.collect()) == expected
 
 
 @pytest.mark.parametrize("threshold, recall", [(0.8, 0.9999), (0.5, 0.9), (0.95, 0.99), (1, 0.99)])

@@ -48,12 +48,13 @@ def forest(spark):
 
 def test_held_out_accuracy(spark, forest):
     findings = starter_findings(spark, WORDS, seed=1)
-    rates = dict(findings.groupBy("is_secret").agg(F.avg((forest.score() >= 0.5).cast("int"))).collect())
+    flagged = (forest.score() >= 0.5).cast("int")
+    rates = dict(findings.groupBy("is_secret").agg(F.avg(flagged)).collect())
     assert rates[True] > 0.97 and rates[False] < 0.03
 
 
 def test_features_of_a_finding(spark):
-    finding = "struct('myHouse_42xx' AS value, 'a token = ' AS before, '' AS after, 'tests/a' AS path)"
+    finding = "struct('myHouse_42xx' AS value, 'token = ' AS before, '' AS after, 'tests' AS path)"
     features = secret_model._features(["house", "use"])
     row = spark.sql(f"SELECT {finding} AS finding").selectExpr(*features.values()).first()
     shares = [count / 12 for count in (5, 1, 1, 2, 1, 1, 5)]

@@ -20,7 +20,11 @@ from tests.llm.support import ODD_TEXTS, documents, plain_tokenizer, prose, samp
 
 FRAGMENTS = [*" \n\t\r,.'<é5🙂日 \u0085 　 \x1c", "  ", "\n\n", "the", "'s", "A"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=14).map("".join)
-DECIDING = {"first": lambda a, b: a, "middle": lambda a, b: (a + b) // 2, "last": lambda a, b: b - 1}
+DECIDING = {
+    "first": lambda start, end: start,
+    "middle": lambda start, end: (start + end) // 2,
+    "last": lambda start, end: end - 1,
+}
 
 
 def encode(text, path=None):
