@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import combinations, count, pairwise
+from itertools import chain, combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,31 +13,39 @@ from pyspark.sql import functions as F
 MAX_FEATURES = 63
 
 
+def _adders(wires: dict[int, list[str]]) -> dict[int, list[str]]:
+    """Turn every three wires of one weight into their sum and a carry of twice the weight."""
+    outputs = defaultdict(list)
+    for weight, inputs in wires.items():
+        while len(inputs) >= 3:
+            a, b, c, *inputs = inputs
+            outputs[weight].append(f"{a} ^ {b} ^ {c}")
+            outputs[2 * weight].append(f"({a} & {b}) | (({a} | {b}) & {c})")
+        outputs[weight] += inputs
+    return dict(outputs)
+
+
 def with_fingerprint(rows: DataFrame, features: str, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and the ``fingerprint`` of an array of up to 63 feature hashes.
+    """The columns ``keep`` and the ``fingerprint`` of an array of 1 to 63 feature hashes.
 
     Each bit is the majority of that bit over the features, and 0 on a tie. All 64 votes are counted
     at once by a tree of carry-save adders, whose last carry says that a count reached 32. Missing
     features vote for and against in turn. Unlike a loop over bits, this compiles to straight code.
     """
-    votes = {f"vote{at}": f"coalesce(get(features, {at}), {-(at % 2)}L)" for at in range(MAX_FEATURES)}
-    rows = rows.selectExpr(*keep, f"{features} AS features")
-    wires, names = {1: list(votes)}, (f"wire{number}" for number in count())
-    layer, majority = votes, (MAX_FEATURES + 1) // 2
-    while True:
-        rows = rows.selectExpr(*keep, *(f"{value} AS {name}" for name, value in layer.items()))
-        if majority in wires:
-            return rows.selectExpr(*keep, f"{wires[majority][0]} AS fingerprint")
-        layer, outputs = {}, defaultdict(list)
-        for weight, inputs in wires.items():
-            while len(inputs) >= 3:
-                (a, b, c, *inputs), low, carry = inputs, next(names), next(names)
-                layer |= {low: f"{a} ^ {b} ^ {c}", carry: f"({a} & {b}) | (({a} ^ {b}) & {c})"}
-                outputs[weight].append(low)
-                outputs[2 * weight].append(carry)
-            layer |= {name: name for name in inputs}
-            outputs[weight] += inputs
-        wires = dict(outputs)
+    # The JVM interprets methods of over 8000 bytes, ten times slower. Spark starts a new method at
+    # a projection only if that reads each input twice, so even the kept columns are read twice.
+    kept = "if(kept IS NULL, NULL, kept) AS kept"
+    rows = rows.selectExpr(*keep, f"{features} AS features").selectExpr(
+        f"if(size(features) > 0, struct({', '.join(keep)}), NULL) AS kept", "features"
+    )
+    wires = {1: [f"coalesce(get(features, {at}), {-(at % 2)}L)" for at in range(MAX_FEATURES)]}
+    majority = (MAX_FEATURES + 1) // 2
+    while majority not in wires:
+        sums = _adders(wires)
+        wires = {weight: [f"w{weight}_{n}" for n in range(len(sums[weight]))] for weight in sums}
+        named = zip(chain(*sums.values()), chain(*wires.values()))
+        rows = rows.selectExpr(kept, *(f"{value} AS {name}" for value, name in named))
+    return rows.selectExpr("kept.*", f"{wires[majority][0]} AS fingerprint")
 
 
 @dataclass(frozen=True)
