@@ -42,8 +42,9 @@ def _scanned(
     has_path = path in docs.columns
     rows = framed(docs, path=path) if has_path else framed(docs).withColumn("path", F.lit(""))
 
-    # The text is gaps[0], candidates[0], gaps[1] and so on.
-    before, after = f"right(gaps[i], {CONTEXT_CHARS})", f"left(gaps[i + 1], {CONTEXT_CHARS})"
+    # The text is gaps[0], candidates[0], gaps[1] and so on. A long name is a candidate itself.
+    before = f"right(concat_ws('', get(candidates, i - 1), gaps[i]), {CONTEXT_CHARS})"
+    after = f"left(gaps[i + 1], {CONTEXT_CHARS})"
     score = forest.score_sql("candidate", before, after, "string(path)")
     is_secret = f"scores[i] >= {float(threshold)}D"
     steps = "transform(candidates, (candidate, i) -> length(gaps[i]) + length(candidate))"

@@ -23,6 +23,7 @@ RANDOM = "q7Zr2LxV9mKd4TnB8wYc1HsF6pGj3AeU"
 SECRETS = [
     ('token = "', HEX, '"'),
     ("export API_KEY=", RANDOM, ""),
+    ("STORE_SECRET_ACCESS_KEY=", HEX, ""),
     ('{"password": "', "x9!Kq2#vLm4z", '"}'),
     ("Authorization: Bearer ", f"{RANDOM}.{RANDOM[::-1]}", ""),
     ("I pasted ", f"ghp_{RANDOM}", " by mistake"),
