@@ -29,7 +29,8 @@ def build_session(
 ) -> SparkSession:
     """Create or reuse a session. Without ``master``, the one given to spark-submit applies.
 
-    No result depends on these settings, so any other session works too.
+    These settings tune speed only. Another session gives the same results, except that MLlib's
+    forests depend on how their rows are partitioned.
     """
     conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
     if master:
