@@ -18,7 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazardcast.llm import arrays
@@ -33,6 +33,9 @@ _LEAST_WEIGHT = 512
 
 _MATRIX_CELLS = 2**22
 
+_BUCKET = ["bucket", "band"]
+_ALL_BLOCKS = "sequence(0, blocks - 1)"
+
 _SIGNATURES = "key long, doc_id long, digest binary, n_grams long, bands array<bigint>"
 
 
@@ -142,39 +145,49 @@ def _signed(rows: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(rows: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The text of every member of every tile, with each tile's rows together in one task."""
+def _block_count(similarity: Similarity, among: str = "true") -> Column:
+    """An aggregate: how many blocks some members of a bucket fill."""
+    weight = f"least(greatest(n_grams, {_LEAST_WEIGHT}), {similarity.block_grams})"
+    return F.expr(f"ceil(sum(if({among}, {weight}, 0)) / {similarity.block_grams})")
+
+
+def _members(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of every bucket that has pairs to judge, each in its ``own`` of ``blocks``."""
     banded = signed.where("key = original AND n_grams > 0").selectExpr(
         "key", "copies", "n_grams", "posexplode(bands) AS (band, bucket)"
     )
-    weight = F.sum(F.greatest("n_grams", F.lit(_LEAST_WEIGHT)))
     # Of buckets with the very same members, only that of the first band has pairs to judge.
     buckets = (
-        banded.groupBy("bucket", "band")
+        banded.groupBy(_BUCKET)
         .agg(
             F.count("*").alias("size"),
             F.min("key").alias("first"),
             F.bit_xor(F.xxhash64("key")).alias("members"),
-            F.least(F.count("*"), F.ceil(weight / similarity.block_grams)).alias("blocks"),
+            _block_count(similarity).alias("blocks"),
         )
         .where("size > 1")
         .groupBy("size", "first", "members", "blocks")
         .agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band"))
-        .select("bucket", "band", "blocks")
+        .select(*_BUCKET, "blocks")
     )
-    members = lookup(banded.drop("n_grams"), stored(buckets), ["bucket", "band"], "inner")
+    members = lookup(banded, stored(buckets), _BUCKET, "inner")
+    return members.selectExpr("*", "pmod(xxhash64(key, band), blocks) AS own")
+
+
+def _tiles(rows: DataFrame, members: DataFrame, partners: str) -> DataFrame:
+    """Each member's text in the tiles of its block with its ``partners``, sorted by tile."""
     return (
         members.join(rows.select("key", "text"), "key")
-        .selectExpr("*", "pmod(xxhash64(key), blocks) AS own", "explode(sequence(0, blocks - 1))")
+        .selectExpr("*", f"explode({partners}) AS other")
         .selectExpr(
-            "concat_ws(' ', bucket, band, least(own, col), greatest(own, col)) AS tile",
-            "own > col AS second",
+            "concat_ws(' ', bucket, band, least(own, other), greatest(own, other)) AS tile",
+            "own > other AS second",
             "band",
             "key",
             "copies",
             "text",
         )
-        .repartition(task_count(rows.sparkSession), "tile")
+        .repartition(task_count(rows.sparkSession, waves=2), "tile")
         .sortWithinPartitions("tile", "second")
     )
 
@@ -247,30 +260,37 @@ def _tally(links: _Links) -> pa.RecordBatch:
     return pa.record_batch({name: values[texts > 0] for name, values in tally.items()})
 
 
-def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    signed = _signed(rows, similarity)
-    tallies = stored(
-        _tiles(rows, signed, similarity).mapInArrow(
+def _tallies(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    return stored(
+        tiles.mapInArrow(
             lambda batches: map(_tally, _verified(batches, similarity)),
             "key long, root long, texts long, documents long",
         )
     )
-    roots = smallest_connected(tallies.where("root < key").selectExpr("key AS high", "root AS low"))
-    linked = (
-        tallies.groupBy(F.col("key").alias("node"))
-        .agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
-        .join(roots, "node", "left")
-        .withColumnRenamed("node", "original")
-    )
-    members = signed.select("key", "doc_id", "original", "copies")
-    return lookup(members, stored(linked), ["original"]).selectExpr(
-        "key",
-        "doc_id",
-        "coalesce(root, original) AS class_id",
-        "copies - 1 + coalesce(documents, 0) AS n_links",
-        "coalesce(texts, 0) AS n_text_links",
-        "key = coalesce(root, original) AS kept",
+
+
+def _roots(hung: DataFrame) -> DataFrame:
+    """From any rows that hang a ``key`` on a ``root``, each later key with its class's first."""
+    edges = hung.where("root < key").selectExpr("key AS high", "root AS low")
+    return smallest_connected(edges).toDF("key", "root")
+
+
+def _outsiders_first(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal buckets anew, so that their largest class, the ``settled``, has the last blocks.
+
+    The first ``outside`` blocks hold all other members. A bucket without any is left out.
+    """
+    classed = members.drop("blocks", "own").join(roots, "key", "left")
+    classed = stored(classed.withColumn("root", F.coalesce("root", "key")))
+    largest = classed.groupBy(*_BUCKET, "root").count().groupBy(_BUCKET)
+    largest = stored(largest.agg(F.expr("max(struct(count, root)).root AS largest")))
+    classed = lookup(classed, largest, _BUCKET).selectExpr("*", "root = largest AS settled")
+    blocks = classed.groupBy(_BUCKET).agg(
+        _block_count(similarity, "settled").alias("inside"),
+        _block_count(similarity, "NOT settled").alias("outside"),
     )
+    own = "if(settled, outside + pmod(xxhash64(key), inside), pmod(xxhash64(key), outside)) AS own"
+    return lookup(classed, blocks.where("outside > 0"), _BUCKET, "inner").selectExpr("*", own)
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -282,13 +302,42 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     and blank texts link to nothing. Repeated rows are copies, and if ids repeat or are null,
     classes are named by row numbers instead. Other columns are ignored; no rows give no rows.
     """
-    return _classes(keyed(docs), similarity).drop("key")
+    rows = keyed(docs)
+    signed = _signed(rows, similarity)
+    tallies = _tallies(_tiles(rows, _members(signed, similarity), _ALL_BLOCKS), similarity)
+    linked = (
+        tallies.groupBy("key")
+        .agg(F.sum("texts").alias("texts"), F.sum("documents").alias("documents"))
+        .join(_roots(tallies), "key", "left")
+        .withColumnRenamed("key", "original")
+    )
+    everyone = signed.select("key", "doc_id", "original", "copies")
+    return lookup(everyone, stored(linked), ["original"]).selectExpr(
+        "doc_id",
+        "coalesce(root, original) AS class_id",
+        "copies - 1 + coalesce(documents, 0) AS n_links",
+        "coalesce(texts, 0) AS n_text_links",
+        "key = coalesce(root, original) AS kept",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first row of each of the :func:`similarity_classes`, with all its columns."""
+    """The first row of each of the :func:`similarity_classes`, with all its columns.
+
+    No links are counted here, so pairs already in one class need no comparing. Each block is first
+    verified alone, which is enough to connect most of a large group. Only the members outside a
+    bucket's largest class then meet the other blocks, so such a group costs about linear work.
+    """
     rows = keyed(docs)
-    return restored(without(rows, _classes(rows, similarity).where("NOT kept")), docs)
+    signed = _signed(rows, similarity)
+    members = stored(_members(signed, similarity))
+    roots = _roots(_tallies(_tiles(rows, members, "array(own)"), similarity))
+    if not (divided := members.where("blocks > 1")).isEmpty():
+        partners = "sequence(0, outside - 1 + if(settled, 0, inside))"
+        tiles = _tiles(rows, _outsiders_first(divided, roots, similarity), partners)
+        roots = _roots(roots.union(_tallies(tiles, similarity).select("key", "root")))
+    later = signed.where("key > original").select("key").union(roots.select("key"))
+    return restored(without(rows, later), docs)
 
 
 def similar_pairs(
@@ -307,7 +356,7 @@ def similar_pairs(
 
     rows = keyed(docs)
     signed = _signed(rows, similarity)
-    links = _tiles(rows, signed, similarity).mapInArrow(
+    links = _tiles(rows, _members(signed, similarity), _ALL_BLOCKS).mapInArrow(
         lambda batches: map(pairs, _verified(batches, similarity)),
         "left_id long, right_id long, jaccard double",
     )

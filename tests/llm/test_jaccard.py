@@ -8,7 +8,12 @@ import pytest
 
 from hazardcast.llm import jaccard, queries
 from hazardcast.llm.components import smallest_connected
-from hazardcast.llm.jaccard import Similarity, similar_pairs, similarity_classes
+from hazardcast.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from hazardcast.operators import joins
 from tests.llm.support import (
     ODD_TEXTS,
@@ -68,6 +73,27 @@ def test_small_tiles_and_salted_joins_lose_no_link(spark, texts, monkeypatch):
     assert_classes(similarity_classes(documents(spark, texts), Similarity(block_grams=2000)), texts)
 
 
+@pytest.mark.parametrize("block_grams", [512, 4000, 2**19])
+def test_dropping_keeps_the_first_of_each_class(spark, texts, block_grams):
+    kept = drop_near_duplicates(documents(spark, texts), Similarity(block_grams=block_grams))
+    firsts = sorted(set(components(len(texts), all_links(texts))))
+    assert by_id(kept) == [(doc, texts[doc]) for doc in firsts]
+
+
+def test_dropping_a_large_group_does_not_compare_all_its_blocks(spark, monkeypatch):
+    sent = []
+
+    def counted(tiles, similarity, proceed=jaccard._tallies):
+        sent.append(tiles.count())
+        return proceed(tiles, similarity)
+
+    monkeypatch.setattr(jaccard, "_tallies", counted)
+    texts = [f"{prose(1, 200)} ending{number}" for number in range(600)]
+    similarity = Similarity(block_grams=512 * 20)
+    assert drop_near_duplicates(documents(spark, texts), similarity).collect() == [(0, texts[0])]
+    assert sum(sent) <= 1.5 * len(texts) * similarity.banding()[0]
+
+
 def test_pairs_between_representatives_come_once(spark, texts):
     pairs, members = similar_pairs(documents(spark, texts), Similarity(block_grams=4000))
     links, representative = all_links(texts), dict(members.collect())
