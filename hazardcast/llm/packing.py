@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hazardcast.llm import arrays
 from hazardcast.llm.documents import keyed, stored
 from hazardcast.llm.text import Texts, portions
-from hazardcast.llm.tokenizer import ENCODE_BYTES, encoder_for, read_tokenizer
+from hazardcast.llm.tokenizer import ENCODE_BYTES, shared_encoder
 from hazardcast.operators.ordering import with_position
 
 SEQUENCE_TOKENS = 1024
@@ -41,13 +41,11 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token")
-    definition = read_tokenizer(tokenizer)
+    encoder = shared_encoder(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in portions(batches, ENCODE_BYTES):
-            encoder = encoder or encoder_for(definition)
-            ids, bounds = encoder.ids(Texts.of(batch["text"]))
+            ids, bounds = encoder().ids(Texts.of(batch["text"]))
             ids, tokens = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
             doc, piece = arrays.spread(-(-tokens // capacity))
             lengths = np.minimum(tokens[doc] - piece * capacity, capacity)

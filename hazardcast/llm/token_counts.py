@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hazardcast.llm import arrays
 from hazardcast.llm.documents import framed
 from hazardcast.llm.text import Texts, portions
-from hazardcast.llm.tokenizer import ENCODE_BYTES, Encoder, encoder_for, read_tokenizer
+from hazardcast.llm.tokenizer import ENCODE_BYTES, Encoder, shared_encoder
 
 #: Patterns whose matches close a section, and belong to it.
 LINE_ENDS = r"\n+"
@@ -72,8 +72,8 @@ def _listed(sections: pa.Array) -> tuple:
     return counts, names, starts.fill_null(0).to_numpy(), ends.fill_null(2**31).to_numpy()
 
 
-def _attribute(batch: pa.RecordBatch, sections: tuple, encoder: Encoder, rule: str) -> pa.RecordBatch:
-    counts, names, starts, ends = sections
+def _attribute(batch: pa.RecordBatch, spans: tuple, encoder: Encoder, rule: str) -> pa.RecordBatch:
+    counts, names, starts, ends = spans
     texts = Texts.of(batch["text"])
     lengths = arrays.sums(texts.character_starts(), texts.bounds)
 
@@ -129,14 +129,12 @@ def count_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of: {', '.join(RULES)}")
-    definition, pattern = read_tokenizer(tokenizer), re.compile(delimiter)
+    encoder, pattern = shared_encoder(docs.sparkSession, tokenizer), re.compile(delimiter)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in portions(batches, ENCODE_BYTES):
-            encoder = encoder or encoder_for(definition)
             spans = _listed(batch["sections"]) if sections else _delimited(batch["text"], pattern)
-            yield _attribute(batch, spans, encoder, rule)
+            yield _attribute(batch, spans, encoder(), rule)
 
     rows = framed(docs)
     if sections:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 
 from hazardcast.llm.arrays import bounds_of
@@ -21,13 +22,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 #: How much text to hand an encoder at a time.
 ENCODE_BYTES = 2**21
 
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED_WORDS = 2**20
 _REMEMBERED_WORD_BYTES = 64
 _WORDS_PER_CALL = 4096
 
 
 def read_tokenizer(path: str | None = None) -> str:
-    """The text of a ``tokenizers`` file. It travels with the tasks, so only the caller needs it."""
+    """The text of a ``tokenizers`` file."""
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
 
@@ -108,6 +109,16 @@ class ByteLevelEncoder(Encoder):
         cut[blanks] = cut[blanks[this[blanks] == 0x0A] + 1] = True
         return np.flatnonzero(cut)
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Each word's ids, from one call; the tokens' byte lengths show where a word ends."""
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoding.ids, np.uint32)
+        word_edges = bounds_of([len(word) for word in words])
+        bounds = 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), word_edges)
+        return Texts(ids.view(np.uint8), bounds).column().to_numpy(zero_copy_only=False).tolist()
+
     def _packed_ids(self, words: list[bytes]) -> pa.Array:
         packed = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(packed) if ids is None]
@@ -115,12 +126,11 @@ class ByteLevelEncoder(Encoder):
             self._known.clear()
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
-            strings = [words[at].decode() for at in places]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                packed[at] = array("I", encoding.ids).tobytes()
-                if len(words[at]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[at]] = packed[at]
+            new = [words[at] for at in places]
+            for at, word, ids in zip(places, new, self._encode_words(new)):
+                packed[at] = ids
+                if len(word) <= _REMEMBERED_WORD_BYTES:
+                    self._known[word] = ids
         return pa.array(packed, pa.large_binary())
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -141,3 +151,18 @@ def encoder_for(definition: str) -> Encoder:
     """The fastest encoder that is exact for the text of a ``tokenizers`` file."""
     suited = ByteLevelEncoder.suits(json.loads(definition))
     return ByteLevelEncoder(definition) if suited else Encoder(definition)
+
+
+def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
+    """A function by which tasks get an encoder for a file that only the caller needs to have.
+
+    A Python worker keeps a broadcast value between tasks, and with it the words that it has seen.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = encoder_for(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
