@@ -36,7 +36,7 @@ FAN_OUT = 2048
 
 _SAMPLES_PER_BUCKET = 64
 _SAMPLES_PER_TASK = 2**22
-_BUCKETS_PER_TASK = 32
+_BUCKETS_PER_TASK = 4
 _BUFFER_BYTES = 24 * 2**20
 
 _BLOCKS = "bucket int, block binary"
