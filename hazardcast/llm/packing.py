@@ -133,6 +133,17 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     )
 
 
+def pack_pieces(
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, end_id: int = 0, tokenizer: str | None = None
+) -> DataFrame:
+    """:func:`cut_pieces` with their places. The ids stay out of the ranking and are joined on."""
+    pieces = stored(cut_pieces(docs, capacity, end_id, tokenizer))
+    places = place_pieces(pieces.select("key", "start", "length"), capacity)
+    return pieces.join(places.drop("length"), ["key", "start"]).select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
 def pack_sequences(
     docs: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
@@ -145,7 +156,7 @@ def pack_sequences(
     Returns ``sequence_id``, ``n_tokens`` before padding, the padded ``ids`` as little-endian
     unsigned 32-bit numbers, and the ``pieces`` in order, from which attention masks follow.
     """
-    placed = place_pieces(cut_pieces(docs, capacity, end_id, tokenizer), capacity)
+    placed = pack_pieces(docs, capacity, end_id, tokenizer)
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (

@@ -80,13 +80,8 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return packing_manifest(read_documents(spark, data_dir))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The placed pieces of any documents, with a checksum in place of each piece's ids."""
-    pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_pieces(pieces).select(
+    pieces = cut_pieces(read_documents(spark, data_dir))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

@@ -7,7 +7,7 @@ import pytest
 from hazardcast.llm.decontamination import drop_contaminated, find_contamination
 from hazardcast.llm.jaccard import drop_near_duplicates, similarity_classes
 from hazardcast.llm.licenses import scan_licenses
-from hazardcast.llm.queries import packing_manifest
+from hazardcast.llm.packing import pack_pieces
 from hazardcast.llm.repetition import drop_repetitive, judge_repetition
 from hazardcast.llm.secret_scan import redact_secrets, scan_secrets
 from hazardcast.llm.sharding import assign_shards
@@ -39,7 +39,7 @@ REPORTS = {
     "licenses": (scan_licenses, "n_matches > 0", []),
     "windows": (remove_repeated_windows, "n_removed = 30", [1, None]),
     "repetition": (judge_repetition, "kept", [1, 1, 1, None, None]),
-    "packing": (packing_manifest, "length = 1", [2, 3]),
+    "packing": (pack_pieces, "length = 1", [2, 3]),
     "leaks": (lambda docs: find_contamination(docs, items(docs)), "contaminated", [1]),
     "bytes": (remove_repeated_bytes, "size(removed) = 1", [1, None]),
 }
