@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazardcast.llm.decontamination import drop_contaminated
 from hazardcast.llm.jaccard import drop_near_duplicates
-from hazardcast.llm.queries import packing_manifest, read_benchmark, read_documents
+from hazardcast.llm.packing import pack_pieces
+from hazardcast.llm.queries import read_benchmark, read_documents
 from hazardcast.llm.repetition import drop_repetitive
 from hazardcast.llm.secret_scan import redact_secrets
 from hazardcast.sources.results import save_table
@@ -38,8 +39,8 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences, one row per piece; a null text is its closing id."""
-    return packing_manifest(docs)
+    """Give each piece of each row its token ids and its place; a null text is its closing id."""
+    return pack_pieces(docs)
 
 
 STAGES = [
