@@ -183,8 +183,9 @@ def _bucketed(texts: DataFrame, cut: Cut, splitters: bytes, buckets: int) -> Dat
 
     blocks = texts.mapInArrow(deal, _BLOCKS)
     while width > 1:
-        any_of_its_buckets = F.col("bucket").cast("long") * width + F.crc32("block") % width
-        task = (any_of_its_buckets * tasks / buckets).cast("int")
+        # The sender picks the task, so a repeated sender's runs go where they went before.
+        one_of_its_buckets = F.col("bucket").cast("long") * width + F.spark_partition_id() % width
+        task = (one_of_its_buckets * tasks / buckets).cast("int")
         width //= FAN_OUT
         blocks = blocks.repartitionById(tasks, task).mapInArrow(deal_again(width), _BLOCKS)
     return blocks.repartitionById(tasks, "bucket")
