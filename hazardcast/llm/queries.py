@@ -72,10 +72,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
-    return judge_repetition(read_documents(spark, data_dir)).select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *("base_failed", "kept", "repeat_chars", "longest_repeat"),
-    )
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    judged = judge_repetition(read_documents(spark, data_dir))
+    return judged.select("doc_id", *base, "kept", "repeat_chars", "longest_repeat")
 
 
 def histogram_packing(spark: SparkSession, data_dir: str) -> DataFrame:

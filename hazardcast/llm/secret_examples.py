@@ -1,7 +1,7 @@
 """Labelled findings to train on until a team has reviewed some of its own.
 
-Every value here is made up from a row number; none is or was a credential. The examples state what
-reviewers agree on: random strings are secrets under a credential's name or with a key's prefix,
+Every value here is made up from a row number; none is or was a credential. The examples state the
+usual judgement: random strings are secrets under a credential's name or with a key's prefix,
 while digests, identifiers, placeholders, words and declared examples are not.
 """
 

@@ -136,8 +136,8 @@ def count_tokens(
             spans = _listed(batch["sections"]) if sections else _delimited(batch["text"], pattern)
             yield _attribute(batch, spans, encoder(), rule)
 
-    rows = framed(docs)
-    if sections:
-        rows = framed(docs, sections=sections)
-        rows = rows.withColumn("sections", F.col("sections").cast(_SECTIONS))
-    return rows.drop("row").mapInArrow(count, _RESULT)
+    if not sections:
+        return framed(docs).select("doc_id", "text").mapInArrow(count, _RESULT)
+    spans = F.col("sections").cast(_SECTIONS).alias("sections")
+    rows = framed(docs, sections=sections).select("doc_id", "text", spans)
+    return rows.mapInArrow(count, _RESULT)
