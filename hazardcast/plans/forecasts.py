@@ -98,12 +98,12 @@ def pooled_forest_forecast(
     data_dir: str,
     study: Study = FORECAST,
     max_depth: int = 10,
-    max_bins: int = 64,
+    max_bins: int = 128,
 ) -> DataFrame:
     """Forecast with one forest for all units, which also serves units with little history.
 
     MLlib grows its trees to at most ``max_depth`` (up to 30), and tries ``max_bins`` cuts per
-    predictor. Its time and memory about double with every level.
+    predictor. Every two further levels about double its time.
     """
     split = split_rows(spark, data_dir, study)
     forest = distributed_forest(study.trees, study.seed, max_depth, max_bins)
