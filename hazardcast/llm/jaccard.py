@@ -176,8 +176,11 @@ def _members(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tiles(rows: DataFrame, members: DataFrame, partners: str) -> DataFrame:
     """Each member's text in the tiles of its block with its ``partners``, sorted by tile."""
+    # The members grow with the corpus and compress so well that their file size is no guide to a
+    # broadcast, so the join is the same at every size.
     return (
-        members.join(rows.select("key", "text"), "key")
+        members.hint("merge")
+        .join(rows.select("key", "text"), "key")
         .selectExpr("*", f"explode({partners}) AS other")
         .selectExpr(
             "concat_ws(' ', bucket, band, least(own, other), greatest(own, other)) AS tile",
