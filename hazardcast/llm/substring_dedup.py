@@ -25,6 +25,9 @@ _MINIMISER_WORDS = 4
 # Text that loops keeps one minimiser for good, so its runs are cut to stay divisible among buckets.
 _MAX_RUN_WINDOWS = 256
 
+# Sorting spells out every suspect window, which takes more memory than sorting suffixes in place.
+_BUCKET_BYTES = BUCKET_BYTES // 2
+
 _RESULT = f"doc_id long, text string, n_words long, n_removed long, removed {arrays.SPANS}"
 
 
@@ -99,7 +102,7 @@ def _remove_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame, window: int = 20, bucket_bytes: int = _BUCKET_BYTES
 ) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also start earlier.
 
