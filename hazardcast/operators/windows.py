@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazardcast.operators.panel import BY_DAY
 from hazardcast.study import MEASURES, Study
@@ -86,7 +87,17 @@ def with_label_end(features: DataFrame, horizon: int) -> DataFrame:
 
 
 def latest_features(panel: DataFrame, study: Study) -> DataFrame:
-    """Each unit's latest panel row with its trailing sums: the input of a live forecast."""
-    rows = with_row_sums(panel, trailing_sums(MEASURES, study.widths))
-    marked = rows.selectExpr("*", f"lead(day) OVER ({BY_DAY}) IS NULL AS is_latest")
-    return marked.where("is_latest").drop("is_latest")
+    """Each unit's latest ``day`` with its predictors: the input of a live forecast.
+
+    ``recent`` lists the panel rows that the predictors rest on, latest first.
+    """
+    rows = f"sort_array(collect_list(struct(day, {', '.join(MEASURES)})), false)"
+    recent = F.expr(f"slice({rows}, 1, {max(study.widths, default=0) + 1}) AS recent")
+
+    def total(measure: str, width: int) -> str:
+        summed = f"aggregate(slice(recent.{measure}, 2, {width}), 0L, (a, b) -> a + b)"
+        return f"if(size(recent) > {width}, {summed}, NULL) AS {measure}_prev{width}"
+
+    sums = (total(measure, width) for measure in MEASURES for width in study.widths)
+    latest = panel.groupBy("unit").agg(F.max("day").alias("day"), recent)
+    return latest.selectExpr("unit", "day", "weekday(day) AS weekday", *sums, "recent")

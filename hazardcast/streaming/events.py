@@ -15,12 +15,6 @@ from hazardcast.study import FORECAST, Study
 from hazardcast.workspace import reused
 
 
-def panel_table(spark: SparkSession, path: str, partition_by: str) -> KeyedTable:
-    """A stored daily panel."""
-    schema = "unit string, day date, weekday int, incidents bigint, observations bigint"
-    return KeyedTable(spark, path, schema, ["unit", "day"], partition_by)
-
-
 class DailyCounts(StreamJob):
     """Keep the table ``panel`` of daily incidents and observations current as events arrive.
 
@@ -30,7 +24,9 @@ class DailyCounts(StreamJob):
     settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, study: Study = FORECAST):
-        super().__init__(folder, panel_table(spark, f"{folder}/panel", BY_MONTH))
+        schema = "unit string, day date, weekday int, incidents bigint, observations bigint"
+        panel = KeyedTable(spark, f"{folder}/panel", schema, ["unit", "day"], BY_MONTH)
+        super().__init__(folder, panel)
         self.study = study
 
     def transform(self, stream: DataFrame) -> DataFrame:

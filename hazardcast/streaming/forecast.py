@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazardcast.models import Ridge
 from hazardcast.operators.fitting import Design, apply_coefficients, fit_models
@@ -13,9 +14,8 @@ from hazardcast.operators.windows import latest_features, with_label_end
 from hazardcast.plans.features import model_rows
 from hazardcast.sources.results import save_table
 from hazardcast.sources.stored import KeyedTable, by_hash
-from hazardcast.streaming.events import panel_table
 from hazardcast.streaming.job import STATE_ON_DISK, StreamJob
-from hazardcast.study import FORECAST, Study
+from hazardcast.study import FORECAST, MEASURES, Study
 from hazardcast.workspace import reused
 
 
@@ -31,10 +31,12 @@ def save_ridge_models(
 class LiveForecast(StreamJob):
     """Keep each unit's latest features and forecast current in the table ``forecasts``.
 
-    A late report can add a day anywhere in a unit's history and so shift all its windows. So each
-    batch updates the stored ``panel`` and rescores the units it touched from there. The models at
-    ``models_path`` are only read; a unit without one gets no prediction. Both tables deal the units
-    into ``partitions``, and a batch reads only those of its own units.
+    A late report can add a day anywhere in a unit's history, but no day ever goes. One that is too
+    old for the widest sum therefore stays so, and a unit's row keeps only its ``recent`` days: a
+    batch costs the same however long the history is. Other widths need a new folder.
+
+    The models at ``models_path`` are only read; a unit without one gets no prediction. The table
+    deals the units into ``partitions``, and a batch reads only those of its own units.
     """
 
     settings = STATE_ON_DISK
@@ -48,11 +50,11 @@ class LiveForecast(StreamJob):
         partitions: int = 16,
     ):
         sums = "".join(f"{name} bigint, " for name in study.predictors[1:])
-        schema = f"unit string, day date, weekday int, {sums} prediction double"
+        recent = "recent array<struct<day: date, incidents: bigint, observations: bigint>>"
+        schema = f"unit string, day date, weekday int, {sums} {recent}, prediction double"
         by_unit = by_hash("unit", partitions)
         forecasts = KeyedTable(spark, f"{folder}/forecasts", schema, ["unit"], by_unit)
         super().__init__(folder, forecasts)
-        self.panel = panel_table(spark, f"{folder}/panel", by_unit)
         self.models, self.study = spark.read.parquet(models_path), study
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -60,11 +62,12 @@ class LiveForecast(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with reused(batch):
-            self.panel.upsert(batch, batch_id)
-            touched = self.panel.read(matching=batch.select("unit"))
-            features = latest_features(touched, self.study).selectExpr(
-                "unit", "day", *self.study.predictors
-            )
+            touched = self.table.read(matching=batch.select("unit"))
+            days = touched.selectExpr("unit", "inline(recent)").unionByName(batch.drop("weekday"))
+            # A batch holds the new totals of its days, and totals only grow.
+            totals = (F.max(name).alias(name) for name in MEASURES)
+            panel = days.repartition("unit").groupBy("unit", "day").agg(*totals)
+            features = latest_features(panel, self.study)
             forecasts = apply_coefficients(features, self.models, Design.of(self.study))
             self.table.upsert(forecasts, batch_id)
 

@@ -11,7 +11,7 @@ from hazardcast.plans.sql import statement, with_dependencies
 from hazardcast.sources.records import RecordFiles
 from hazardcast.sources.tables import stream_table
 from hazardcast.sources.trial_log import stream_log_lines
-from hazardcast.study import FORECAST
+from hazardcast.study import FORECAST, Study
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.brute_force import matrix
@@ -139,6 +139,25 @@ def test_live_forecast(spark, replay, awkward_data, tmp_path):
     assert_same_rows(job.result(), expected)
 
 
+def test_live_forecast_needs_only_the_recent_days_for_late_reports(spark, tmp_path):
+    landing, models = tmp_path / "in", str(tmp_path / "models")
+    spark.sql("SELECT 'A' unit, 0.5D intercept, array(0D, 1D, 0D) slopes").write.parquet(models)
+    job = streaming.LiveForecast(spark, str(tmp_path / "job"), models, Study(widths=(2,)))
+    # The days of January with an incident, then the recent days and the forecast after them.
+    deliveries = [
+        ([1, 1, 1, 3, 3, 5, 9], [9, 5, 3], 3.5),
+        ([1, 2], [9, 5, 3], 3.5),
+        ([5, 7, 7, 7], [9, 7, 5], 5.5),
+        ([3, 10], [10, 9, 7], 4.5),
+    ]
+    for number, (days, recent, prediction) in enumerate(deliveries):
+        rows = [event(10 * number + at, "A", date(2018, 1, on)) for at, on in enumerate(days)]
+        write_rows(landing / f"{number}.parquet", "safety_events", rows)
+        job.start(stream_table(spark, str(landing), "safety_events")).awaitTermination()
+        (stored,) = job.table.read().collect()
+        assert ([row.day.day for row in stored.recent], stored.prediction) == (recent, prediction)
+
+
 def test_export_ingest(spark, tmp_path, run_interrupted):
     # The records, the broken ones too, are made up for the test.
     arrivals = {
