@@ -16,7 +16,8 @@ from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, rows_of
 
 TEXTS = [None, "", " a ", '"', "a,b", "x\ny", "x\r\ny", "x\ry", "\\", '\\"', "NULL", '"\0\u70b9']
-SCHEMA = "id bigint, note string, day date, score double"
+NOTES = "id bigint, note string"
+SCHEMA = f"{NOTES}, day date, score double"
 
 
 @pytest.fixture
@@ -42,11 +43,28 @@ def test_csv_round_trip_and_append(spark, rows, tmp_path):
     assert [kind for _, kind in files.read(spark).dtypes] == ["int", "string", "date", "double"]
 
 
-@pytest.mark.parametrize("text", ["note,id\nx,1\n", "id,note\nx,y\n"])
+@pytest.mark.parametrize("note", TEXTS)
+def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(
+    spark, configure, tmp_path, note
+):
+    rows = spark.createDataFrame([(n, note if n == 250 else "x") for n in range(500)], NOTES)
+    path = write_csv(rows.coalesce(1), str(tmp_path / "rows")).path
+    configure({"spark.sql.files.maxPartitionBytes": "1024"})
+    read = CsvFiles(path).read(spark, NOTES)
+    assert_same_rows(read, rows)
+    assert (read.rdd.getNumPartitions() == 1) == bool(set(note or "") & set("\r\n"))
+
+
+def test_a_csv_record_of_white_space_is_kept(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("note\na\n \t\n#b\n")
+    assert rows_of(CsvFiles(str(tmp_path)).read(spark)) == [(" \t",), ("#b",), ("a",)]
+
+
+@pytest.mark.parametrize("text", ["note,id\nx,1\n", "id,note\nx,y\n", "id,note\n1,x,y\n"])
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        CsvFiles(str(tmp_path)).read(spark, "id bigint, note string").collect()
+        CsvFiles(str(tmp_path)).read(spark, NOTES).collect()
 
 
 def test_backtest_report_recomputes_the_error(spark, tmp_path):
