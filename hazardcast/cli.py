@@ -175,11 +175,11 @@ def _values(target: Callable, parsed: argparse.Namespace) -> dict[str, Any]:
     return values
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable], program: str) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="hazardcast", description=__doc__)
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -201,12 +201,16 @@ def _run(parsed: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show its first rows."""
-    parser = build_parser()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Sequence[Callable] = JOBS,
+    program: str = "hazardcast",
+) -> None:
+    """Run one of the jobs, and save its result or show its first rows."""
+    parser = build_parser(jobs, program)
     logging.basicConfig()
     logging.getLogger("hazardcast").setLevel(logging.INFO)
     try:
         _run(parser.parse_args(arguments))
     except (ValueError, AnalysisException) as error:
-        parser.exit(1, f"hazardcast: error: {error}\n")
+        parser.exit(1, f"{program}: error: {error}\n")
