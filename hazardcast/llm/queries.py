@@ -99,3 +99,17 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+JOBS = (
+    repetition_rules,
+    jaccard_join,
+    substring_dedup,
+    suffix_dedup,
+    decontamination,
+    secret_scan,
+    license_scan,
+    token_counts,
+    histogram_packing,
+    jump_shards,
+)
