@@ -2,9 +2,12 @@
 
 import hashlib
 
+import pytest
+
 import corpus_pipeline
 from hazardcast.llm.secret_scan import MASK
 from tests.llm.support import by_id, documents, edited, plain_tokenizer, prose
+from tests.support import assert_same_rows
 
 
 def test_each_stage_s_decisions_reach_the_next(spark, tmp_path):
@@ -26,3 +29,25 @@ def test_each_stage_s_decisions_reach_the_next(spark, tmp_path):
     final = {doc: texts[doc].replace(token, MASK) for doc in kept[-1]}
     tokens = {doc: len(plain_tokenizer().encode(text)) + 1 for doc, text in final.items()}
     assert dict(pieces.groupBy("doc_id").sum("length").collect()) == tokens
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_odd_rows_and_clashing_columns_pass_every_stage(spark, tmp_path, empty):
+    repeated, unnamed, long, item = prose(1, 40), prose(2, 40), prose(3, 60_000), prose(4, 30)
+    kept = [] if empty else [(1, repeated), (1, long), (None, unnamed)]
+    dropped = [] if empty else [(1, repeated), (None, repeated), (2, None), (3, ""), (4, item)]
+    clashing = [f"string(NULL) AS {name}" for name in "source key row kept scan ids start".split()]
+    docs = spark.createDataFrame(kept + dropped, "doc_id long, text string")
+    docs = docs.selectExpr("*", "bigint(NULL) AS n_chars", *clashing)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    items = spark.createDataFrame([(None, item), (1, None), (1, "")], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+
+    cleaned = spark.read.parquet(f"{tmp_path}/out/secret_redaction")
+    assert cleaned.dtypes == docs.dtypes
+    assert_same_rows(cleaned.select("doc_id", "text"), kept)
+    tokens = [(doc, len(plain_tokenizer().encode(text)) + 1) for doc, text in kept]
+    packed = pieces.groupBy("doc_id", "doc_tokens").sum("length").drop("doc_tokens")
+    assert_same_rows(packed, tokens)
