@@ -67,8 +67,9 @@ def event(event_id: int, unit: str | None, on: date | str | None, kind="Incident
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
+    present = (path.stem for path in Path(data_dir).glob("*.parquet") if path.is_file())
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in {*SCHEMAS, *present}:
             database.read_parquet(table_path(data_dir, name)).create_view(name)
         return pa.table(database.sql(query))
 
