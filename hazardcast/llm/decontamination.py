@@ -1,10 +1,10 @@
-"""Benchmark decontamination by SimHash over item-sized windows, in built-in functions only.
+"""Exact benchmark decontamination over item-sized windows, in built-in functions only.
 
-Items are grouped into classes of similar length. For each class, documents are covered with windows
-of nearly that length, spaced so that one lies wholly inside any copy of an item; and every window
-of that size in every item is indexed. A verbatim copy is therefore always found, and an edited one
-whenever a window stays within the Hamming radius. Each hit tells where the item would start, and
-the document's words from there are compared with the whole item by exact weighted similarity.
+A passage is a run of as many words as an item has, or the whole of a shorter document. To reach the
+threshold, it must hold at least that share of the item's weight, and so one of the item's anchors:
+its rarest shingles, taken until the others weigh too little. The shingle at every word of every
+document is looked up among the anchors. All passages around a hit that hold enough of the item are
+compared with it by exact weighted similarity, so none is missed, however it was edited.
 
 The corpus is never shuffled: only the hits are.
 """
@@ -14,42 +14,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazardcast.llm.documents import keyed, restored, stored, without
-from hazardcast.llm.simhash import MAX_FEATURES, HammingIndex, with_fingerprint
 from hazardcast.operators.joins import lookup
-
-# The least number of word pairs in each class of items. Longer items are found by their parts.
-_CLASSES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 40, 48, 56, 72)
-
-# Windows advance by this part of their class's length.
-_STRIDES_PER_ITEM = 6
-
-# Neighbouring windows have similar fingerprints, so a hit may misplace the item by a few words.
-_MAX_SHIFT = 3
+from hazardcast.session import task_count
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a passage counts as a copy of a benchmark item.
 
-    Words are lower-cased runs of letters and digits. Fingerprints are made of word pairs, which an
-    edit disturbs less than the shingles that verify a hit.
+    Words are lower-cased runs of letters and digits.
 
     Attributes:
         threshold: The least weighted Jaccard similarity of the shingles. A shingle weighs its count
             times ``ln(1 + items / items that hold it)``, so wording common to many items says less.
         width: The words of a shingle. An item with fewer words matches nothing.
-        index: The Hamming radius of candidates, and the blocks that guarantee it.
         index_rows: About how many index entries are broadcast at once, at some 60 bytes each. A
             larger benchmark is searched in several passes.
     """
 
     threshold: float = 0.8
     width: int = 5
-    index: HammingIndex = HammingIndex()
     index_rows: int = 2**21
 
     def __post_init__(self) -> None:
@@ -58,75 +46,85 @@ class Matching:
 
 
 def _with_words(rows: DataFrame, *keep: str) -> DataFrame:
-    """``words``, and in ``pairs`` the hash of each with the next; the last has no next."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
-    pairs = "transform(words, (word, at) -> xxhash64(word, get(words, at + 1))) AS pairs"
-    return rows.select(*keep, words.alias("words")).selectExpr("*", pairs)
-
-
-def _window_shape(pairs: Column) -> Column:
-    """The ``size`` and ``stride`` of the windows that find an item of so many word pairs."""
-    shape = F.lit(None)
-    for least in _CLASSES:
-        stride = max(least // _STRIDES_PER_ITEM, 1)
-        size = min(least - stride + 1, MAX_FEATURES)
-        own = F.struct(F.lit(size).alias("size"), F.lit(stride).alias("stride"))
-        shape = F.when(pairs >= least, own).otherwise(shape)
-    return shape
-
-
-def _windows(rows: DataFrame, keep: list[str], stride: str) -> DataFrame:
-    """The ``start`` and ``fingerprint`` of the windows of ``size`` word pairs."""
-    starts = f"if(size(pairs) > size, sequence(0, size(pairs) - size - 1, {stride}), NULL)"
-    windows = rows.selectExpr("*", f"explode({starts}) AS start")
-    return with_fingerprint(windows, "slice(pairs, start + 1, size)", [*keep, "size", "start"])
-
-
-def _candidates(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``key``, ``start`` and ``words`` of each passage with a window near an ``item``'s."""
-    index, fingerprint = matching.index, F.col("fingerprint")
-    sized_key = F.col("block") * (MAX_FEATURES + 1) + F.col("size")
-    shaped = items.select("*", F.inline(F.array(_window_shape(F.col("length") - 1))))
-    indexed = stored(_windows(shaped, ["item", "length", "stride"], "1"))
-    classes = indexed.groupBy("size", "stride").count().collect()
-    passes = sum(each["count"] for each in classes) * index.entry_count() // matching.index_rows + 1
-
-    shapes = F.array(*(F.struct(F.lit(each.size), F.lit(each.stride)) for each in classes))
-    scanned = _with_words(rows, "key").select(
-        "*", F.inline(shapes.cast("array<struct<size: int, stride: int>>"))
-    )
-    probes = (
-        _windows(scanned, ["key", "words"], "stride")
-        .withColumn("block", F.explode(index.probes(fingerprint)))
-        .withColumn("probe", sized_key)
-    )
-    entries = indexed.withColumn("block", F.explode(index.entries(fingerprint))).select(
-        sized_key.alias("probe"),
-        fingerprint.alias("indexed"),
-        F.col("start").alias("offset"),
-        "item",
-        "length",
-    )
+    return rows.select(*keep, words.alias("words"))
+
+
+def _shingles(width: int) -> str:
+    """SQL for the shingles of ``words``, in order."""
+    starts = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
+    return f"transform({starts}, at -> array_join(slice(words, at, {width}), ' '))"
+
+
+def _probes(rows: DataFrame, width: int) -> DataFrame:
+    """A row for each shingle of ``words``, with its place ``at`` and its hash ``probe``."""
+    starts = f"if(size(words) >= {width}, sequence(0, size(words) - {width}), NULL)"
+    probe = F.xxhash64(*(F.expr(f"words[at + {n}]") for n in range(width)))
+    return rows.selectExpr("*", f"explode({starts}) AS at").withColumn("probe", probe)
+
+
+def _anchors(shingles: DataFrame, matching: Matching) -> DataFrame:
+    """The ``probe`` of each item's rarest shingles, without all of which no passage matches."""
+    lighter = Window.partitionBy("item").orderBy("weight", F.xxhash64("shingle"))
+    return _probes(
+        shingles.withColumn("rest", F.sum(F.col("weight") * F.col("count")).over(lighter))
+        .where(F.expr("rest / theirs") >= matching.threshold)
+        .selectExpr("item", "length", "split(shingle, ' ') AS words"),
+        matching.width,
+    ).select("probe", "item", "length")
+
+
+def _regions(rows: DataFrame, anchors: DataFrame, matching: Matching) -> DataFrame:
+    """The ``words`` from ``origin`` on that cover all passages with an anchor of an ``item``.
+
+    A region serves as many starts as the item has words, so each passage lies in only one.
+    """
+    passes = anchors.count() // matching.index_rows + 1
+    probes = _probes(_with_words(rows, "key"), matching.width)
+    first = f"greatest(at + {matching.width} - length, 0)"
+    last = "greatest(least(at, size(words) - length), 0)"
+    origins = f"sequence({first} - {first} % length, {last}, length)"
 
     def search(part: int) -> DataFrame:
-        own = entries.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == part)
-        aligned = f"sequence(start - offset - {_MAX_SHIFT}, start - offset + {_MAX_SHIFT})"
+        own = anchors.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == part)
         return stored(
             probes.join(F.broadcast(own), "probe")
-            .where(index.within(fingerprint, F.col("indexed")))
-            .withColumn("start", F.explode(F.expr(aligned)))
-            .withColumn("start", F.expr("greatest(least(start, size(words) - length), 0)"))
-            .selectExpr("key", "item", "start", "slice(words, start + 1, length) AS words")
+            .withColumn("origin", F.explode(F.expr(origins)))
+            .withColumn("words", F.expr("slice(words, origin + 1, 2 * length - 1)"))
+            .select("key", "item", "length", "origin", "words")
             .distinct()
         )
 
-    return reduce(lambda a, b: a.union(b).distinct(), map(search, range(passes)))
+    regions = reduce(lambda a, b: a.union(b), map(search, range(passes)))
+    # Regions are few bytes but much work, so their size alone would give them too few tasks.
+    return regions.repartition(task_count(rows.sparkSession), "key", "item", "origin")
+
+
+def _candidates(rows: DataFrame, shingles: DataFrame, matching: Matching) -> DataFrame:
+    """The ``key``, ``start`` and ``words`` of each passage that holds enough of an ``item``."""
+
+    def enough(gains: str) -> Column:
+        total = f"aggregate({gains}, 0L, (total, gain) -> total + gain)"
+        return F.expr(f"{total} / theirs") >= matching.threshold
+
+    regions = _regions(rows, stored(_anchors(shingles, matching)), matching)
+    weights = shingles.groupBy("item", "theirs").agg(
+        F.expr("map_from_entries(collect_list(struct(shingle, weight))) AS weights")
+    )
+    # Every occurrence of a shingle gains its weight, which can only overstate what is shared.
+    gains = f"transform({_shingles(matching.width)}, shingle -> coalesce(weights[shingle], 0L))"
+    return (
+        lookup(regions, weights, ["item"], "inner")
+        .withColumn("gains", F.expr(gains))
+        .where(enough("gains"))
+        .selectExpr("*", "explode(sequence(0, greatest(size(words) - length, 0))) AS at")
+        .where(enough(f"slice(gains, at + 1, length - {matching.width - 1})"))
+        .selectExpr("key", "item", "origin + at AS start", "slice(words, at + 1, length) AS words")
+    )
 
 
 def _shingle_counts(passages: DataFrame, group: list[str], width: int) -> DataFrame:
-    starts = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
-    shingles = f"transform({starts}, at -> array_join(slice(words, at, {width}), ' '))"
-    exploded = passages.selectExpr(*group, f"explode({shingles}) AS shingle")
+    exploded = passages.selectExpr(*group, f"explode({_shingles(width)}) AS shingle")
     return exploded.groupBy(*group, "shingle").count()
 
 
@@ -138,7 +136,7 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         .where(F.size("words") >= matching.width)
         .selectExpr("*", "size(words) AS length", "monotonically_increasing_id() AS item")
     )
-    in_items = _shingle_counts(items, ["item", "item_id"], matching.width)
+    in_items = _shingle_counts(items, ["item", "item_id", "length"], matching.width)
     holders = stored(in_items.groupBy("shingle").agg(F.count("*").alias("holders")))
     rarity = F.log1p(items.count() / F.coalesce("holders", F.lit(1)))
     # Whole numbers add up alike in any order, so a tie with the threshold is decided repeatably.
@@ -146,7 +144,8 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     in_items = stored(lookup(in_items, holders, ["shingle"]))
     totals = in_items.groupBy("item", "item_id").agg(F.sum(weight * F.col("count")).alias("theirs"))
 
-    candidates = _candidates(rows, items, matching).withColumn("n_words", F.size("words"))
+    shingles = in_items.withColumn("weight", weight).join(totals.drop("item_id"), "item")
+    candidates = _candidates(rows, shingles, matching).withColumn("n_words", F.size("words"))
     passage = ["key", "item", "start", "n_words"]
     counts = lookup(_shingle_counts(candidates, passage, matching.width), holders, ["shingle"])
     wanted = in_items.selectExpr("item", "shingle", "count AS wanted")
