@@ -135,7 +135,9 @@ class KeyedTable:
         with reused(changes.selectExpr("*", f"{last + 1}L AS batch_id")) as batch:
             touched = self._partitions_of(batch)
             rows = self._read(folders, touched).unionByName(batch)
-            rows = rows.selectExpr("*", f"{self.partition_by} AS part").repartition("part")
+            rows = rows.selectExpr("*", f"{self.partition_by} AS part")
+            # Ranges share a large partition among tasks, yet leave a small one in few files.
+            rows = rows.repartitionByRange("part", *self.keys)
             merge(rows).write.partitionBy("part").parquet(f"{self.path}/{folder}")
         self._commit(last + 1, folders | dict.fromkeys(touched, folder))
 

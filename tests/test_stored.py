@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -10,7 +12,7 @@ from hazardcast.plans.forecast_log import latest_forecasts, merge_forecasts
 from hazardcast.plans.refresh import StoredPanel, refresh_panel
 from hazardcast.plans.sql import statement
 from hazardcast.sources import files
-from hazardcast.sources.stored import AppendTable, KeyedTable
+from hazardcast.sources.stored import BY_ID_RANGE, AppendTable, KeyedTable
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, day, event, frame, rows_of, run_sql, write_tables
 
@@ -63,6 +65,17 @@ def test_a_one_key_batch_reads_and_rewrites_only_its_own_partition(table, tmp_pa
     assert rows_of(table.read(matching=keys)) == [("a", 2, 11), ("ab", 1, 15)]
 
 
+def test_many_tasks_share_the_merge_of_one_large_partition(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    table = KeyedTable(spark, str(tmp_path), "event_id bigint, n bigint", ["event_id"], BY_ID_RANGE)
+    rows = spark.range(20_000).selectExpr("id AS event_id", "1L AS n")
+    table.upsert(rows)
+    table.accumulate(rows.where("event_id % 2 = 1"), {"n": "sum"}, 1)
+    (folder,) = table.folders_in_use()
+    assert max(pq.read_metadata(path).num_rows for path in Path(folder).glob("*.parquet")) < 15_000
+    assert sorted(table.read().collect()) == [(n, 1 + n % 2) for n in range(20_000)]
+
+
 def test_finding_the_table_costs_no_more_after_many_batches(table, tmp_path, monkeypatch):
     probes = []
     monkeypatch.setattr(files, "exists", lambda *a, real=files.exists: probes.append(a) or real(*a))
