@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,6 +19,7 @@ from hazardcast.operators.splits import for_each_cutoff, with_holdout
 from hazardcast.operators.validation import holdout_forecast
 from hazardcast.operators.windows import build_features, with_label_end
 from hazardcast.plans.features import model_rows
+from hazardcast.session import in_waves
 from hazardcast.sources.results import append_run
 from hazardcast.sources.tables import read_table
 from hazardcast.study import FORECAST, Study
@@ -25,6 +27,9 @@ from hazardcast.workspace import job_folder, materialize
 
 CUTOFFS = (date(2018, 5, 30), date(2018, 6, 10))
 
+#: How many views of log rows a task of the replay sorts. A row has one per cutoff and one for now.
+VIEWS_PER_TASK = 500_000
+
 
 def _refit(rows: DataFrame, cutoffs: Sequence[date], study: Study) -> DataFrame:
     """Split, fit and predict the labelled days up to each cutoff."""
@@ -163,12 +168,15 @@ def as_known_replay(
     trailing sum has been revised since and what followed it.
     """
     events = read_table(spark, data_dir, "safety_events")
-    panels = materialize(_panels_as_known(events, cutoffs, study))
+    tasks = events.count() * (len(cutoffs) + 1) / VIEWS_PER_TASK
+    waves = max(1, math.ceil(tasks / spark.sparkContext.defaultParallelism))
+    with in_waves(spark, waves):
+        panels = materialize(_panels_as_known(events, cutoffs, study))
     # Each cutoff's view of a unit is a unit of its own to the windows and the fit.
     views = panels.where("cutoff IS NOT NULL").selectExpr(
         "struct(cutoff, unit) AS unit", "day", "weekday", *KINDS
     )
-    features = build_features(spread(views), study).selectExpr(
+    features = build_features(spread(views, waves=waves), study).selectExpr(
         "*", f"lead(day) OVER ({BY_DAY}) IS NULL AS is_latest"
     )
     forest, rows = Forest(study.trees, study.seed), study.horizon
@@ -176,7 +184,7 @@ def as_known_replay(
         features, Design.of(study), forest, "true", "is_latest", keep=[study.baseline]
     ).selectExpr("unit.*", "* EXCEPT (unit)")
     history = F.expr("sort_array(collect_list(struct(day, incidents))) AS history")
-    today = panels.where("cutoff IS NULL").groupBy("unit").agg(history)
+    today = spread(panels.where("cutoff IS NULL"), waves=waves).groupBy("unit").agg(history)
 
     def total(counts: str) -> str:
         summed = f"aggregate(slice({counts}, 1, {rows}), 0L, (a, b) -> a + b)"

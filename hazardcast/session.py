@@ -64,3 +64,20 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def in_waves(spark: SparkSession, waves: int) -> Iterator[None]:
+    """Divide the scans and shuffles that run within a block into ``waves`` tasks per core.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that their rows take
+    in a sort. Unlike a repartition, this lets each task still reduce its rows before a shuffle.
+    """
+    tasks = str(task_count(spark, waves))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings):
+        yield

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazardcast.operators import joins
 from hazardcast.operators.revisions import current_events
 from hazardcast.plans import (
+    backtests,
     events,
     features,
     forecast_log,
@@ -20,7 +21,7 @@ from hazardcast.plans import (
 )
 from hazardcast.plans.sql import statement
 from hazardcast.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, final_plan
+from tests.support import assert_matches_sql, assert_same_rows, day, event, final_plan, write_tables
 
 
 @pytest.fixture
@@ -117,3 +118,22 @@ def test_one_unit_on_one_day_is_still_shared_among_tasks(spark, tables_too_large
     history = pyramid.entry_history(log, 100).where("recordables_last100 = least(entry_no, 100)")
     assert history.where("entry_no = event_id + 1").count() == 200_000
     assert largest_task_share(history) <= 0.2
+
+
+@pytest.mark.parametrize("reports", [3_000, 12_000])
+def test_replay_tasks_do_not_grow_with_the_log(spark, tmp_path, monkeypatch, reports):
+    log = [event(number, "Hot Basin", day(number % 20)) for number in range(reports)]
+    data, largest = write_tables(tmp_path, safety_events=log), []
+
+    def measure_and_count(cells, by, proceed=backtests.count_by_day):
+        largest.append(largest_task_share(cells) * cells.count())
+        assert "partial_max_by" in final_plan(cells).split("Exchange")[-1]
+        return proceed(cells, by=by)
+
+    monkeypatch.setattr(backtests, "VIEWS_PER_TASK", 1_500, raising=False)
+    monkeypatch.setattr(backtests, "count_by_day", measure_and_count)
+    settings, total = spark.conf.getAll, 14 * reports // 20
+    expected = [(on, "Hot Basin", day(19), 0, total, total, None, None) for on in backtests.CUTOFFS]
+    assert_same_rows(backtests.as_known_replay(spark, data), expected)
+    assert max(largest) < 2_000
+    assert spark.conf.getAll == settings
