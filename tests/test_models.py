@@ -1,11 +1,14 @@
 """The per-group estimators, checked without Spark."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazardcast.models import Forest, LeastSquares, Model, Poisson, Ridge, model_named
+from hazardcast.models.node_tables import CutFinder, sort_down
 from tests import brute_force
 
 
@@ -113,6 +116,56 @@ def test_shared_subset_forests_also_hold_for_a_long_history():
     assert Forest(30).predict_subsets(*problem) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(
+    "scale, shift", [(1, 0), (200, 0), (10**6, 0), (1, -5), (0.25, 0)], ids=str
+)
+@pytest.mark.parametrize("rows, unseen", [(64, 64), (65, 1), (128, 65), (300, 130)])
+def test_shared_subset_forests_hold_for_any_labels_and_row_counts(rows, unseen, scale, shift):
+    random = np.random.default_rng(rows)
+    x = random.poisson([1, 30, 10**4], size=(rows + unseen, 3)) / 4
+    problem = x[:rows], random.poisson(4, rows) * float(scale) + shift, x[rows:]
+    expected = Model.predict_subsets(Forest(5), *problem)
+    assert Forest(5).predict_subsets(*problem) == pytest.approx(expected, rel=1e-12, abs=1e-12)
+
+
+def test_subset_forests_score_rows_once_and_in_few_batches(monkeypatch):
+    scored, batches = [], []
+
+    def counted(self, rows, tree, wanted, proceed=CutFinder.best_cuts):
+        scored.extend(zip(tree.tolist(), *rows.tolist()))
+        batches.append(wanted)
+        return proceed(self, rows, tree, wanted)
+
+    monkeypatch.setattr(CutFinder, "best_cuts", counted)
+    random = np.random.default_rng(3)
+    x, y = random.poisson(30, size=(90, 9)).astype(float), random.poisson(4, 60).astype(float)
+    Forest(50).predict_subsets(x[:60], y, x[60:])
+    assert len(scored) < 1.02 * len(set(scored))
+    assert np.hstack(batches).mean() < 0.7
+    assert len(batches) < 50
+
+
+def test_subset_forests_of_a_long_history_keep_few_nodes_waiting():
+    random = np.random.default_rng(3)
+    x, y = random.poisson(30, size=(3000, 6)).astype(float), random.poisson(4, 2000).astype(float)
+    tracemalloc.start()
+    try:
+        predictions = Forest(6).predict_subsets(x[:2000], y, x[2000:])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60e6
+    assert predictions[-1] == pytest.approx(Forest(6).fit(x[:2000], y).predict(x[2000:]))
+
+
+@pytest.mark.parametrize("columns", [3, 3000])
+def test_tables_of_any_height_are_sorted_down_their_columns(columns):
+    random = np.random.default_rng(0)
+    for height in range(1, 41):
+        table = random.integers(50, size=(height, columns), dtype=np.uint16)
+        assert (sort_down(table) == np.sort(table, axis=0)).all()
+
+
 def test_models_are_found_by_name():
     assert model_named("forest", trees=7, seed=1) == Forest(7, 1)
     with pytest.raises(ValueError, match="choose from linear, ridge, poisson, forest"):
