@@ -1,6 +1,7 @@
 """The plans have the shape that a large, skewed log needs."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,8 +22,12 @@ from hazardcast.plans import (
 )
 from hazardcast.plans.sql import statement
 from hazardcast.sources.tables import read_table
+from hazardcast.sources.trial_log import log_trials
+from hazardcast.study import SEARCH
 from tests.support import assert_matches_sql, assert_same_rows, day, event, final_plan, write_tables
 
+SMALL_SEARCH = replace(SEARCH, widths=(3,), horizon=2)
+
 
 @pytest.fixture
 def tables_too_large_to_broadcast(configure, monkeypatch):
@@ -44,6 +49,11 @@ def largest_task_share(rows) -> float:
     return sizes.max() / sizes.sum()
 
 
+def shuffle_keys(plan: str) -> set[str]:
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+    return set(re.findall(r"(\w+)#", " ".join(shuffles)))
+
+
 def test_features_read_four_columns_and_stay_in_the_jvm(spark, awkward_data, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(features.feature_table(spark, awkward_data))
@@ -62,6 +72,25 @@ def test_search_and_refit_scan_the_log_once(spark, awkward_data):
     assert final_plan(search.best_subset_forecast(spark, awkward_data)).count("FileScan") == 1
 
 
+def test_models_share_one_pass_and_their_trials_stay_in_place(spark, awkward_data, monkeypatch):
+    plans = []
+
+    def explain_and_log(trials, *arguments, proceed=search.log_trials):
+        plans.append(trials._jdf.queryExecution().executedPlan().toString())
+        return proceed(trials, *arguments)
+
+    monkeypatch.setattr(search, "log_trials", explain_and_log)
+    selection = final_plan(search.search_to_selection(spark, awkward_data, study=SMALL_SEARCH))
+    assert [shuffle_keys(plan) for plan in plans] == [{"unit", "day"}]
+    assert shuffle_keys(selection) == {"unit", "model_type", "horizon"}
+
+
+def test_tasks_can_share_a_large_file_of_trials(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8m"})
+    scores = spark.range(3_000_000, numPartitions=1).selectExpr("rand(1) AS r2")
+    assert largest_task_share(log_trials(scores, "ridge", str(tmp_path))) < 0.75
+
+
 def test_copies_are_reduced_before_the_shuffle(spark, awkward_data):
     plan = final_plan(current_events(read_table(spark, awkward_data, "safety_events"), []))
     assert "partial_max_by" in plan.split("Exchange")[-1]
