resume_search: do the work for each new trial once

Symptom: Resuming a search cost 1287 CPU seconds a GB on 0.06 GB of input (JVM 854, Python 378, GC 49).
Evidence: The 2.4 million trials just scored were parsed, shuffled and sorted again to drop repeats they cannot have (17 JVM s with the final write). Training rows were stored and shuffled twice, and each of the 511 ridge subsets was solved from scratch.
Fix: Return new trials as they were stored, and match only earlier records. Find unfinished groups from one row each, so that training rows are stored and shuffled once. Let ridge subsets share their elimination steps, which moved scores on random data by under 2e-15.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1527 -> 896 s, shuffle 1.45 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.50 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 369 -> 105 MB; at 6 GB of input CPU 5270 -> 2857 s, shuffle 8.58 -> 2.96 GB, spill 1.41 -> 0.00 GB, read 3.35 -> 2.79 GB, longest task 71 -> 16 s, peak JVM execution memory of a task 1678 -> 229 MB; with hot keys, at 1 GB of input CPU 1256 -> 882 s, shuffle 1.42 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.49 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 369 -> 105 MB.

@@ -49,6 +49,22 @@ def _standardise(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return centred / scale, mean, scale
 
 
+def _solve_every_subset(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve positive definite equations for each non-empty subset of unknowns, in mask order.
+
+    This is Gauss-Jordan elimination that branches at each unknown, which is either held at zero or
+    eliminated. Subsets that agree on their first unknowns share those steps.
+    """
+    systems = np.column_stack([left, right])[None]
+    for place in range(len(right)):
+        column, skipped = systems[:, :, :1], systems[:, :, 1:]
+        pivot_row = skipped[:, place] / column[:, place]
+        used = skipped - column * pivot_row[:, None]
+        used[:, place], skipped[:, place] = pivot_row, 0
+        systems = np.concatenate([skipped, used])
+    return systems[1:, :, 0]
+
+
 @dataclass(frozen=True)
 class LeastSquares(Model):
     """Ordinary least squares. Of equally good fits it takes the one with the smallest slopes."""
@@ -87,6 +103,12 @@ class Ridge(Model):
         slopes = self._solve(z, y, np.ones((1, x.shape[1]), bool))[0] / scale
         return LinearFit(y.mean() - mean @ slopes, slopes)
 
+    def predict_subsets(self, x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        z, mean, scale = _standardise(x)
+        left = z.T @ z + self.alpha * len(z) * np.eye(z.shape[1])
+        slopes = _solve_every_subset(left, z.T @ (y - y.mean()))
+        return y.mean() + slopes @ ((unseen - mean) / scale).T
+
     def predict_with(
         self, subsets: np.ndarray, x: np.ndarray, y: np.ndarray, unseen: np.ndarray
     ) -> np.ndarray:

@@ -108,6 +108,20 @@ def test_sharing_work_between_subsets_equals_refitting_each(model, problem):
     assert model.predict_subsets(*problem) == pytest.approx(expected, abs=1e-9)
 
 
+def test_ridge_solves_all_subsets_without_a_matrix_for_each():
+    random = np.random.default_rng(3)
+    x, y = random.poisson(30, size=(41, 12)).astype(float), random.poisson(4, 40).astype(float)
+    x[:, 2], x[:, 5] = 7, x[:, 4]
+    tracemalloc.start()
+    try:
+        predictions = Ridge().predict_subsets(x[:40], y, x[40:])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4095 * np.eye(12).nbytes / 2
+    assert predictions == pytest.approx(Model.predict_subsets(Ridge(), x[:40], y, x[40:]), 1e-12)
+
+
 def test_shared_subset_forests_also_hold_for_a_long_history():
     random = np.random.default_rng(3)
     x, y = random.poisson(30, size=(700, 4)).astype(float), random.poisson(4, 500).astype(float)

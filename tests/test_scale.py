@@ -85,6 +85,20 @@ def test_models_share_one_pass_and_their_trials_stay_in_place(spark, awkward_dat
     assert shuffle_keys(selection) == {"unit", "model_type", "horizon"}
 
 
+def test_a_resumed_search_returns_its_new_trials_as_stored(spark, tmp_path, monkeypatch):
+    log = [event(number, "Hot Basin", day(number), "Observation") for number in range(20)]
+    shuffled = []
+
+    def count_and_reduce(records, *arguments, proceed=search.newest):
+        shuffled.append(records.count())
+        return proceed(records, *arguments)
+
+    monkeypatch.setattr(search, "newest", count_and_reduce)
+    data = write_tables(tmp_path, safety_events=log)
+    assert search.resume_search(spark, data, study=SMALL_SEARCH).count() == 14
+    assert sum(shuffled) == 0
+
+
 def test_tasks_can_share_a_large_file_of_trials(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "8m"})
     scores = spark.range(3_000_000, numPartitions=1).selectExpr("rand(1) AS r2")
