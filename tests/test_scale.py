@@ -72,6 +72,12 @@ def test_search_and_refit_scan_the_log_once(spark, awkward_data):
     assert final_plan(search.best_subset_forecast(spark, awkward_data)).count("FileScan") == 1
 
 
+def test_winners_are_brought_to_their_rows(spark, awkward_data, tables_too_large_to_broadcast):
+    plan = final_plan(search.best_subset_forecast(spark, awkward_data, SMALL_SEARCH))
+    from_features_to_join = re.search(r"Join .*?Generate posexplode", plan, re.DOTALL)[0]
+    assert "Exchange" not in from_features_to_join and "Broadcast" not in plan
+
+
 def test_models_share_one_pass_and_their_trials_stay_in_place(spark, awkward_data, monkeypatch):
     plans = []
 
